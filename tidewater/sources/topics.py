@@ -103,14 +103,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a declared table landed as Parquet files under ``path``.
+    """Streaming read of a declared table landed as Parquet files.
 
-    ``path`` may be one file or a folder that keeps receiving files; the
-    stream's checkpoint records which files were read, so a restart resumes.
+    ``path`` is either a folder that keeps receiving the table's files, or one
+    ``<name>.parquet`` file, which is then watched inside its folder.  The
+    stream's checkpoint records which files were read, so a restart resumes
+    where the last run stopped.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.rstrip("/").endswith(".parquet"):
+        folder, _, leaf = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(path)
 
 
