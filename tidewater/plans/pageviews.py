@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_micros, floor_time
-from tidewater.operators import lateness, summaries, windows
+from tidewater.operators import lateness, patterns, summaries, windows
 from tidewater.sources.topics import read_table
 
 
@@ -235,3 +235,49 @@ SELECT date_trunc('second', ts) AS window_start, date_trunc('second', ts) + INTE
        COUNT(url) AS view_count
 FROM f WHERE ts IS NOT NULL AND NOT late GROUP BY 1, 2
 """
+
+
+def browser_switch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive views of one user where the browser changes within a second (overlapping)."""
+    return patterns.adjacent_change(_views(spark, data_dir))
+
+
+_SWITCH_CTE = """
+WITH o AS (
+  SELECT user_id, browser, ts, LEAD(browser) OVER w AS browser2, LEAD(ts) OVER w AS ts2,
+         ROW_NUMBER() OVER w AS rn
+  FROM page_views WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, arrival_ts NULLS FIRST, browser NULLS FIRST, url NULLS FIRST)),
+f AS (
+  SELECT *, COALESCE(browser IS NOT NULL AND browser2 IS NOT NULL AND browser <> browser2
+                     AND epoch_us(ts2) - epoch_us(ts) < 1000000, false) AS m
+  FROM o)
+"""
+
+BROWSER_SWITCH_SQL = _SWITCH_CTE + """
+SELECT user_id, browser AS browser1, browser2, ts AS ts1, ts2 FROM f WHERE m
+"""
+
+
+def browser_switch_nonoverlapping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser changes within a second, resuming after each match so no view is in two matches."""
+    return patterns.adjacent_change_nonoverlapping(_views(spark, data_dir))
+
+
+BROWSER_SWITCH_NONOVERLAPPING_SQL = _SWITCH_CTE + """,
+g AS (SELECT *, SUM(CASE WHEN m THEN 0 ELSE 1 END) OVER (PARTITION BY user_id ORDER BY rn) AS grp FROM f),
+p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, grp ORDER BY rn) AS pos FROM g WHERE m)
+SELECT user_id, browser AS browser1, browser2, ts AS ts1, ts2 FROM p WHERE pos % 2 = 1
+"""
+
+
+def browser_switch_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quick browser changes per user and hour: a sign of shared or automated accounts."""
+    return patterns.match_counts(patterns.adjacent_change(_views(spark, data_dir)))
+
+
+BROWSER_SWITCH_COUNTS_SQL = _SWITCH_CTE + """
+SELECT date_trunc('hour', ts) AS window_start, user_id, COUNT(*) AS switches,
+       COUNT(DISTINCT (browser, browser2)) AS distinct_pairs
+FROM f WHERE m GROUP BY 1, 2
+"""
