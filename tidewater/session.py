@@ -35,16 +35,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set locally only if unset."""
+    """The shared checkpoint folder the cluster names, or a local one when none is named.
+
+    ``spark.checkpoint.dir`` is a startup setting and cannot be changed on a
+    running session, so when it is absent only the context's checkpoint
+    folder is set (once per session), as local runs and tests need.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="tidewater-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+    return sc.getCheckpointDir()
 
 
 def shared_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
