@@ -216,4 +216,6 @@ def body_decoder(target: T.StructType):
             rows.append([True] + [rec.get(n) for n in names])
         return pd.DataFrame(rows, columns=["_ok", *names], dtype=object)
 
-    return decode
+    # evaluated once per row: keeps the optimizer from copying the call into
+    # every expression that reads the decoded struct
+    return decode.asNondeterministic()
