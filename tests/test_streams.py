@@ -92,3 +92,46 @@ def test_pattern_stream_matches_batch_when_flushed(spark, sf001):
     want = pv.browser_switch_job(spark, sf001)
     cols = ["user_id", "browser1", "browser2", "ts1", "ts2"]
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+
+
+def test_tumble_count_stream_matches_batch(spark, sf001):
+    got = streams.pageview_tumble_count_job(spark, sf001)
+    want = pv.tumble_count_job(spark, sf001)
+    assert rows_of_spark(got, ["window_start", "view_count"]) == rows_of_spark(want, ["window_start", "view_count"])
+
+
+def test_closed_windows_drop_late_rows(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    land = os.path.join(root, "views")
+    t0 = dt.datetime(2026, 6, 1)
+
+    def at(sec):
+        return t0 + dt.timedelta(seconds=sec)
+
+    batches = [[0.5, 1.5], [20], [21], [0.7], [1000]]
+    for i, secs in enumerate(batches):
+        _land(spark, land, "page_views", [(f"/{i}.html", "u", "chrome", at(s), at(100 * i)) for s in secs])
+    stream = stream_table(spark, land, "page_views", max_files_per_trigger=1)
+    got = streams.run_stream_to_memory(
+        jobs.closed_window_counts(stream, "ts", "1 second", "5 seconds", "url"), os.path.join(root, "ck"), "closed_counts"
+    )
+    counts = {(r.window_start - t0).total_seconds(): r.view_count for r in got.collect()}
+    # the row at 0.7 s arrives after the watermark passed 15 s: dropped, window 0 stays at 1
+    assert counts == {0: 1, 1: 1, 20: 1, 21: 1}
+
+
+def test_ordered_release_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    land, table = os.path.join(root, "in"), os.path.join(root, "out")
+    t0 = dt.datetime(2026, 6, 1)
+    schema = "t timestamp, price bigint"
+
+    def put(rows):
+        spark.createDataFrame([(t0 + dt.timedelta(seconds=s), p) for s, p in rows], schema).coalesce(1).write.mode("append").parquet(land)
+
+    for rows in ([(1, 9), (12, 5)], [(8, 3), (8, 3)], [(17, 1)], [(10_000, 0)]):
+        put(rows)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(land)
+    jobs.release_ordered(stream, "t", "10 seconds", ["price"], table, os.path.join(root, "ck"), delay="5 seconds")
+    out = spark.read.parquet(table).orderBy("batch_id", "batch_position").collect()
+    assert [r.price for r in out] == [3, 3, 9, 1, 5]

@@ -83,6 +83,22 @@ def pageview_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGEVIEW_STREAM_INGEST_SQL = "SELECT url, user_id, browser, ts, arrival_ts AS proc_time FROM page_views"
 
 
+def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-second event-time view counts as an updating stream with a 5-second watermark.
+
+    The count groups by window start only, so it keeps updating and every row
+    counts however late; the watermark is declared for downstream consumers.
+    Counts are logged per micro-batch and the newest count per window is the
+    result, so a resumed run never double counts.
+    """
+    root = shared_dir(spark, "pageview_tumble_count")
+    views = _stream(spark, data_dir, "page_views").where(F.col("ts").isNotNull()).withWatermark("ts", "5 seconds")
+    counts = views.groupBy(F.window("ts", "1 second").start.alias("window_start")).agg(F.count("url").alias("view_count"))
+    return jobs.maintain_aggregate(
+        spark, counts, ["window_start"], ["view_count"], root + "/log", root + "/checkpoint", "pageview_tumble_count"
+    )
+
+
 def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cart contents maintained from the two topics as a stream, lines at zero removed."""
     root = shared_dir(spark, "cart_contents")

@@ -58,3 +58,80 @@ def maintain_cart_contents(spark: SparkSession, adds: DataFrame, removes: DataFr
     if snapshot is not None:
         compact(spark, log, snapshot, deltas.CART_KEYS, ["quantity"])
     return current(spark, log, deltas.CART_KEYS, ["quantity"], F.col("quantity") > 0, snapshot)
+
+
+def maintain_aggregate(
+    spark: SparkSession,
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    log: str,
+    checkpoint: str,
+    name: str,
+) -> DataFrame:
+    """Run a streaming aggregate in update mode into a log and return its current rows.
+
+    Every changed row of every micro-batch is logged under its batch id; the
+    current result is the newest row per key, so a restart that resumes from
+    the checkpoint neither double counts nor loses a change.
+    """
+    run_available(aggregate.writeStream.outputMode("update").foreachBatch(log_updates(log)), checkpoint, name)
+    return current(spark, log, keys, values)
+
+
+def closed_window_counts(stream: DataFrame, event_col: str, window: str, delay: str, value: str, name: str = "view_count") -> DataFrame:
+    """Counts per event-time window, emitted once when the watermark closes the window.
+
+    Rows arriving after their window closed are dropped and the window's state
+    is released (append mode).
+    """
+    wm = stream.where(F.col(event_col).isNotNull()).withWatermark(event_col, delay)
+    counted = wm.groupBy(F.window(event_col, window).alias("w")).agg(F.count(value).alias(name))
+    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name)
+
+
+def release_ordered(
+    stream: DataFrame,
+    time_col: str,
+    size: str,
+    order: Sequence[str],
+    table: str,
+    checkpoint: str,
+    delay: str = "0 seconds",
+    name: str = "ordered_release",
+) -> None:
+    """Release rows ordered by tumbling window of ``time_col``, then ``order``, as windows close.
+
+    Streams cannot be sorted, so rows are held in state grouped by (window,
+    all columns) with a count, which append mode releases once the watermark
+    closes the window.  Each micro-batch restores duplicates, sorts its rows
+    and writes them under its batch id with their position in the batch;
+    windows close in time order, so reading batches in order gives the
+    ordered stream.
+    """
+    from tidewater.functions.time import back, micros
+
+    cols = [c for c in stream.columns if c != time_col]
+    keyed = stream.withColumn("_t", F.unix_micros(F.col(time_col))).withWatermark(time_col, delay)
+    held = keyed.groupBy(F.window(time_col, size).alias("w"), "_t", *cols).agg(F.count(F.lit(1)).alias("_n"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.timestamp_micros("_t").alias(time_col),
+            *cols,
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            back(F.col("w.end"), micros("1 millisecond")).alias("window_time"),
+            F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one"),
+        ).drop("_one")
+        ordered = rows.orderBy("window_time", *[F.col(c).asc_nulls_first() for c in order])
+        (
+            ordered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .withColumn("batch_position", F.monotonically_increasing_id())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table)
+        )
+
+    run_available(held.writeStream.outputMode("append").foreachBatch(write), checkpoint, name)
