@@ -135,3 +135,9 @@ def test_ordered_release_stream(spark):
     jobs.release_ordered(stream, "t", "10 seconds", ["price"], table, os.path.join(root, "ck"), delay="5 seconds")
     out = spark.read.parquet(table).orderBy("batch_id", "batch_position").collect()
     assert [r.price for r in out] == [3, 3, 9, 1, 5]
+
+
+def test_changelog_stream_equals_batch_on_odd_rows(spark, odd):
+    got = streams.cart_changelog_stream_job(spark, odd)
+    want = carts.cart_changelog_job(spark, odd)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)

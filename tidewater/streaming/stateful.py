@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 CHANGELOG_SCHEMA = (
     "source string, msg_partition int, msg_offset bigint, op string, cart_id bigint, item_id bigint, "
@@ -30,36 +31,80 @@ CHANGELOG_SCHEMA = (
 )
 
 
-def _changelog_rows(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    total = state.get[0] if state.exists else 0
-    events = pd.concat(list(batches), ignore_index=True)
-    events = events.sort_values(["arrival_ts", "source", "msg_partition", "msg_offset"], kind="mergesort")
-    out = []
-    cart_id, item_id = key
-    for ev in events.itertuples(index=False):
-        old, total = total, total + int(ev.delta)
-        base = (ev.source, ev.msg_partition, ev.msg_offset)
-        if old <= 0 < total:
-            out.append((*base, "+I", cart_id, item_id, total, ev.arrival_ts))
-        elif old > 0 and total > 0:
-            out.append((*base, "-U", cart_id, item_id, old, ev.arrival_ts))
-            out.append((*base, "+U", cart_id, item_id, total, ev.arrival_ts))
-        elif old > 0 >= total:
-            out.append((*base, "-D", cart_id, item_id, old, ev.arrival_ts))
-    state.update((total,))
-    cols = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
-    yield pd.DataFrame(out, columns=cols)
-
-
-def changelog_stream(adds: DataFrame, removes: DataFrame) -> DataFrame:
-    """Cart contents changelog from two event streams (append output)."""
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOG_COLS = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
+
+
+class CartChangelog(StatefulProcessor):
+    """Per hash bucket of lines: a map from (cart_id, item_id) to the line's total.
+
+    A bucket's new events are sorted in application order; each touched line
+    reads its total once, the running totals and the ops are computed with
+    vectorized pandas, and each touched line writes its total back once.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.totals = handle.getMapState("totals", "cart_id bigint, item_id bigint", "total bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        ev = pd.concat(list(rows), ignore_index=True)
+        ev["_c"] = ev["cart_id"].astype("Int64")
+        ev["_i"] = ev["item_id"].astype("Int64")
+        ev = ev.sort_values(["_c", "_i", "arrival_ts", "source", "msg_partition", "msg_offset"], kind="mergesort", na_position="first")
+        line = ev.groupby(["_c", "_i"], dropna=False, sort=False)
+        first = line.ngroup()
+        starts = {}
+        for g, (c, i) in enumerate(line.size().index):
+            k = (None if pd.isna(c) else int(c), None if pd.isna(i) else int(i))
+            v = self.totals.getValue(k)
+            starts[g] = (k, 0 if v is None else int(v[0]))
+        base = first.map(lambda g: starts[g][1]).to_numpy()
+        new = base + line["delta"].cumsum().to_numpy()
+        old = new - ev["delta"].to_numpy()
+        out = []
+        cols = {"source": ev["source"].to_numpy(), "msg_partition": ev["msg_partition"].to_numpy(),
+                "msg_offset": ev["msg_offset"].to_numpy(), "cart_id": ev["_c"].to_numpy(), "item_id": ev["_i"].to_numpy(),
+                "event_time": ev["arrival_ts"].to_numpy()}
+        for op, mask, qty in (
+            ("+I", (old <= 0) & (new > 0), new),
+            ("-U", (old > 0) & (new > 0), old),
+            ("+U", (old > 0) & (new > 0), new),
+            ("-D", (old > 0) & (new <= 0), old),
+        ):
+            if mask.any():
+                part = pd.DataFrame({c: v[mask] for c, v in cols.items()})
+                part["op"] = op
+                part["quantity"] = qty[mask]
+                part["_seq"] = pd.Series(range(len(ev)))[mask].to_numpy() * 2 + (1 if op == "+U" else 0)
+                out.append(part)
+        last = pd.Series(new).groupby(first.to_numpy()).last()
+        for g, total in last.items():
+            self.totals.updateValue(starts[g][0], (int(total),))
+        if not out:
+            yield pd.DataFrame({c: [] for c in _CHANGELOG_COLS})
+            return
+        res = pd.concat(out, ignore_index=True).sort_values("_seq", kind="mergesort")
+        yield res[_CHANGELOG_COLS]
+
+    def close(self) -> None:
+        pass
+
+
+def changelog_stream(adds: DataFrame, removes: DataFrame, buckets: int = 64) -> DataFrame:
+    """Cart contents changelog from two event streams (append output).
+
+    Lines are grouped into ``buckets`` hash buckets, each holding a map of
+    line totals in the RocksDB state store, so the per-group cost is paid
+    per bucket and a line's state is touched only when it has new events.
+    """
+    spark = adds.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     pos = ["cart_id", "item_id", "msg_partition", "msg_offset", "arrival_ts"]
-    events = adds.select(*pos, F.lit("add").alias("source"), F.lit(1).cast("int").alias("delta")).unionByName(
-        removes.select(*pos, F.lit("remove").alias("source"), F.lit(-1).cast("int").alias("delta"))
-    )
-    return events.groupBy("cart_id", "item_id").applyInPandasWithState(
-        _changelog_rows, CHANGELOG_SCHEMA, "total bigint", "append", GroupStateTimeout.NoTimeout
+    events = adds.select(*pos, F.lit("add").alias("source"), F.lit(1).cast("bigint").alias("delta")).unionByName(
+        removes.select(*pos, F.lit("remove").alias("source"), F.lit(-1).cast("bigint").alias("delta"))
     )
+    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("cart_id", "item_id"), F.lit(buckets)))
+    return bucketed.groupBy("_bucket").transformWithStateInPandas(CartChangelog(), CHANGELOG_SCHEMA, "append", "None")
 
 
 MATCH_SCHEMA = "user_id string, browser1 string, browser2 string, ts1 timestamp, ts2 timestamp"
