@@ -129,3 +129,16 @@ def read_topic(
         F.col("partition").alias("topic_partition"),
         *extra,
     ).select(*cols, "topic_partition", *[c for c in (header_types or {})])
+
+
+def insert_rows(spark: SparkSession, rows: list[tuple], target_schema: T.StructType, columns: Sequence[str] | None = None) -> DataFrame:
+    """Literal rows shaped for a table: given columns by position, cast to the table's types.
+
+    Columns left out are null, as in ``INSERT INTO t (cols) VALUES ...``; write
+    the result with :func:`append_once` or ``write.mode("append")``.
+    """
+    names = list(columns) if columns is not None else [f.name for f in target_schema.fields]
+    staged = spark.createDataFrame([tuple(None if v is None else str(v) for v in r) for r in rows], ", ".join(f"`{n}` string" for n in names))
+    return staged.select(
+        *[(F.col(f"`{f.name}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in target_schema.fields]
+    )

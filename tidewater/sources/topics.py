@@ -163,3 +163,12 @@ def read_kafka(
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrival_ts"),
     ).select("k.*", "v.*", "msg_partition", "msg_offset", "arrival_ts")
+
+
+def register_views(spark: SparkSession, base: str, names: list[str] | None = None) -> list[str]:
+    """Register each declared table under ``base`` as a temporary view of its name, for SQL."""
+    registered = []
+    for name in names or list(SCHEMAS):
+        read_table(spark, base, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
