@@ -9,9 +9,11 @@
   older than the last released one arrive too late and are dropped, as in any
   watermarked pattern match.
 
-Both run as ``applyInPandasWithState``: Spark hashes keys to tasks, keeps the
-state in its state store (checkpointed, so restarts resume), and calls the
-function with Arrow batches of each key's new rows.
+Both run as ``transformWithStateInPandas`` over hash buckets of their keys,
+with one map-state entry per key in the RocksDB state store (checkpointed, so
+restarts resume).  Python is called once per bucket and micro-batch instead
+of once per key, and a key's entry is read and written only when the key has
+new rows, so a busy key costs one entry, never the whole state.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 CHANGELOG_SCHEMA = (
@@ -108,62 +109,110 @@ def changelog_stream(adds: DataFrame, removes: DataFrame, buckets: int = 64) ->
 
 
 MATCH_SCHEMA = "user_id string, browser1 string, browser2 string, ts1 timestamp, ts2 timestamp"
-_ROW_FIELDS = ["ts", "arrival_ts", "browser", "url"]
+_MATCH_COLS = ["user_id", "browser1", "browser2", "ts1", "ts2"]
 
 
-def _sort_key(r: dict):
+def _sort_key(r: list):
     """Order by ts, arrival_ts, browser, url with nulls first."""
-    return tuple((r[f] is not None, r[f] if r[f] is not None else "") for f in _ROW_FIELDS)
-
-
-def _pattern_step(within_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        buffered, last = ([], None)
-        if state.exists:
-            buffered = json.loads(state.get[0])
-            last = json.loads(state.get[1]) if state.get[1] else None
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for r in pdf[_ROW_FIELDS].itertuples(index=False):
-                    ts = None if pd.isna(r.ts) else int(pd.Timestamp(r.ts).value // 1000)
-                    arr = None if pd.isna(r.arrival_ts) else int(pd.Timestamp(r.arrival_ts).value // 1000)
-                    if ts is None:
-                        continue
-                    buffered.append({"ts": ts, "arrival_ts": arr, "browser": r.browser, "url": r.url})
-        wm = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((r for r in buffered if r["ts"] <= wm), key=_sort_key)
-        keep = [r for r in buffered if r["ts"] > wm]
-        out = []
-        for r in ready:
-            if last is not None and r["ts"] < last["ts"]:
-                continue  # arrived after a later row was already released
-            if (
-                last is not None
-                and last["browser"] is not None
-                and r["browser"] is not None
-                and last["browser"] != r["browser"]
-                and r["ts"] - last["ts"] < within_us
-            ):
-                out.append((key[0], last["browser"], r["browser"], last["ts"], r["ts"]))
-            last = r
-        state.update((json.dumps(keep), json.dumps(last) if last else None))
-        if keep:
-            state.setTimeoutTimestamp(max(min(r["ts"] for r in keep) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        frame = pd.DataFrame(out, columns=["user_id", "browser1", "browser2", "ts1", "ts2"])
-        for c in ("ts1", "ts2"):
-            frame[c] = pd.to_datetime(frame[c], unit="us", utc=True)
-        yield frame
-
-    return step
-
-
-def adjacent_change_stream(views: DataFrame, within_us: int = 1_000_000, delay: str = "5 seconds") -> DataFrame:
+    return tuple((v is not None, v if v is not None else "") for v in r)
+
+
+def _release(user, buffered: list, last: list | None, wm_us: int, within_us: int, out: list) -> tuple[list, list | None]:
+    """Release buffered rows at or below the watermark in order, pairing each with the one before."""
+    ready = sorted((r for r in buffered if r[0] <= wm_us), key=_sort_key)
+    keep = [r for r in buffered if r[0] > wm_us]
+    for r in ready:
+        if last is not None and r[0] < last[0]:
+            continue  # a later row was already released: this one is too late
+        if last is not None and last[2] is not None and r[2] is not None and last[2] != r[2] and r[0] - last[0] < within_us:
+            out.append((user, last[2], r[2], last[0], r[0]))
+        last = r
+    return keep, last
+
+
+def _matches_frame(out: list) -> pd.DataFrame:
+    frame = pd.DataFrame(out, columns=_MATCH_COLS)
+    for c in ("ts1", "ts2"):
+        frame[c] = pd.to_datetime(frame[c], unit="us", utc=True)
+    return frame
+
+
+class BrowserSwitch(StatefulProcessor):
+    """Per hash bucket of users: each user's buffered rows and last released row.
+
+    New rows are buffered; rows at or below the watermark are released in
+    order and paired with the row released before them.  A bucket keeps one
+    event-time timer at its earliest buffered time, so quiet users are still
+    released once the watermark passes their rows.
+    """
+
+    def __init__(self, within_us: int) -> None:
+        self.within_us = within_us
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.users = handle.getMapState("users", "user_id string", "buffer string, last string")
+
+    def _store(self, user, keep: list, last: list | None) -> None:
+        self.users.updateValue((user,), (json.dumps(keep), json.dumps(last) if last is not None else None))
+
+    def _arm(self, earliest_us: int | None) -> None:
+        for t in list(self.handle.listTimers()):
+            self.handle.deleteTimer(t)
+        if earliest_us is not None:
+            self.handle.registerTimer(earliest_us // 1000)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        df = pd.concat(list(rows), ignore_index=True)
+        df["ts_us"] = df["ts"].astype("int64") // 1000
+        df["arrival_us"] = df["arrival_ts"].astype("int64") // 1000
+        out: list = []
+        earliest = None
+        for user, g in df.groupby("user_id", dropna=False, sort=False):
+            user = None if pd.isna(user) else user
+            saved = self.users.getValue((user,))
+            buffered = json.loads(saved[0]) if saved else []
+            last = json.loads(saved[1]) if saved and saved[1] else None
+            for r in g[["ts_us", "arrival_us", "browser", "url"]].itertuples(index=False):
+                browser = None if pd.isna(r.browser) else r.browser
+                buffered.append([int(r.ts_us), int(r.arrival_us), browser, None if pd.isna(r.url) else r.url])
+            keep, last = _release(user, buffered, last, wm_us, self.within_us, out)
+            self._store(user, keep, last)
+            if keep:
+                low = min(r[0] for r in keep)
+                earliest = low if earliest is None else min(earliest, low)
+        pending = [t * 1000 for t in self.handle.listTimers()]
+        if pending:
+            earliest = min([earliest, *pending]) if earliest is not None else min(pending)
+        self._arm(earliest)
+        yield _matches_frame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
+        out: list = []
+        earliest = None
+        entries = list(self.users.iterator())
+        for (user,), (buf, last_text) in entries:
+            buffered = json.loads(buf) if buf else []
+            if not buffered:
+                continue
+            last = json.loads(last_text) if last_text else None
+            keep, last = _release(user, buffered, last, wm_us, self.within_us, out)
+            self._store(user, keep, last)
+            if keep:
+                low = min(r[0] for r in keep)
+                earliest = low if earliest is None else min(earliest, low)
+        self._arm(earliest)
+        yield _matches_frame(out)
+
+    def close(self) -> None:
+        pass
+
+
+def adjacent_change_stream(views: DataFrame, within_us: int = 1_000_000, delay: str = "5 seconds", buckets: int = 64) -> DataFrame:
     """Per user, consecutive views whose browser changes within ``within_us``, on a watermarked stream."""
+    views.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     wm = views.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    return wm.groupBy("user_id").applyInPandasWithState(
-        _pattern_step(within_us),
-        MATCH_SCHEMA,
-        "buffer string, last string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    bucketed = wm.select("user_id", "browser", "url", "ts", "arrival_ts", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("_bucket"))
+    return bucketed.groupBy("_bucket").transformWithStateInPandas(BrowserSwitch(within_us), MATCH_SCHEMA, "append", "EventTime")
