@@ -30,7 +30,7 @@ def test_frame_fixture(spark):
 
 
 @pytest.mark.parametrize("v", [0, 1, -1, 63, -64, 64, 1234, 2**31, -(2**31), 2**63 - 1, -(2**63)])
-def test_varint_matches_reference_encoding(spark, v):
+def test_varint_matches_python_encoding(spark, v):
     df = spark.createDataFrame([(v, "é\"x", None)], "v bigint, s string, n bigint")
     body = df.select(
         record_body([(F.col("v"), T.LongType()), (F.col("s"), T.StringType()), (F.col("n"), T.LongType())]).alias("b")

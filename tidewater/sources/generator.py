@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# the tutorial's browser list
+# browsers a generated view picks from
 BROWSERS = ("chrome", "firefox", "safari")
 PAGE_NAMES = ("home", "cart", "checkout", "search", "product", "about", "help", "account", "deals", "orders")
 
