@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import floor_time
+
 _AGGS = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
     "max": (F.max, lambda a, b: F.greatest(a, b)),
@@ -30,6 +32,23 @@ def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[s
     return cond
 
 
+def _bucket_carry(totals: DataFrame, keys: list[str], bucket: str, how: str, coarse: str) -> DataFrame:
+    """Per (keys, bucket): the aggregate of all earlier buckets of the same keys."""
+    agg_fn, combine = _AGGS[how]
+    staged = totals.withColumn("_period", floor_time(bucket, coarse))
+    earlier = Window.partitionBy(*keys, "_period").orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    within = staged.withColumn("_within", agg_fn("_bucket_total").over(earlier))
+    periods = staged.groupBy(*keys, "_period").agg(agg_fn("_bucket_total").alias("_period_total"))
+    before = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("_period").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # one row per key and period: the only step that may see a whole key
+    period_carry = periods.select(*keys, "_period", agg_fn("_period_total").over(before).alias("_before"))
+    cond = null_safe_join_condition(within, period_carry, keys + ["_period"])
+    joined = within.join(period_carry, cond, "left").select(*[within[c] for c in keys], within[bucket], within["_within"], period_carry["_before"])
+    return joined.select(*keys, bucket, combine(F.col("_before"), F.col("_within")).alias("_carry"))
+
+
 def running_aggregate(
     df: DataFrame,
     keys: Sequence[str],
@@ -40,6 +59,7 @@ def running_aggregate(
     how: str = "sum",
     frame: str = "rows",
     range_col: str | None = None,
+    coarse: str = "1 hour",
 ) -> DataFrame:
     """Add ``out``: the ``how`` of ``value`` over earlier rows of the same key.
 
@@ -47,6 +67,10 @@ def running_aggregate(
     ``frame="rows"`` the current row is included (a running total); with
     ``frame="before"`` only rows whose ``range_col`` (a long) is strictly
     smaller are included, so ties with the current row are left out.
+
+    ``bucket`` is a timestamp column; the carry into each bucket is itself
+    computed in two levels (buckets within a ``coarse`` period, then periods),
+    so no step ever puts more than one row per period in a single task.
     """
     agg_fn, combine = _AGGS[how]
     keys = list(keys)
@@ -62,10 +86,7 @@ def running_aggregate(
     inner = df.withColumn("_inner", agg_fn(value).over(w))
 
     totals = df.groupBy(*keys, bucket).agg(agg_fn(value).alias("_bucket_total"))
-    prev_w = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(bucket).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carry = totals.select(*keys, bucket, agg_fn("_bucket_total").over(prev_w).alias("_carry"))
+    carry = _bucket_carry(totals, keys, bucket, how, coarse)
 
     cond = null_safe_join_condition(inner, carry, keys + [bucket])
     joined = inner.join(carry, cond, "left")
