@@ -22,8 +22,10 @@ from tests.oracle import assert_same, duck, rows_of_spark
     ],
     ids=["merge", "product_ingest", "pageview_ingest", "current_contents"],
 )
-def test_stream_jobs_match_sql(spark, sf001, job, sql):
-    assert_same(job(spark, sf001), duck(sf001), sql)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_jobs_match_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same(job(spark, d), duck(d), sql)
 
 
 def test_changelog_stream_equals_batch(spark, sf001):
