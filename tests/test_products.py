@@ -46,3 +46,26 @@ def test_band_edges_and_multiplicity(spark):
     got = sorted((r.id, r.brand_name) for r in joins.band_join(items, brands, "brand_id", "b_id", "item_time", "brand_time").collect())
     # item 40 is 60 s from ACME but 61 s from Acme; item 160.001 is 60.001 s from ACME
     assert got == [(2, "ACME"), (3, "ACME"), (3, "Acme"), (4, "Acme")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrich_latest_matches_asof_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same(products.enrich_products_latest_job(spark, d), duck(d), products.ENRICH_PRODUCTS_LATEST_SQL)
+
+
+def test_asof_takes_latest_at_or_before(spark):
+    base = dt.datetime(2026, 6, 1)
+
+    def s(x):
+        return base + dt.timedelta(seconds=x)
+
+    brands = spark.createDataFrame(
+        [(1, "old", s(10)), (1, "new", s(20)), (2, "other", s(5))], "b_id bigint, brand_name string, brand_time timestamp"
+    )
+    items = spark.createDataFrame(
+        [(10, 1, s(9)), (11, 1, s(10)), (12, 1, s(19.5)), (13, 1, s(3600 * 5)), (14, None, s(30)), (15, 3, s(30))],
+        "id bigint, brand_id bigint, item_time timestamp",
+    )
+    got = sorted((r.id, r.brand_name) for r in joins.asof_join(items, brands, "brand_id", "b_id", "item_time", "brand_time", ["brand_name"]).collect())
+    assert got == [(10, None), (11, "old"), (12, "old"), (13, "new"), (14, None), (15, None)]

@@ -96,3 +96,55 @@ def matched_flags(
         hits = hits.select(*id_cols).distinct().withColumn(flag, F.lit(True))
         out = out.join(hits, list(id_cols), "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return out
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    left_time: str,
+    right_time: str,
+    right_cols: Sequence[str],
+    tiebreak: Sequence[str] = (),
+    bucket: str = "1 hour",
+) -> DataFrame:
+    """Each left row with the latest right row of the same key at or before its time (or nulls).
+
+    Both sides go into one stream ordered per key by time, right rows before
+    left rows on equal times; every left row takes the running maximum of
+    (time, ``tiebreak``, ``right_cols``) over the right rows before it.  The
+    running maximum is split by ``bucket`` of time (see
+    :func:`tidewater.operators.scan.running_aggregate`), so a key with most of
+    the rows is still spread over tasks.  Null keys never match.
+    """
+    from tidewater.functions.time import floor_time
+    from tidewater.operators.scan import running_aggregate
+
+    payload = F.struct(
+        epoch_micros(F.col(right_time)).alias("_t"), *[F.col(c) for c in tiebreak], *[F.col(c) for c in right_cols]
+    )
+    value_type = right.select(payload.alias("v")).schema["v"].dataType
+    left_cols = left.columns
+    lside = left.select(
+        *[F.col(c) for c in left_cols],
+        F.col(left_key).alias("_k"),
+        F.col(left_time).alias("_time"),
+        F.lit(1).alias("_side"),
+        F.lit(None).cast(value_type).alias("_v"),
+    )
+    rside = right.where(F.col(right_key).isNotNull()).select(
+        *[F.lit(None).cast(left.schema[c].dataType).alias(c) for c in left_cols],
+        F.col(right_key).alias("_k"),
+        F.col(right_time).alias("_time"),
+        F.lit(0).alias("_side"),
+        payload.alias("_v"),
+    )
+    both = lside.unionByName(rside).withColumn("_bkt", floor_time("_time", bucket))
+    order = [F.col("_time"), F.col("_side")]
+    run = running_aggregate(both, ["_k"], "_bkt", order, "_v", "_latest", how="max")
+    matched = run.where(F.col("_side") == 1)
+    return matched.select(
+        *[F.col(c) for c in left_cols],
+        *[F.when(F.col("_k").isNotNull(), F.col(f"_latest.{c}")).alias(c) for c in right_cols],
+    )

@@ -186,3 +186,43 @@ FROM product_updates
 def product_window_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records released by window time, then id (nulls first), with their position."""
     return ordering.with_position(_assigned(spark, data_dir), [F.col("window_time").asc(), F.col("id").asc_nulls_first()])
+
+
+def enrich_products_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product record with the latest brand name and tax rates announced at or before it.
+
+    An as-of lookup rather than a band join: every product record appears
+    once, with nulls where no brand or tax record of its key arrived before it.
+    """
+    items = _items(spark, data_dir).select(
+        F.col("msg_partition").alias("item_partition"),
+        F.col("msg_offset").alias("item_offset"),
+        "id",
+        "price",
+        "name",
+        "description",
+        "brand_id",
+        "tax_status_id",
+        F.col("arrival_ts").alias("item_time"),
+    )
+    brands = _brands(spark, data_dir)
+    taxes = _taxes(spark, data_dir)
+    with_brand = joins.asof_join(
+        items, brands, "brand_id", "b_id", "item_time", "brand_time", ["brand_name"], ["brand_partition", "brand_offset"]
+    )
+    with_tax = joins.asof_join(
+        with_brand, taxes, "tax_status_id", "t_id", "item_time", "tax_time", ["state_tax", "country_tax"], ["tax_partition", "tax_offset"]
+    )
+    return with_tax.select(
+        "item_partition", "item_offset", "id", "price", "name", "description", "brand_id", "brand_name",
+        "tax_status_id", "state_tax", "country_tax",
+    )
+
+
+ENRICH_PRODUCTS_LATEST_SQL = """
+SELECT p.msg_partition AS item_partition, p.msg_offset AS item_offset, p.id, p.price, p.name, p.description,
+       p.brand_id, b.name AS brand_name, p.tax_status_id, t.state_tax, t.country_tax
+FROM product_updates p
+ASOF LEFT JOIN brand_updates b ON p.brand_id = b.id AND p.arrival_ts >= b.arrival_ts
+ASOF LEFT JOIN tax_updates t ON p.tax_status_id = t.id AND p.arrival_ts >= t.arrival_ts
+"""
