@@ -55,3 +55,10 @@ def test_filtered_copy_is_retry_safe(spark, sf001, tmp_path):
     again = catalog.filtered_copy(spark, products, target, 3100000000001).count()
     assert first == again
     assert spark.read.parquet(target).count() == first
+
+
+def test_jobs_rerun_without_doubling(spark, sf001):
+    first = catalog.product_csv_backfill_job(spark, sf001).count()
+    assert catalog.product_csv_backfill_job(spark, sf001).count() == first
+    copy = catalog.filtered_product_copy_job(spark, sf001).count()
+    assert catalog.filtered_product_copy_job(spark, sf001).count() == copy

@@ -143,3 +143,10 @@ def test_changelog_stream_equals_batch_on_odd_rows(spark, odd):
     got = streams.cart_changelog_stream_job(spark, odd)
     want = carts.cart_changelog_job(spark, odd)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_stream_jobs_rerun_resume_without_duplicates(spark, sf001):
+    for job in (streams.merge_cart_actions_job, streams.product_topic_ingest_job, streams.cart_current_contents_job):
+        first = rows_of_spark(job(spark, sf001), job(spark, sf001).columns)
+        again = job(spark, sf001)
+        assert rows_of_spark(again, again.columns) == first

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import floor_time
 from tidewater.operators import deltas
-from tidewater.session import shared_dir
+from tidewater.session import job_dir
 from tidewater.sources.sinks import append_once, read_loaded
 from tidewater.sources.topics import read_table
 
@@ -94,7 +94,7 @@ def cart_state_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """
     adds, removes = _inputs(spark, data_dir)
     snap = deltas.cart_state_as_of(adds, removes, F.lit(as_of).cast("timestamp"))
-    path = shared_dir(spark, "cart_snapshots")
+    path = job_dir(spark, "cart_snapshots", data_dir)
     load = as_of.replace(" ", "T").replace(":", "")
     append_once(snap, path, load)
     return read_loaded(spark, path).where(F.col("load_id") == load).select("cart_id", "item_id", "quantity")

@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.session import shared_dir
+from tidewater.session import job_dir
 from tidewater.sources import feeds
 from tidewater.sources.sinks import append_once, read_loaded, write_table
 from tidewater.sources.topics import PRODUCT_COLUMNS, read_table
@@ -57,7 +57,7 @@ WHERE (file_name, line_no) NOT IN (SELECT (file_name, MIN(line_no)) FROM feed_li
 def feed_parse_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of CSV lines with a wrong field count or a value the tolerant load nulled."""
     errors = feeds.parse_errors(read_table(spark, data_dir, "feed_lines"))
-    path = shared_dir(spark, "feed_parse_errors")
+    path = job_dir(spark, "feed_parse_errors", data_dir)
     write_table(errors, path)
     return spark.read.parquet(path)
 
@@ -105,7 +105,7 @@ def backfill_csv(spark: SparkSession, rows: DataFrame, appended: str, load_id: s
 def product_csv_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the CSV file rows into the product topic table after its records, as a retry-safe job."""
     rows = feeds.load_csv_lines(read_table(spark, data_dir, "feed_lines"))
-    appended = shared_dir(spark, "product_topic_appends")
+    appended = job_dir(spark, "product_topic_appends", data_dir)
     backfill_csv(spark, rows, appended, _load_id("csv-backfill", data_dir))
     return product_log(spark, data_dir, appended)
 
@@ -130,7 +130,7 @@ def filtered_product_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the records of the smallest product id into another product table."""
     products = read_table(spark, data_dir, "product_updates")
     smallest = products.agg(F.min("id")).scalar()
-    return filtered_copy(spark, products, shared_dir(spark, "product_copy"), smallest)
+    return filtered_copy(spark, products, job_dir(spark, "filtered_product_copy", data_dir), smallest)
 
 
 FILTERED_PRODUCT_COPY_SQL = """

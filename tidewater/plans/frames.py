@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidewater.functions.avro import frame, record_body
 from tidewater.operators import deltas
 from tidewater.plans.carts import merged_actions
-from tidewater.session import shared_dir
+from tidewater.session import job_dir
 from tidewater.sources import frames
 from tidewater.sources.sinks import write_table
 from tidewater.sources.topics import CART_ACTION_VALUE, CART_KEY, PRODUCT_KEY, PRODUCT_VALUE, read_table
@@ -46,7 +46,7 @@ def frame_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     others = frames.rejects(
         frames.checked_frames(messages.where(~F.col("topic").isin(ITEMS, CARTS)), registry, T.StructType(), T.StructType())
     )
-    path = shared_dir(spark, "frame_rejects")
+    path = job_dir(spark, "frame_rejects", data_dir)
     write_table(items.unionByName(carts).unionByName(others), path)
     return spark.read.parquet(path)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, ordering, windows
-from tidewater.session import shared_dir
+from tidewater.session import job_dir
 from tidewater.sources.sinks import topic_records, write_topic
 from tidewater.sources.topics import read_table
 
@@ -111,7 +111,7 @@ def enrich_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(
         out, ["id"], value_cols, header_cols=["item_partition", "item_offset", "brand_partition", "brand_offset", "tax_partition", "tax_offset"]
     )
-    write_topic(records, shared_dir(spark, "enriched_items"))
+    write_topic(records, job_dir(spark, "enrich_products", data_dir), mode="overwrite")
     return out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.time import micros
 from tidewater.plans.carts import merged_actions
-from tidewater.session import shared_dir
+from tidewater.session import job_dir
 from tidewater.sources.sinks import read_topic, topic_records, write_topic
 from tidewater.sources.topics import (
     CART_ACTION_VALUE,
@@ -37,7 +37,7 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def merge_cart_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named continuous job merging the cart topics into one ADD / REMOVE topic keyed by cart_id."""
-    topic = shared_dir(spark, "merged_cart_actions")
+    topic = job_dir(spark, "merge_cart_actions", data_dir)
     jobs.merge_actions_to_topic(
         _stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"), topic, topic + "-checkpoint"
     )
@@ -54,7 +54,7 @@ SELECT 'REMOVE', msg_partition, msg_offset, cart_id, item_id FROM cart_removals
 
 def product_topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed product topic into a product table, from the earliest record."""
-    table = shared_dir(spark, "products")
+    table = job_dir(spark, "product_topic_ingest", data_dir)
     jobs.ingest_topic(
         _stream(spark, data_dir, "product_updates"),
         [*PRODUCT_COLUMNS, "msg_partition", "msg_offset"],
@@ -73,7 +73,7 @@ FROM product_updates
 
 def pageview_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the page view stream, with a 5-second event-time watermark, to a page view table."""
-    table = shared_dir(spark, "page_views")
+    table = job_dir(spark, "pageview_stream_ingest", data_dir)
     views = _stream(spark, data_dir, "page_views").withWatermark("ts", "5 seconds")
     rows = views.select("url", "user_id", "browser", "ts", F.col("arrival_ts").alias("proc_time"))
     jobs.append_to_table(rows, table, table + "-checkpoint", "pageview_stream_ingest")
@@ -91,7 +91,7 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are logged per micro-batch and the newest count per window is the
     result, so a resumed run never double counts.
     """
-    root = shared_dir(spark, "pageview_tumble_count")
+    root = job_dir(spark, "pageview_tumble_count", data_dir)
     views = _stream(spark, data_dir, "page_views").where(F.col("ts").isNotNull()).withWatermark("ts", "5 seconds")
     counts = views.groupBy(F.window("ts", "1 second").start.alias("window_start")).agg(F.count("url").alias("view_count"))
     return jobs.maintain_aggregate(
@@ -101,7 +101,7 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cart contents maintained from the two topics as a stream, lines at zero removed."""
-    root = shared_dir(spark, "cart_contents")
+    root = job_dir(spark, "cart_current_contents", data_dir)
     return jobs.maintain_cart_contents(
         spark,
         _stream(spark, data_dir, "cart_adds"),
@@ -114,7 +114,7 @@ def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_changelog_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart contents changelog, produced continuously from the two topics."""
-    table = shared_dir(spark, "cart_changelog")
+    table = job_dir(spark, "cart_changelog_stream", data_dir)
     log = stateful.changelog_stream(_stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"))
     jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
     return spark.read.parquet(table)
@@ -122,7 +122,7 @@ def cart_changelog_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick browser changes per user, detected on the page view stream under a 5-second watermark."""
-    table = shared_dir(spark, "browser_switches")
+    table = job_dir(spark, "browser_switch_stream", data_dir)
     matches = stateful.adjacent_change_stream(_stream(spark, data_dir, "page_views"), micros("1 second"), "5 seconds")
     jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
     return spark.read.parquet(table)
@@ -130,24 +130,24 @@ def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Merged cart actions written to a topic keyed by cart_id and read back into declared columns."""
-    topic = shared_dir(spark, "keyed_cart_actions")
-    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions), topic)
+    topic = job_dir(spark, "keyed_topic_round_trip", data_dir)
+    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions), topic, mode="overwrite")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
 
 
 def fixed_partition_sink_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Merged cart actions written so every writer task sends its rows to a single topic partition."""
-    topic = shared_dir(spark, "fixed_cart_actions")
-    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions, "fixed"), topic)
+    topic = job_dir(spark, "fixed_partition_sink", data_dir)
+    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions, "fixed"), topic, mode="overwrite")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
 
 
 def json_value_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product values written as JSON message values keyed by id, then read back with the declared schema."""
-    topic = shared_dir(spark, "product_json")
+    topic = job_dir(spark, "json_value_round_trip", data_dir)
     products = read_table(spark, data_dir, "product_updates")
     value_cols = [f.name for f in PRODUCT_VALUE.fields]
-    write_topic(topic_records(products, ["id"], value_cols, header_cols=["msg_partition", "msg_offset"]), topic)
+    write_topic(topic_records(products, ["id"], value_cols, header_cols=["msg_partition", "msg_offset"]), topic, mode="overwrite")
     raw = spark.read.parquet(topic)
     hdr = F.map_from_entries("headers")
     return raw.select(

@@ -97,8 +97,18 @@ def topic_records(
     return df.select(key.alias("key"), value.alias("value"), headers.alias("headers"), part.alias("partition"))
 
 
-def write_topic(records: DataFrame, path: str | None = None, topic: str | None = None, bootstrap_servers: str | None = None) -> None:
-    """Append topic records to Kafka, or to a Parquet folder standing in for it."""
+def write_topic(
+    records: DataFrame,
+    path: str | None = None,
+    topic: str | None = None,
+    bootstrap_servers: str | None = None,
+    mode: str = "append",
+) -> None:
+    """Append topic records to Kafka, or write them to a Parquet folder standing in for it.
+
+    ``mode="overwrite"`` replaces a folder the job owns, so re-running a
+    one-off export leaves one copy.
+    """
     if bootstrap_servers:
         (
             records.withColumn("topic", F.lit(topic))
@@ -108,7 +118,7 @@ def write_topic(records: DataFrame, path: str | None = None, topic: str | None =
             .save()
         )
     else:
-        records.write.mode("append").parquet(path)
+        records.write.mode(mode).parquet(path)
 
 
 def read_topic(

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+HORIZON = "horizon"
 
 
 def log_updates(path: str) -> Callable[[DataFrame, int], None]:
@@ -42,6 +43,33 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
+    """The newest complete snapshot version and the last batch id folded into it."""
+    if not _exists(spark, snapshot):
+        return None, None
+    versions = spark.read.parquet(snapshot)
+    horizon = versions.agg(F.max(HORIZON)).first()[0]
+    if horizon is None:
+        return None, None
+    return versions.where(F.col(HORIZON) == F.lit(horizon)).drop(HORIZON), int(horizon)
+
+
+def _merged_log(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
+    log = spark.read.parquet(path)
+    if snapshot is None:
+        return log
+    snap, horizon = _latest_snapshot(spark, snapshot)
+    if snap is None:
+        return log
+    return snap.unionByName(log.where(F.col(BATCH) > F.lit(horizon)))
+
+
 def current(
     spark: SparkSession,
     path: str,
@@ -50,21 +78,27 @@ def current(
     visible: Column | None = None,
     snapshot: str | None = None,
 ) -> DataFrame:
-    """Current contents of an updating result from its log (and snapshot)."""
-    log = spark.read.parquet(path)
-    if snapshot is not None:
-        snap = spark.read.parquet(snapshot)
-        horizon = snap.agg(F.max(BATCH)).first()[0]
-        log = snap.unionByName(log.where(F.col(BATCH) > F.lit(horizon)), allowMissingColumns=True)
-    out = latest(log, keys, values)
+    """Current contents of an updating result: newest snapshot plus later log rows."""
+    out = latest(_merged_log(spark, path, snapshot), keys, values)
     return out.where(visible) if visible is not None else out
 
 
 def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str]) -> None:
-    """Fold the log into a snapshot table holding one row per key and its batch id."""
-    log = spark.read.parquet(path)
+    """Fold the log into a new snapshot version (one row per key and its batch id).
+
+    Each version is written to its own folder ``horizon=<last batch folded>``
+    from the previous version plus the newer log rows; readers take the
+    newest version, and a version in use is never rewritten.
+    """
+    merged = _merged_log(spark, path, snapshot)
+    horizon = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    if horizon is None:
+        return
+    target = f"{snapshot.rstrip('/')}/{HORIZON}={int(horizon)}"
+    if _exists(spark, f"{target}/_SUCCESS"):
+        return
     newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v")
-    folded = log.groupBy(*keys).agg(newest).select(
+    folded = merged.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH)
     )
-    folded.write.mode("overwrite").parquet(snapshot)
+    folded.write.mode("overwrite").parquet(target)
