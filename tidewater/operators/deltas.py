@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import floor_time
+from tidewater.functions.time import floor_time, micros, shift
 from tidewater.operators.scan import running_aggregate
 
 CART_KEYS = ("cart_id", "item_id")
@@ -103,8 +103,6 @@ def count_per_key(df: DataFrame, key: str | Sequence[str], name: str = "item_cou
 
 def count_per_window(df: DataFrame, key: str, time_col: str, size: str, name: str = "item_count") -> DataFrame:
     """Count of events per key in tumbling windows of ``time_col``."""
-    from tidewater.functions.time import micros, shift
-
     start = floor_time(time_col, size)
     out = df.groupBy(start.alias("window_start"), F.col(key)).agg(F.count(F.lit(1)).alias(name))
     return out.select(
