@@ -150,3 +150,28 @@ def test_stream_jobs_rerun_resume_without_duplicates(spark, sf001):
         first = rows_of_spark(job(spark, sf001), job(spark, sf001).columns)
         again = job(spark, sf001)
         assert rows_of_spark(again, again.columns) == first
+
+
+def test_changelog_stream_across_restarts_folds_to_state(spark, sf001):
+    from tidewater.operators import deltas
+
+    root = tempfile.mkdtemp(prefix="run-")
+    adds_dir, rem_dir, out = (os.path.join(root, p) for p in ("adds", "removes", "log"))
+    adds = read_table(spark, sf001, "cart_adds")
+    removes = read_table(spark, sf001, "cart_removals")
+    cuts = ["2026-06-01 08:00:00", "2026-06-01 16:00:00", "2100-01-01 00:00:00"]
+    low = "1970-01-01 00:00:00"
+    for high in cuts:
+        window = (F.col("arrival_ts") >= F.lit(low).cast("timestamp")) & (F.col("arrival_ts") < F.lit(high).cast("timestamp"))
+        adds.where(window).write.mode("append").parquet(adds_dir)
+        removes.where(window).write.mode("append").parquet(rem_dir)
+        log = stateful.changelog_stream(stream_table(spark, adds_dir, "cart_adds"), stream_table(spark, rem_dir, "cart_removals"))
+        jobs.append_to_table(log, out, os.path.join(root, "ck"))
+        low = high
+    folded = deltas.fold_changelog(spark.read.parquet(out))
+    want = carts.cart_state_job(spark, sf001)
+    cols = ["cart_id", "item_id", "quantity"]
+    assert rows_of_spark(folded, cols) == rows_of_spark(want, cols)
+    # batches split at arrival times, so the per-event log equals the batch changelog too
+    batch_log = carts.cart_changelog_job(spark, sf001)
+    assert rows_of_spark(spark.read.parquet(out), batch_log.columns) == rows_of_spark(batch_log, batch_log.columns)

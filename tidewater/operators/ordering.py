@@ -18,12 +18,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import reliable_checkpoint
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "row_position") -> DataFrame:
     """Sort by ``order`` and add ``name``: each row's 1-based place in that order."""
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = reliable_checkpoint(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     staged = ordered.withColumn("_part", part).withColumn("_local", local)

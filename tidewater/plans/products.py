@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins, ordering, windows
-from tidewater.session import job_dir
+from tidewater.session import job_dir, reliable_checkpoint
 from tidewater.sources.sinks import topic_records, write_topic
 from tidewater.sources.topics import read_table
 
@@ -106,7 +106,7 @@ def enrich_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The enriched records go to a topic whose key is the product id and whose
     value holds the other six columns; the job returns the enriched rows.
     """
-    out = enriched(spark, data_dir).checkpoint(eager=True)
+    out = reliable_checkpoint(enriched(spark, data_dir))
     value_cols = ["price", "name", "description", "brand_name", "state_tax", "country_tax"]
     records = topic_records(
         out, ["id"], value_cols, header_cols=["item_partition", "item_offset", "brand_partition", "brand_offset", "tax_partition", "tax_offset"]

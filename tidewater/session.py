@@ -88,3 +88,13 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
     return shared_dir(spark, f"{job}-{tag}-{code_fingerprint()}", fresh=False)
+
+
+def reliable_checkpoint(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Lost executors then re-read the checkpoint instead of recomputing the plan,
+    and every later use sees the same rows and partitions.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
