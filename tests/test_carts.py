@@ -67,3 +67,8 @@ def test_remove_before_add_stays_hidden(spark):
     assert [(r.op, r.quantity) for r in log] == [("+I", 1)]
     leave = deltas.changelog(_events(spark, [(1, 7, 0, 0, t0)]), _events(spark, [(1, 7, 0, 0, t0 + s)])).collect()
     assert sorted((r.op, r.quantity) for r in leave) == [("+I", 1), ("-D", 1)]
+
+
+def test_items_per_cart_example(spark):
+    adds = spark.createDataFrame([(200, 1), (201, 4), (202, 3), (201, 2), (200, 4)], "cart_id bigint, item_id bigint")
+    assert sorted(tuple(r) for r in deltas.count_per_key(adds, "cart_id").collect()) == [(200, 2), (201, 2), (202, 1)]

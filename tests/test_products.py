@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import joins
 from tidewater.plans import products
@@ -69,3 +70,28 @@ def test_asof_takes_latest_at_or_before(spark):
     )
     got = sorted((r.id, r.brand_name) for r in joins.asof_join(items, brands, "brand_id", "b_id", "item_time", "brand_time", ["brand_name"]).collect())
     assert got == [(10, None), (11, "old"), (12, "old"), (13, "new"), (14, None), (15, None)]
+
+
+def test_enrichment_example(spark):
+    from tidewater.sources.sinks import insert_rows
+    from tidewater.sources.topics import SCHEMAS
+
+    t = dt.datetime(2026, 6, 1, 0, 0, 30)
+    brands = insert_rows(spark, [(400, "ACME", 0, 0, t)], SCHEMAS["brand_updates"]).select(
+        F.col("id").alias("b_id"), F.col("name").alias("brand_name"), F.col("arrival_ts").alias("brand_time")
+    )
+    taxes = insert_rows(spark, [(777, "0.05", "0.10", 0, 0, t)], SCHEMAS["tax_updates"]).select(
+        F.col("id").alias("t_id"), "state_tax", "country_tax", F.col("arrival_ts").alias("tax_time")
+    )
+    items = insert_rows(
+        spark, [(9000, "19.99", 400, 777, t), (9001, "39.99", 400, 777, t), (9002, "2.99", 400, 777, t)],
+        SCHEMAS["product_updates"], ["id", "price", "brand_id", "tax_status_id", "arrival_ts"],
+    ).select("id", "price", "brand_id", "tax_status_id", F.col("arrival_ts").alias("item_time"))
+    j = joins.band_join(items, brands, "brand_id", "b_id", "item_time", "brand_time")
+    j = joins.band_join(j, taxes, "tax_status_id", "t_id", "item_time", "tax_time")
+    got = sorted((r.id, str(r.price), r.brand_name, str(r.state_tax), str(r.country_tax)) for r in j.collect())
+    assert got == [
+        (9000, "19.99", "ACME", "0.05", "0.10"),
+        (9001, "39.99", "ACME", "0.05", "0.10"),
+        (9002, "2.99", "ACME", "0.05", "0.10"),
+    ]

@@ -175,3 +175,35 @@ def test_changelog_stream_across_restarts_folds_to_state(spark, sf001):
     # batches split at arrival times, so the per-event log equals the batch changelog too
     batch_log = carts.cart_changelog_job(spark, sf001)
     assert rows_of_spark(spark.read.parquet(out), batch_log.columns) == rows_of_spark(batch_log, batch_log.columns)
+
+
+def test_update_log_survives_a_failed_batch(spark):
+    from tidewater.operators import deltas
+    from tidewater.streaming.runner import run_available
+    from tidewater.streaming.updating import current, log_updates
+
+    root = tempfile.mkdtemp(prefix="run-")
+    adds_dir, log, ck = (os.path.join(root, p) for p in ("adds", "log", "ck"))
+    t0 = dt.datetime(2026, 6, 1)
+    _land(spark, adds_dir, "cart_adds", [(1, 10, 0, i, t0) for i in range(3)])
+    write = log_updates(log)
+    failed = []
+
+    def flaky(batch, batch_id):
+        write(batch, batch_id)
+        if not failed:
+            failed.append(batch_id)
+            raise RuntimeError("lost the batch after writing it")
+
+    rem_dir = os.path.join(root, "removes")
+    _land(spark, rem_dir, "cart_removals", [])
+
+    def totals_stream():
+        return deltas.totals(deltas.weighted(stream_table(spark, adds_dir, "cart_adds"), stream_table(spark, rem_dir, "cart_removals")))
+
+    with pytest.raises(Exception):
+        run_available(totals_stream().writeStream.outputMode("update").foreachBatch(flaky), ck)
+    run_available(totals_stream().writeStream.outputMode("update").foreachBatch(write), ck)
+    got = current(spark, log, ["cart_id", "item_id"], ["quantity"]).collect()
+    assert [tuple(r) for r in got] == [(1, 10, 3)]
+    assert spark.read.parquet(log).count() == 1
