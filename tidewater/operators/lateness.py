@@ -6,8 +6,10 @@ rows that arrived strictly earlier, minus the delay; a row whose event-time
 window ends at or before it arrives after its window was closed.
 
 The greatest-earlier-time is a prefix maximum over the whole stream in
-arrival order.  It is computed with :func:`running_aggregate`, split by
-arrival second, so no task ever holds more than one second of arrivals.
+arrival order.  It is computed with :func:`running_aggregate`, split into
+10-millisecond buckets of arrival time, so even a burst of arrivals is spread
+over many small tasks; the carry between buckets is summed per hour and then
+across hours.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def with_watermark_per_row(
     event_col: str = "ts",
     arrival_col: str = "arrival_ts",
     delay: str = "5 seconds",
-    bucket: str = "1 second",
+    bucket: str = "10 milliseconds",
     out: str = "watermark",
 ) -> DataFrame:
     """Add each row's watermark: max event time of strictly earlier arrivals - delay."""

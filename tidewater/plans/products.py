@@ -185,7 +185,9 @@ FROM product_updates
 
 def product_window_ordered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product records released by window time, then id (nulls first), with their position."""
-    return ordering.with_position(_assigned(spark, data_dir), [F.col("window_time").asc(), F.col("id").asc_nulls_first()])
+    # the record position breaks ties, so a window holding many rows of one id still splits across tasks
+    order = [F.col("window_time").asc(), F.col("id").asc_nulls_first(), F.col("msg_partition").asc(), F.col("msg_offset").asc()]
+    return ordering.with_position(_assigned(spark, data_dir), order)
 
 
 def enrich_products_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
