@@ -68,3 +68,17 @@ def test_per_row_watermark(spark):
     assert [(secs(r.ts), secs(r.watermark)) for r in late] == [(0.7, 16)]
     closed = {secs(r.window_start): r.view_count for r in lateness.closed_window_count(df).collect()}
     assert closed == {0: 1, 1: 1, 20: 1, 21: 1}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from tidewater.plans import carts, pageviews
+    from tests.oracle import rows_of_spark
+
+    jobs_ = [carts.cart_state_as_of_job, pageviews.top_urls_per_hour_job, pageviews.floor_count_job]
+    utc = [rows_of_spark(j(spark, sf001), j(spark, sf001).columns) for j in jobs_]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = [rows_of_spark(j(spark, sf001), j(spark, sf001).columns) for j in jobs_]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc

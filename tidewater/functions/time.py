@@ -66,3 +66,12 @@ def shift(ts: str | Column, delta: str | int) -> Column:
 
 def back(ts: str | Column, delta: str | int) -> Column:
     return from_micros(epoch_micros(ts) - F.lit(micros(delta)))
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone.
+
+    Text without an explicit offset or zone gets ``Z`` appended before the cast.
+    """
+    has_zone = bool(re.search(r"(Z|[+-]\d\d:?\d\d|UTC)$", text.strip()))
+    return F.lit(text if has_zone else text.strip() + "Z").cast("timestamp")

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import floor_time, micros, shift
+from tidewater.functions.time import floor_time, micros, shift, utc_instant
 from tidewater.operators.scan import running_aggregate
 
 CART_KEYS = ("cart_id", "item_id")
@@ -80,8 +80,8 @@ def cart_state_from_actions(actions: DataFrame, keys: Sequence[str] = CART_KEYS)
 
 
 def cart_state_as_of(adds: DataFrame, removes: DataFrame, as_of: Column | str, time_col: str = "arrival_ts") -> DataFrame:
-    """Contents from the events that arrived at or before ``as_of``."""
-    t = F.lit(as_of).cast("timestamp") if isinstance(as_of, str) else as_of
+    """Contents from the events that arrived at or before ``as_of`` (text is read as UTC)."""
+    t = utc_instant(as_of) if isinstance(as_of, str) else as_of
     return cart_state(adds.where(F.col(time_col) <= t), removes.where(F.col(time_col) <= t))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.time import floor_time
+from tidewater.functions.time import floor_time, utc_instant
 from tidewater.operators import deltas
 from tidewater.session import job_dir
 from tidewater.sources.sinks import append_once, read_loaded
@@ -93,7 +93,7 @@ def cart_state_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     snapshot replaces it rather than adding a second copy.
     """
     adds, removes = _inputs(spark, data_dir)
-    snap = deltas.cart_state_as_of(adds, removes, F.lit(as_of).cast("timestamp"))
+    snap = deltas.cart_state_as_of(adds, removes, utc_instant(as_of))
     path = job_dir(spark, "cart_snapshots", data_dir)
     load = as_of.replace(" ", "T").replace(":", "")
     append_once(snap, path, load)

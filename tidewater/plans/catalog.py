@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewater.session import job_dir
 from tidewater.sources import feeds
-from tidewater.sources.sinks import append_once, read_loaded, write_table
+from tidewater.sources.sinks import append_once, read_loaded, write_table_once
 from tidewater.sources.topics import PRODUCT_COLUMNS, read_table
 
 _CSV_CTE = r"""
@@ -58,7 +58,7 @@ def feed_parse_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of CSV lines with a wrong field count or a value the tolerant load nulled."""
     errors = feeds.parse_errors(read_table(spark, data_dir, "feed_lines"))
     path = job_dir(spark, "feed_parse_errors", data_dir)
-    write_table(errors, path)
+    write_table_once(errors, path)
     return spark.read.parquet(path)
 
 

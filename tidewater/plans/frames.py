@@ -11,7 +11,7 @@ from tidewater.operators import deltas
 from tidewater.plans.carts import merged_actions
 from tidewater.session import job_dir
 from tidewater.sources import frames
-from tidewater.sources.sinks import write_table
+from tidewater.sources.sinks import write_table_once
 from tidewater.sources.topics import CART_ACTION_VALUE, CART_KEY, PRODUCT_KEY, PRODUCT_VALUE, read_table
 
 ITEMS = "catalog.items"
@@ -47,7 +47,7 @@ def frame_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
         frames.checked_frames(messages.where(~F.col("topic").isin(ITEMS, CARTS)), registry, T.StructType(), T.StructType())
     )
     path = job_dir(spark, "frame_rejects", data_dir)
-    write_table(items.unionByName(carts).unionByName(others), path)
+    write_table_once(items.unionByName(carts).unionByName(others), path)
     return spark.read.parquet(path)
 
 

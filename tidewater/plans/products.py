@@ -111,7 +111,7 @@ def enrich_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(
         out, ["id"], value_cols, header_cols=["item_partition", "item_offset", "brand_partition", "brand_offset", "tax_partition", "tax_offset"]
     )
-    write_topic(records, job_dir(spark, "enrich_products", data_dir), mode="overwrite")
+    write_topic(records, job_dir(spark, "enrich_products", data_dir), mode="once")
     return out
 
 

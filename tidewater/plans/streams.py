@@ -131,14 +131,14 @@ def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Merged cart actions written to a topic keyed by cart_id and read back into declared columns."""
     topic = job_dir(spark, "keyed_topic_round_trip", data_dir)
-    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions), topic, mode="overwrite")
+    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions), topic, mode="once")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
 
 
 def fixed_partition_sink_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
     """Merged cart actions written so every writer task sends its rows to a single topic partition."""
     topic = job_dir(spark, "fixed_partition_sink", data_dir)
-    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions, "fixed"), topic, mode="overwrite")
+    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions, "fixed"), topic, mode="once")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
 
 
@@ -147,7 +147,7 @@ def json_value_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = job_dir(spark, "json_value_round_trip", data_dir)
     products = read_table(spark, data_dir, "product_updates")
     value_cols = [f.name for f in PRODUCT_VALUE.fields]
-    write_topic(topic_records(products, ["id"], value_cols, header_cols=["msg_partition", "msg_offset"]), topic, mode="overwrite")
+    write_topic(topic_records(products, ["id"], value_cols, header_cols=["msg_partition", "msg_offset"]), topic, mode="once")
     raw = spark.read.parquet(topic)
     hdr = F.map_from_entries("headers")
     return raw.select(

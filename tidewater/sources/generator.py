@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import utc_instant
+
 # browsers a generated view picks from
 BROWSERS = ("chrome", "firefox", "safari")
 PAGE_NAMES = ("home", "cart", "checkout", "search", "product", "about", "help", "account", "deals", "orders")
@@ -47,7 +49,7 @@ def page_view_table(
     """``rows`` page views as if generated at ``rows_per_second`` from ``start``."""
     ids = spark.range(rows)
     base = F.timestamp_micros(
-        F.unix_micros(F.lit(start).cast("timestamp")) + (F.col("id") * F.lit(1_000_000) / F.lit(rows_per_second)).cast("long")
+        F.unix_micros(utc_instant(start)) + (F.col("id") * F.lit(1_000_000) / F.lit(rows_per_second)).cast("long")
     )
     return ids.select(*page_view_columns(F.col("id"), base, seed, user_digits, names, browsers))
 

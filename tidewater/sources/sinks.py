@@ -2,7 +2,9 @@
 
 Tables are Parquet folders.  :func:`append_once` appends one load as its own
 partition and overwrites only that partition, so a retried load replaces its
-own partial output instead of doubling it.
+own partial output instead of doubling it.  When a load's write succeeds a
+marker file records it; running a committed load again does nothing, so
+readers of the finished table are never disturbed.
 
 Topics use the column layout of Spark's Kafka sink (``key``, ``value``,
 ``headers``, ``partition``).  :func:`write_topic` writes that layout to Kafka
@@ -21,17 +23,49 @@ from pyspark.sql import types as T
 LOAD_COLUMN = "load_id"
 
 
+MARKERS = "_committed"
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_committed(spark: SparkSession, path: str, name: str) -> bool:
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
+    return bool(fs.exists(p))
+
+
+def mark_committed(spark: SparkSession, path: str, name: str) -> None:
+    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
+    fs.create(p, True).close()
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     df.write.mode(mode).parquet(path)
     return path
 
 
+def write_table_once(df: DataFrame, path: str) -> str:
+    """Write a table a job owns, once: a finished table is left as it is."""
+    spark = df.sparkSession
+    if not is_committed(spark, path, "table"):
+        df.write.mode("overwrite").parquet(path)
+        mark_committed(spark, path, "table")
+    return path
+
+
 def append_once(df: DataFrame, path: str, load_id: str) -> str:
     """Append ``df`` to the table at ``path`` as load ``load_id``, idempotently.
 
-    Re-running the same load (after a failure, say) rewrites only its own
-    partition, so the table never holds a partial or doubled copy of it.
+    Re-running an interrupted load rewrites only its own partition, so the
+    table never holds a partial or doubled copy of it; re-running a finished
+    load does nothing.
     """
+    spark = df.sparkSession
+    if is_committed(spark, path, f"{LOAD_COLUMN}={load_id}"):
+        return path
     (
         df.withColumn(LOAD_COLUMN, F.lit(load_id))
         .write.mode("overwrite")
@@ -39,6 +73,7 @@ def append_once(df: DataFrame, path: str, load_id: str) -> str:
         .partitionBy(LOAD_COLUMN)
         .parquet(path)
     )
+    mark_committed(spark, path, f"{LOAD_COLUMN}={load_id}")
     return path
 
 
@@ -106,8 +141,8 @@ def write_topic(
 ) -> None:
     """Append topic records to Kafka, or write them to a Parquet folder standing in for it.
 
-    ``mode="overwrite"`` replaces a folder the job owns, so re-running a
-    one-off export leaves one copy.
+    ``mode="once"`` writes a folder the job owns a single time: re-running a
+    finished one-off export leaves the first copy as it is.
     """
     if bootstrap_servers:
         (
@@ -117,6 +152,8 @@ def write_topic(
             .option("includeHeaders", "true")
             .save()
         )
+    elif mode == "once":
+        write_table_once(records, path)
     else:
         records.write.mode(mode).parquet(path)
 
