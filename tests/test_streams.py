@@ -207,3 +207,22 @@ def test_update_log_survives_a_failed_batch(spark):
     got = current(spark, log, ["cart_id", "item_id"], ["quantity"]).collect()
     assert [tuple(r) for r in got] == [(1, 10, 3)]
     assert spark.read.parquet(log).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_updating_streams_end_at_batch_results(spark, data_root, folder):
+    from tidewater.functions.time import floor_time
+
+    d = os.path.join(data_root, folder)
+    root = tempfile.mkdtemp(prefix="run-")
+    adds = stream_table(spark, os.path.join(d, "cart_adds.parquet"), "cart_adds")
+    per_cart = adds.groupBy("cart_id").agg(F.count(F.lit(1)).alias("item_count"))
+    got = jobs.maintain_aggregate(spark, per_cart, ["cart_id"], ["item_count"], root + "/a/log", root + "/a/ck", "per_cart")
+    want = carts.items_per_cart_job(spark, d)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+    views = stream_table(spark, os.path.join(d, "page_views.parquet"), "page_views").withWatermark("ts", "5 seconds")
+    floors = views.groupBy(floor_time("ts", "1 second").alias("window_start")).agg(F.count("url").alias("view_count"))
+    got = jobs.maintain_aggregate(spark, floors, ["window_start"], ["view_count"], root + "/f/log", root + "/f/ck", "floors")
+    want = pv.floor_count_job(spark, d)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
