@@ -226,3 +226,25 @@ def test_updating_streams_end_at_batch_results(spark, data_root, folder):
     got = jobs.maintain_aggregate(spark, floors, ["window_start"], ["view_count"], root + "/f/log", root + "/f/ck", "floors")
     want = pv.floor_count_job(spark, d)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_closed_count_stream_lies_between_rule_and_full_count(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    got = {r.window_start: (r.window_end, r.view_count) for r in streams.pageview_tumble_count_closed_job(spark, d).collect()}
+    lower = {r.window_start: r.view_count for r in pv.tumble_count_closed_job(spark, d).collect()}
+    upper = {r.window_start: r.view_count for r in pv.tumble_count_job(spark, d).collect()}
+    assert set(lower) <= set(got) <= set(upper)
+    for start, (end, n) in got.items():
+        assert (end - start).total_seconds() == 1
+        assert lower.get(start, 0) <= n <= upper[start]
+
+
+def test_closed_count_stream_closes_last_windows(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    land = os.path.join(root, "views")
+    t0 = dt.datetime(2026, 6, 1)
+    rows = [(f"/{i}.html", "u", "chrome", t0 + dt.timedelta(seconds=s), t0 + dt.timedelta(seconds=s)) for i, s in enumerate([0.5, 1.5, 20, 21])]
+    _land(spark, land, "page_views", rows)
+    got = jobs.closed_counts_to_end(spark, stream_table(spark, land, "page_views"), os.path.join(root, "out"), os.path.join(root, "ck"))
+    assert sorted(((r.window_start - t0).total_seconds(), r.view_count) for r in got.collect()) == [(0, 1), (1, 1), (20, 1), (21, 1)]

@@ -57,7 +57,7 @@ JOBS: dict[str, Job] = {
     "pageview_stream_ingest": streams.pageview_stream_ingest_job,
     "pageview_floor_count": pageviews.floor_count_job,
     "pageview_tumble_count": streams.pageview_tumble_count_job,
-    "pageview_tumble_count_closed": pageviews.tumble_count_closed_job,
+    "pageview_tumble_count_closed": streams.pageview_tumble_count_closed_job,
     "late_pageviews": pageviews.late_pageviews_job,
     "pageview_arrival_tumble_1s": pageviews.arrival_tumble_1s_job,
     "pageview_arrival_tumble_5s": pageviews.arrival_tumble_5s_job,

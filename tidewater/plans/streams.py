@@ -99,6 +99,18 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1-second event-time counts emitted once when the 5-second watermark closes each window.
+
+    Rows that arrive after their window closed are dropped and closed
+    windows' state is released; at the end of the input the windows still
+    open are closed as well.
+    """
+    root = job_dir(spark, "pageview_tumble_count_closed", data_dir)
+    views = _stream(spark, data_dir, "page_views")
+    return jobs.closed_counts_to_end(spark, views, root + "/counts", root + "/checkpoint")
+
+
 def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current cart contents maintained from the two topics as a stream, lines at zero removed."""
     root = job_dir(spark, "cart_current_contents", data_dir)

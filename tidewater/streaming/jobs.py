@@ -134,3 +134,43 @@ def release_ordered(
         )
 
     run_available(held.writeStream.outputMode("append").foreachBatch(write), checkpoint, name)
+
+
+def open_windows(spark: SparkSession, checkpoint: str, name: str = "view_count") -> DataFrame:
+    """Windows a stopped windowed count still holds open, read from its checkpointed state.
+
+    Uses Spark's state data source; the single aggregate value of each window
+    is its current count.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    value_field = state.schema["value"].dataType.fields[0].name
+    return state.select(
+        F.col("key.window.start").alias("window_start"),
+        F.col("key.window.end").alias("window_end"),
+        F.col(f"value.{value_field}").cast("bigint").alias(name),
+    )
+
+
+def closed_counts_to_end(
+    spark: SparkSession,
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    event_col: str = "ts",
+    window: str = "1 second",
+    delay: str = "5 seconds",
+    value: str = "url",
+    name: str = "view_count",
+) -> DataFrame:
+    """Closed-window counts of a bounded replay, with every window closed at the end.
+
+    The stream emits each window once, when the watermark closes it, drops
+    rows that arrive after their window closed, and releases the window's
+    state.  When the input is exhausted the windows still open are read from
+    the state and closed too, so the result covers every window that kept a
+    row.
+    """
+    counts = closed_window_counts(stream, event_col, window, delay, value, name)
+    run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, "closed_window_counts", table)
+    emitted = spark.read.parquet(table)
+    return emitted.unionByName(open_windows(spark, checkpoint, name))
