@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidewater.functions.avro import frame, record_body
 from tidewater.operators import deltas
 from tidewater.plans.carts import merged_actions
-from tidewater.session import job_dir
+from tidewater.session import job_dir, reliable_checkpoint
 from tidewater.sources import frames
 from tidewater.sources.sinks import write_table_once
 from tidewater.sources.topics import CART_ACTION_VALUE, CART_KEY, PRODUCT_KEY, PRODUCT_VALUE, read_table
@@ -23,17 +23,30 @@ def _checked(spark: SparkSession, data_dir: str, topic: str, key_type: T.StructT
     return frames.checked_frames(messages, read_table(spark, data_dir, "wire_schemas"), key_type, value_type)
 
 
+def _quarantined(spark: SparkSession, data_dir: str, topic: str, key_type: T.StructType, value_type: T.StructType) -> DataFrame:
+    """Checked frames of one topic, decoded once; their rejects go to the topic's quarantine table."""
+    checked = reliable_checkpoint(_checked(spark, data_dir, topic, key_type, value_type))
+    write_table_once(frames.rejects(checked), job_dir(spark, f"quarantine-{topic}", data_dir))
+    return checked
+
+
 def decode_item_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed product rows from framed Avro records of catalog.items, by registry schema."""
-    checked = _checked(spark, data_dir, ITEMS, PRODUCT_KEY, PRODUCT_VALUE)
+    """Typed product rows from framed Avro records of catalog.items, by registry schema.
+
+    Records that do not decode are written to the topic's quarantine table.
+    """
+    checked = _quarantined(spark, data_dir, ITEMS, PRODUCT_KEY, PRODUCT_VALUE)
     return frames.decoded_rows(
         checked, ["id"], [f.name for f in PRODUCT_VALUE.fields], [F.col("value_schema_id").cast("int").alias("schema_id")]
     )
 
 
 def decode_cart_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed cart actions from framed Avro records of carts.actions, by registry schema."""
-    checked = _checked(spark, data_dir, CARTS, CART_KEY, CART_ACTION_VALUE)
+    """Typed cart actions from framed Avro records of carts.actions, by registry schema.
+
+    Records that do not decode are written to the topic's quarantine table.
+    """
+    checked = _quarantined(spark, data_dir, CARTS, CART_KEY, CART_ACTION_VALUE)
     return frames.decoded_rows(checked, ["cart_id"], ["item_id", "action"])
 
 

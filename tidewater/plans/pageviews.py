@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_micros, floor_time
 from tidewater.operators import lateness, patterns, summaries, windows
+from tidewater.session import job_dir
+from tidewater.sources.sinks import write_table_once
 from tidewater.sources.topics import read_table
 
 
@@ -198,8 +200,14 @@ HAVING COUNT(*) > 0.01 * (SELECT COUNT(*) FROM page_views WHERE user_id IS NOT N
 
 
 def late_pageviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Views that arrive after their 1-second window was closed by the 5-second watermark."""
-    return lateness.late_rows(_views(spark, data_dir))
+    """Views that arrive after their 1-second window was closed by the 5-second watermark.
+
+    The late rows are written to a side table, so they are kept rather than
+    lost; the job returns that table.
+    """
+    side = job_dir(spark, "late_pageviews", data_dir)
+    write_table_once(lateness.late_rows(_views(spark, data_dir)), side)
+    return spark.read.parquet(side)
 
 
 _WATERMARK_CTE = """
