@@ -43,6 +43,8 @@ def test_topic_round_trips(spark, sf001):
     assert spread.where(F.col("n") > 1).count() == 0
     fixed = streams.fixed_partition_sink_job(spark, sf001)
     assert rows_of_spark(fixed, ["cart_id", "item_id", "action"]) == bag
+    per_writer = fixed.groupBy("writer_task").agg(F.countDistinct("topic_partition").alias("n"))
+    assert per_writer.where(F.col("n") != 1).count() == 0
     js = streams.json_value_round_trip_job(spark, sf001)
     cols = ["msg_partition", "msg_offset", "id", "price", "name", "description", "brand_id", "tax_status_id"]
     assert rows_of_spark(js, cols) == rows_of_spark(read_table(spark, sf001, "product_updates"), cols)

@@ -148,10 +148,15 @@ def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: i
 
 
 def fixed_partition_sink_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
-    """Merged cart actions written so every writer task sends its rows to a single topic partition."""
+    """Merged cart actions written so every writer task sends its rows to a single topic partition.
+
+    Each record's header names the writer task that produced it.
+    """
     topic = job_dir(spark, "fixed_partition_sink", data_dir)
-    write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions, "fixed"), topic, mode="once")
-    return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
+    rows = merged_actions(spark, data_dir).withColumn("writer_task", F.spark_partition_id())
+    records = topic_records(rows, ["cart_id"], ["item_id", "action"], partitions, "fixed", header_cols=["writer_task"])
+    write_topic(records, topic, mode="once")
+    return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE, {"writer_task": T.IntegerType()})
 
 
 def json_value_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
