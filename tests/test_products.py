@@ -95,3 +95,9 @@ def test_enrichment_example(spark):
         (9001, "39.99", "ACME", "0.05", "0.10"),
         (9002, "2.99", "ACME", "0.05", "0.10"),
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_price_history_matches_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same(products.product_price_history_job(spark, d), duck(d), products.PRODUCT_PRICE_HISTORY_SQL)

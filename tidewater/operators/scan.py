@@ -65,6 +65,7 @@ def running_aggregate(
 
     ``bucket`` must never decrease along ``order`` within a key.  With
     ``frame="rows"`` the current row is included (a running total); with
+    ``frame="rows_before"`` only the rows before it in ``order``; with
     ``frame="before"`` only rows whose ``range_col`` (a long) is strictly
     smaller are included, so ties with the current row are left out.
 
@@ -77,6 +78,8 @@ def running_aggregate(
     part = Window.partitionBy(*keys, bucket)
     if frame == "rows":
         w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    elif frame == "rows_before":
+        w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     elif frame == "before":
         if range_col is None:
             raise ValueError("frame='before' needs range_col")
@@ -94,3 +97,19 @@ def running_aggregate(
     kept = [inner[c] for c in inner.columns]
     result = joined.select(*kept, carry["_carry"])
     return result.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop("_carry", "_inner")
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str], cols: Sequence[str], out: str, bucket: str = "1 minute") -> DataFrame:
+    """Add ``out``: a struct of ``cols`` from the row just before, per key, in (time, tiebreak) order.
+
+    The latest earlier row is the running maximum of (time, tiebreak, cols)
+    over the rows before, so the scan splits by ``bucket`` like any running
+    aggregate; ``out`` is null on a key's first row.
+    """
+    order_cols = [F.unix_micros(F.col(time_col)).alias("_t"), *[F.col(c) for c in tiebreak]]
+    staged = df.withColumn("_prev_v", F.struct(*order_cols, *[F.col(c) for c in cols])).withColumn("_pbkt", floor_time(time_col, bucket))
+    order = [F.col(time_col), *[F.col(c) for c in tiebreak]]
+    run = running_aggregate(staged, keys, "_pbkt", order, "_prev_v", "_prev", how="max", frame="rows_before")
+    return run.withColumn(out, F.when(F.col("_prev").isNotNull(), F.struct(*[F.col(f"_prev.{c}").alias(c) for c in cols]))).drop(
+        "_prev", "_prev_v", "_pbkt"
+    )

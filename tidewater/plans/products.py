@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import joins, ordering, windows
+from tidewater.operators import joins, ordering, scan, windows
 from tidewater.session import job_dir, reliable_checkpoint
 from tidewater.sources.sinks import topic_records, write_topic
 from tidewater.sources.topics import read_table
@@ -228,3 +228,40 @@ FROM product_updates p
 ASOF LEFT JOIN brand_updates b ON p.brand_id = b.id AND p.arrival_ts >= b.arrival_ts
 ASOF LEFT JOIN tax_updates t ON p.tax_status_id = t.id AND p.arrival_ts >= t.arrival_ts
 """
+
+
+def product_price_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's versions in topic order, with the price change from the version before.
+
+    Records of one id are ordered by arrival time and topic position; a
+    record is a new version when any value field differs from the record
+    before it (the first record of an id is one), so retried payloads and
+    unchanged re-sends are skipped.  A null id is a product of its own.
+    """
+    value_cols = ["price", "name", "description", "brand_id", "tax_status_id"]
+    items = _items(spark, data_dir).select("id", *value_cols, "msg_partition", "msg_offset", "arrival_ts")
+    with_prev = scan.previous_row(items, ["id"], "arrival_ts", ["msg_partition", "msg_offset"], value_cols, "_before")
+    changed = F.col("_before").isNull()
+    for c in value_cols:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_before.{c}"))
+    return with_prev.where(changed).select(
+        "id",
+        "msg_partition",
+        "msg_offset",
+        "arrival_ts",
+        "price",
+        F.col("_before.price").alias("previous_price"),
+        (F.col("price") - F.col("_before.price")).alias("price_change"),
+    )
+
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH o AS (
+  SELECT *, LAG(struct_pack(price, name, description, brand_id, tax_status_id)) OVER w AS before_v,
+         LAG(price) OVER w AS previous_price
+  FROM product_updates
+  WINDOW w AS (PARTITION BY id ORDER BY arrival_ts, msg_partition, msg_offset))
+SELECT id, msg_partition, msg_offset, arrival_ts, price, previous_price, price - previous_price AS price_change
+FROM o
+WHERE before_v IS NULL OR before_v IS DISTINCT FROM struct_pack(price, name, description, brand_id, tax_status_id)
+"""
