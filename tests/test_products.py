@@ -101,3 +101,9 @@ def test_enrichment_example(spark):
 def test_price_history_matches_sql(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     assert_same(products.product_price_history_job(spark, d), duck(d), products.PRODUCT_PRICE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_brand_name_changes_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same(products.brand_name_changes_job(spark, d), duck(d), products.BRAND_NAME_CHANGES_SQL)

@@ -35,6 +35,7 @@ JOBS: dict[str, Job] = {
     "product_brand_join": products.product_brand_join_job,
     "enrich_products_latest": products.enrich_products_latest_job,
     "product_price_history": products.product_price_history_job,
+    "brand_name_changes": products.brand_name_changes_job,
     "unenriched_products": products.unenriched_products_job,
     "product_window_assign": products.product_window_assign_job,
     "product_window_ordered": products.product_window_ordered_job,

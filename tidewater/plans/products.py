@@ -265,3 +265,35 @@ SELECT id, msg_partition, msg_offset, arrival_ts, price, previous_price, price -
 FROM o
 WHERE before_v IS NULL OR before_v IS DISTINCT FROM struct_pack(price, name, description, brand_id, tax_status_id)
 """
+
+
+def brand_name_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brand announcements whose name differs from the brand's previous announcement.
+
+    Announcements of one brand id are ordered by arrival time and topic
+    position; a changed case, added space, rename or a name turning null (or
+    back) is a change.  Shows which enrichments saw which name.
+    """
+    brands = read_table(spark, data_dir, "brand_updates").where(F.col("id").isNotNull())
+    with_prev = scan.previous_row(brands, ["id"], "arrival_ts", ["msg_partition", "msg_offset"], ["name", "arrival_ts"], "_before")
+    changed = F.col("_before").isNotNull() & ~F.col("name").eqNullSafe(F.col("_before.name"))
+    return with_prev.where(changed).select(
+        "id",
+        F.col("_before.name").alias("previous_name"),
+        "name",
+        F.col("_before.arrival_ts").alias("previous_time"),
+        F.col("arrival_ts").alias("changed_time"),
+        "msg_partition",
+        "msg_offset",
+    )
+
+
+BRAND_NAME_CHANGES_SQL = """
+WITH o AS (
+  SELECT *, LAG(name) OVER w AS previous_name, LAG(arrival_ts) OVER w AS previous_time,
+         ROW_NUMBER() OVER w AS rn
+  FROM brand_updates WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY arrival_ts, msg_partition, msg_offset))
+SELECT id, previous_name, name, previous_time, arrival_ts AS changed_time, msg_partition, msg_offset
+FROM o WHERE rn > 1 AND previous_name IS DISTINCT FROM name
+"""
