@@ -250,3 +250,20 @@ def test_closed_count_stream_closes_last_windows(spark):
     _land(spark, land, "page_views", rows)
     got = jobs.closed_counts_to_end(spark, stream_table(spark, land, "page_views"), os.path.join(root, "out"), os.path.join(root, "ck"))
     assert sorted(((r.window_start - t0).total_seconds(), r.view_count) for r in got.collect()) == [(0, 1), (1, 1), (20, 1), (21, 1)]
+
+
+def test_current_contents_of_empty_streams(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    adds_dir, rem_dir = os.path.join(root, "adds"), os.path.join(root, "removes")
+    _land(spark, adds_dir, "cart_adds", [])
+    _land(spark, rem_dir, "cart_removals", [])
+    got = jobs.maintain_cart_contents(
+        spark,
+        stream_table(spark, adds_dir, "cart_adds"),
+        stream_table(spark, rem_dir, "cart_removals"),
+        os.path.join(root, "log"),
+        os.path.join(root, "ck"),
+        os.path.join(root, "snapshot"),
+    )
+    assert got.collect() == []
+    assert got.columns == ["cart_id", "item_id", "quantity"]

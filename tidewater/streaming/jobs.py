@@ -57,8 +57,8 @@ def maintain_cart_contents(spark: SparkSession, adds: DataFrame, removes: DataFr
     totals = deltas.totals(deltas.weighted(adds, removes))
     run_available(totals.writeStream.outputMode("update").foreachBatch(log_updates(log)), checkpoint, "cart_current_contents")
     if snapshot is not None:
-        compact(spark, log, snapshot, deltas.CART_KEYS, ["quantity"])
-    return current(spark, log, deltas.CART_KEYS, ["quantity"], F.col("quantity") > 0, snapshot)
+        compact(spark, log, snapshot, deltas.CART_KEYS, ["quantity"], totals.schema)
+    return current(spark, log, deltas.CART_KEYS, ["quantity"], F.col("quantity") > 0, snapshot, totals.schema)
 
 
 def maintain_aggregate(
@@ -77,7 +77,7 @@ def maintain_aggregate(
     the checkpoint neither double counts nor loses a change.
     """
     run_available(aggregate.writeStream.outputMode("update").foreachBatch(log_updates(log)), checkpoint, name)
-    return current(spark, log, keys, values)
+    return current(spark, log, keys, values, schema=aggregate.schema)
 
 
 def closed_window_counts(stream: DataFrame, event_col: str, window: str, delay: str, value: str, name: str = "view_count") -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BATCH = "batch_id"
 HORIZON = "horizon"
@@ -60,8 +61,18 @@ def _latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | No
     return versions.where(F.col(HORIZON) == F.lit(horizon)).drop(HORIZON), int(horizon)
 
 
-def _merged_log(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
-    log = spark.read.parquet(path)
+def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The update log; with the result's ``schema``, a log with no rows yet reads as empty."""
+    if schema is None:
+        return spark.read.parquet(path)
+    full = T.StructType([f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())])
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
+
+
+def _merged_log(spark: SparkSession, path: str, snapshot: str | None, schema: T.StructType | None = None) -> DataFrame:
+    log = read_log(spark, path, schema)
     if snapshot is None:
         return log
     snap, horizon = _latest_snapshot(spark, snapshot)
@@ -77,21 +88,24 @@ def current(
     values: Sequence[str],
     visible: Column | None = None,
     snapshot: str | None = None,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Current contents of an updating result: newest snapshot plus later log rows."""
-    out = latest(_merged_log(spark, path, snapshot), keys, values)
+    out = latest(_merged_log(spark, path, snapshot, schema), keys, values)
     return out.where(visible) if visible is not None else out
 
 
-def compact(spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str]) -> None:
+def compact(
+    spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType | None = None
+) -> None:
     """Fold the log into a new snapshot version (one row per key and its batch id).
 
     Each version is written to its own folder ``horizon=<last batch folded>``
     from the previous version plus the newer log rows; readers take the
     newest version, and a version in use is never rewritten.
     """
-    merged = _merged_log(spark, path, snapshot)
-    horizon = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
+    merged = _merged_log(spark, path, snapshot, schema)
+    horizon = read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
     if horizon is None:
         return
     target = f"{snapshot.rstrip('/')}/{HORIZON}={int(horizon)}"
