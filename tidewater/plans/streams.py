@@ -55,14 +55,13 @@ SELECT 'REMOVE', msg_partition, msg_offset, cart_id, item_id FROM cart_removals
 def product_topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the keyed product topic into a product table, from the earliest record."""
     table = job_dir(spark, "product_topic_ingest", data_dir)
-    jobs.ingest_topic(
+    return jobs.ingest_topic(
         _stream(spark, data_dir, "product_updates"),
         [*PRODUCT_COLUMNS, "msg_partition", "msg_offset"],
         table,
         table + "-checkpoint",
         "product_topic_ingest",
     )
-    return spark.read.parquet(table)
 
 
 PRODUCT_TOPIC_INGEST_SQL = """
@@ -76,8 +75,7 @@ def pageview_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = job_dir(spark, "pageview_stream_ingest", data_dir)
     views = _stream(spark, data_dir, "page_views").withWatermark("ts", "5 seconds")
     rows = views.select("url", "user_id", "browser", "ts", F.col("arrival_ts").alias("proc_time"))
-    jobs.append_to_table(rows, table, table + "-checkpoint", "pageview_stream_ingest")
-    return spark.read.parquet(table)
+    return jobs.append_to_table(rows, table, table + "-checkpoint", "pageview_stream_ingest")
 
 
 PAGEVIEW_STREAM_INGEST_SQL = "SELECT url, user_id, browser, ts, arrival_ts AS proc_time FROM page_views"
@@ -128,16 +126,14 @@ def cart_changelog_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart contents changelog, produced continuously from the two topics."""
     table = job_dir(spark, "cart_changelog_stream", data_dir)
     log = stateful.changelog_stream(_stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"))
-    jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
-    return spark.read.parquet(table)
+    return jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
 
 
 def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick browser changes per user, detected on the page view stream under a 5-second watermark."""
     table = job_dir(spark, "browser_switch_stream", data_dir)
     matches = stateful.adjacent_change_stream(_stream(spark, data_dir, "page_views"), micros("1 second"), "5 seconds")
-    jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
-    return spark.read.parquet(table)
+    return jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
 
 
 def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:

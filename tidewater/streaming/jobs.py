@@ -22,15 +22,20 @@ from tidewater.streaming.runner import run_available
 from tidewater.streaming.updating import compact, current, log_updates
 
 
-def append_to_table(stream: DataFrame, table: str, checkpoint: str, name: str | None = None) -> None:
-    """Append a stream to a Parquet table, exactly once across stops and restarts."""
+def append_to_table(stream: DataFrame, table: str, checkpoint: str, name: str | None = None) -> DataFrame:
+    """Append a stream to a Parquet table, exactly once across stops and restarts; return the table.
+
+    The table is read back with the stream's schema, so a run that wrote no
+    rows yet still reads as an empty table.
+    """
     run_available(stream.writeStream.format("parquet").outputMode("append"), checkpoint, name, table)
+    return stream.sparkSession.read.schema(stream.schema).parquet(table)
 
 
-def ingest_topic(stream: DataFrame, columns: Sequence[str], table: str, checkpoint: str, name: str | None = None) -> None:
+def ingest_topic(stream: DataFrame, columns: Sequence[str], table: str, checkpoint: str, name: str | None = None) -> DataFrame:
     """Load a keyed topic stream into a table: declared columns plus ``proc_time`` (the append time)."""
     rows = stream.select(*columns, F.col("arrival_ts").alias("proc_time"))
-    append_to_table(rows, table, checkpoint, name)
+    return append_to_table(rows, table, checkpoint, name)
 
 
 def merge_actions_to_topic(adds: DataFrame, removes: DataFrame, topic: str, checkpoint: str, name: str = "merge_cart_actions", partitions: int = 3) -> None:
@@ -171,6 +176,5 @@ def closed_counts_to_end(
     row.
     """
     counts = closed_window_counts(stream, event_col, window, delay, value, name)
-    run_available(counts.writeStream.format("parquet").outputMode("append"), checkpoint, "closed_window_counts", table)
-    emitted = spark.read.parquet(table)
+    emitted = append_to_table(counts, table, checkpoint, "closed_window_counts")
     return emitted.unionByName(open_windows(spark, checkpoint, name))
