@@ -72,3 +72,11 @@ def test_remove_before_add_stays_hidden(spark):
 def test_items_per_cart_example(spark):
     adds = spark.createDataFrame([(200, 1), (201, 4), (202, 3), (201, 2), (200, 4)], "cart_id bigint, item_id bigint")
     assert sorted(tuple(r) for r in deltas.count_per_key(adds, "cart_id").collect()) == [(200, 2), (201, 2), (202, 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cart_abandonment_matches_sql(spark, data_root, folder):
+    import os
+
+    d = os.path.join(data_root, folder)
+    assert_same(carts.cart_abandonment_job(spark, d), duck(d), carts.CART_ABANDONMENT_SQL)

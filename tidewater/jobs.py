@@ -30,6 +30,7 @@ JOBS: dict[str, Job] = {
     "cart_current_contents": streams.cart_current_contents_job,
     "cart_state_as_of": carts.cart_state_as_of_job,
     "cart_hidden_lines": carts.cart_hidden_lines_job,
+    "cart_abandonment": carts.cart_abandonment_job,
     "cart_adds_per_item_hourly": carts.cart_adds_per_item_hourly_job,
     "enrich_products": products.enrich_products_job,
     "product_brand_join": products.product_brand_join_job,

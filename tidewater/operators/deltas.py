@@ -85,6 +85,22 @@ def cart_state_as_of(adds: DataFrame, removes: DataFrame, as_of: Column | str, t
     return cart_state(adds.where(F.col(time_col) <= t), removes.where(F.col(time_col) <= t))
 
 
+def idle_lines(adds: DataFrame, removes: DataFrame, as_of: Column, idle: str, time_col: str = "arrival_ts", keys: Sequence[str] = CART_KEYS) -> DataFrame:
+    """Lines in the cart at ``as_of`` whose last add or remove came at least ``idle`` before it.
+
+    Only events at or before ``as_of`` count.  One partial/final aggregate per
+    line gives both the total and the last event time.
+    """
+    cut = adds.where(F.col(time_col) <= as_of), removes.where(F.col(time_col) <= as_of)
+    d = weighted(cut[0], cut[1], keys, [time_col])
+    lines = d.groupBy(*keys).agg(F.sum("delta").alias("quantity"), F.max(time_col).alias("last_event_time"))
+    idle_us = F.unix_micros(as_of) - F.unix_micros(F.col("last_event_time"))
+    return (
+        lines.where((F.col("quantity") > 0) & (idle_us >= F.lit(micros(idle))))
+        .withColumn("idle_minutes", F.floor(idle_us / F.lit(60_000_000)).cast("bigint"))
+    )
+
+
 def hidden_lines(adds: DataFrame, removes: DataFrame, keys: Sequence[str] = CART_KEYS) -> DataFrame:
     """Lines whose total is zero or negative, with their add and remove counts."""
     d = weighted(adds, removes, keys)

@@ -178,3 +178,31 @@ ops AS (
   FROM run WHERE new_q - delta > 0 AND new_q <= 0)
 SELECT * FROM ops
 """
+
+
+DEFAULT_DAY_END = "2026-06-02 00:00:00"
+
+
+def cart_abandonment_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_DAY_END, idle: str = "1 hour") -> DataFrame:
+    """Lines still in a cart at the end of the day that nobody touched for at least an hour.
+
+    A line is in the cart when its adds minus removes up to ``as_of`` is
+    positive; it is abandoned when its last add or remove came ``idle`` or
+    more before ``as_of``.  Returns the line, its quantity, the last event
+    time and the idle time in whole minutes.
+    """
+    adds, removes = _inputs(spark, data_dir)
+    return deltas.idle_lines(adds, removes, utc_instant(as_of), idle)
+
+
+CART_ABANDONMENT_SQL = f"""
+WITH e AS (
+  SELECT cart_id, item_id, 1 AS delta, arrival_ts FROM cart_adds WHERE arrival_ts <= TIMESTAMPTZ '{DEFAULT_DAY_END}+00'
+  UNION ALL
+  SELECT cart_id, item_id, -1, arrival_ts FROM cart_removals WHERE arrival_ts <= TIMESTAMPTZ '{DEFAULT_DAY_END}+00'),
+l AS (SELECT cart_id, item_id, SUM(delta) AS quantity, MAX(arrival_ts) AS last_event_time FROM e GROUP BY 1, 2)
+SELECT cart_id, item_id, quantity, last_event_time,
+       CAST(floor((epoch_us(TIMESTAMPTZ '{DEFAULT_DAY_END}+00') - epoch_us(last_event_time)) / 60000000) AS BIGINT) AS idle_minutes
+FROM l
+WHERE quantity > 0 AND epoch_us(TIMESTAMPTZ '{DEFAULT_DAY_END}+00') - epoch_us(last_event_time) >= 3600000000
+"""
