@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAGIC = b"\x00"
+# a frame starts with one zero byte and a 4-byte schema id
 HEADER_BYTES = 5
 
 

@@ -60,11 +60,12 @@ def floor_time(ts: str | Column, size: str | int, offset: str | int = 0) -> Colu
 
 
 def shift(ts: str | Column, delta: str | int) -> Column:
-    """``ts`` moved by a duration (negative to go back)."""
-    return from_micros(epoch_micros(ts) + F.lit(micros(delta) if not isinstance(delta, int) else delta))
+    """``ts`` moved forward by a duration (an int is microseconds)."""
+    return from_micros(epoch_micros(ts) + F.lit(micros(delta)))
 
 
 def back(ts: str | Column, delta: str | int) -> Column:
+    """``ts`` moved back by a duration (an int is microseconds)."""
     return from_micros(epoch_micros(ts) - F.lit(micros(delta)))
 
 
