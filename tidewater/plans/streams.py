@@ -31,8 +31,13 @@ from tidewater.streaming.runner import run_available
 POSITION_HEADERS = {"msg_partition": T.IntegerType(), "msg_offset": T.LongType()}
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), name)
+# files read per micro-batch by the jobs that keep per-key Python state, so a
+# backlog is worked off in bounded batches instead of one huge one
+STATEFUL_FILES_PER_TRIGGER = 32
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name), name, max_files)
 
 
 def merge_cart_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +130,18 @@ def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_changelog_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart contents changelog, produced continuously from the two topics."""
     table = job_dir(spark, "cart_changelog_stream", data_dir)
-    log = stateful.changelog_stream(_stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"))
+    log = stateful.changelog_stream(
+        _stream(spark, data_dir, "cart_adds", STATEFUL_FILES_PER_TRIGGER),
+        _stream(spark, data_dir, "cart_removals", STATEFUL_FILES_PER_TRIGGER),
+    )
     return jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
 
 
 def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick browser changes per user, detected on the page view stream under a 5-second watermark."""
     table = job_dir(spark, "browser_switch_stream", data_dir)
-    matches = stateful.adjacent_change_stream(_stream(spark, data_dir, "page_views"), micros("1 second"), "5 seconds")
+    views = _stream(spark, data_dir, "page_views", STATEFUL_FILES_PER_TRIGGER)
+    matches = stateful.adjacent_change_stream(views, micros("1 second"), "5 seconds")
     return jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
 
 

@@ -33,6 +33,9 @@ CHANGELOG_SCHEMA = (
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# hash buckets of keys: enough groups to keep a large cluster busy, few enough
+# that the per-group call cost per micro-batch stays small
+DEFAULT_BUCKETS = 1024
 _CHANGELOG_COLS = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
 
 
@@ -91,12 +94,14 @@ class CartChangelog(StatefulProcessor):
         pass
 
 
-def changelog_stream(adds: DataFrame, removes: DataFrame, buckets: int = 64) -> DataFrame:
+def changelog_stream(adds: DataFrame, removes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Cart contents changelog from two event streams (append output).
 
     Lines are grouped into ``buckets`` hash buckets, each holding a map of
     line totals in the RocksDB state store, so the per-group cost is paid
     per bucket and a line's state is touched only when it has new events.
+    The bucket is part of the state key: keep ``buckets`` fixed for the life
+    of a checkpoint.
     """
     spark = adds.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -210,8 +215,14 @@ class BrowserSwitch(StatefulProcessor):
         pass
 
 
-def adjacent_change_stream(views: DataFrame, within_us: int = 1_000_000, delay: str = "5 seconds", buckets: int = 64) -> DataFrame:
-    """Per user, consecutive views whose browser changes within ``within_us``, on a watermarked stream."""
+def adjacent_change_stream(
+    views: DataFrame, within_us: int = 1_000_000, delay: str = "5 seconds", buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Per user, consecutive views whose browser changes within ``within_us``, on a watermarked stream.
+
+    Users are grouped into ``buckets`` hash buckets; keep it fixed for the
+    life of a checkpoint.
+    """
     views.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     wm = views.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
     bucketed = wm.select("user_id", "browser", "url", "ts", "arrival_ts", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("_bucket"))
