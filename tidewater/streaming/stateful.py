@@ -39,6 +39,15 @@ DEFAULT_BUCKETS = 1024
 _CHANGELOG_COLS = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
 
 
+def _empty_changelog() -> pd.DataFrame:
+    """A changelog frame with no rows but the output column types."""
+    types = {
+        "source": object, "msg_partition": "int32", "msg_offset": "int64", "op": object,
+        "cart_id": "Int64", "item_id": "Int64", "quantity": "int64", "event_time": "datetime64[us, UTC]",
+    }
+    return pd.DataFrame({c: pd.Series([], dtype=types[c]) for c in _CHANGELOG_COLS})
+
+
 class CartChangelog(StatefulProcessor):
     """Per hash bucket of lines: a map from (cart_id, item_id) to the line's total.
 
@@ -85,7 +94,7 @@ class CartChangelog(StatefulProcessor):
         for g, total in last.items():
             self.totals.updateValue(starts[g][0], (int(total),))
         if not out:
-            yield pd.DataFrame({c: [] for c in _CHANGELOG_COLS})
+            yield _empty_changelog()
             return
         res = pd.concat(out, ignore_index=True).sort_values("_seq", kind="mergesort")
         yield res[_CHANGELOG_COLS]
