@@ -33,9 +33,10 @@ CHANGELOG_SCHEMA = (
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# hash buckets of keys: enough groups to keep a large cluster busy, few enough
-# that the per-group call cost per micro-batch stays small
-DEFAULT_BUCKETS = 1024
+# hash buckets of keys: the most groups a micro-batch can spread over, and the
+# number of Python calls per micro-batch; raise it for a bigger cluster when a
+# checkpoint is first created (it is part of the state key)
+DEFAULT_BUCKETS = 256
 _CHANGELOG_COLS = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
 
 
