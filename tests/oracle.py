@@ -65,3 +65,11 @@ def assert_same(spark_df, con, sql, columns=None):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def run_stream_to_memory(stream, checkpoint, name):
+    """Run a stream over what is available into an in-memory table, for small test inputs."""
+    from tidewater.streaming.runner import run_available
+
+    run_available(stream.writeStream.format("memory").outputMode("append"), checkpoint, name)
+    return stream.sparkSession.table(name)

@@ -11,7 +11,7 @@ from tidewater.plans import streams
 from tidewater.sources import feeds, generator
 from tidewater.sources.sinks import insert_rows
 from tidewater.sources.topics import PRODUCT_VALUE, SCHEMAS, read_table, register_views, stream_table
-from tests.oracle import rows_of_spark
+from tests.oracle import rows_of_spark, run_stream_to_memory
 
 
 def test_generated_page_views_stay_in_their_domains(spark):
@@ -72,7 +72,7 @@ def test_stream_band_join_equals_batch(spark, sf001):
         F.col("id").alias("b_id"), F.col("name").alias("brand_name"), F.col("arrival_ts").alias("brand_time")
     )
     joined = joins.band_join_stream(items, brands, "brand_id", "b_id", "item_time", "brand_time")
-    got = streams.run_stream_to_memory(joined.select("id", "brand_name", "item_time", "brand_time"), os.path.join(root, "ck"), "band_stream")
+    got = run_stream_to_memory(joined.select("id", "brand_name", "item_time", "brand_time"), os.path.join(root, "ck"), "band_stream")
     bi = read_table(spark, sf001, "product_updates").select("id", "brand_id", F.col("arrival_ts").alias("item_time"))
     bb = read_table(spark, sf001, "brand_updates").select(
         F.col("id").alias("b_id"), F.col("name").alias("brand_name"), F.col("arrival_ts").alias("brand_time")

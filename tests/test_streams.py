@@ -9,7 +9,7 @@ from tidewater.plans import carts, streams
 from tidewater.plans import pageviews as pv
 from tidewater.sources.topics import SCHEMAS, read_table, stream_table
 from tidewater.streaming import jobs, stateful
-from tests.oracle import assert_same, duck, rows_of_spark
+from tests.oracle import assert_same, duck, rows_of_spark, run_stream_to_memory
 
 
 @pytest.mark.parametrize(
@@ -88,7 +88,7 @@ def test_pattern_stream_matches_batch_when_flushed(spark, sf001):
     # a far-future row closes every window; it has no partner and is left out
     far = dt.datetime(2030, 1, 1)
     _land(spark, land, "page_views", [("/end.html", "sentinel", "chrome", far, far)])
-    got = streams.run_stream_to_memory(
+    got = run_stream_to_memory(
         stateful.adjacent_change_stream(stream_table(spark, land, "page_views")),
         os.path.join(root, "ck"),
         "switches_flushed",
@@ -116,7 +116,7 @@ def test_closed_windows_drop_late_rows(spark):
     for i, secs in enumerate(batches):
         _land(spark, land, "page_views", [(f"/{i}.html", "u", "chrome", at(s), at(100 * i)) for s in secs])
     stream = stream_table(spark, land, "page_views", max_files_per_trigger=1)
-    got = streams.run_stream_to_memory(
+    got = run_stream_to_memory(
         jobs.closed_window_counts(stream, "ts", "1 second", "5 seconds", "url"), os.path.join(root, "ck"), "closed_counts"
     )
     counts = {(r.window_start - t0).total_seconds(): r.view_count for r in got.collect()}

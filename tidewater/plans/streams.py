@@ -26,7 +26,6 @@ from tidewater.sources.topics import (
     table_path,
 )
 from tidewater.streaming import jobs, stateful
-from tidewater.streaming.runner import run_available
 
 POSITION_HEADERS = {"msg_partition": T.IntegerType(), "msg_offset": T.LongType()}
 
@@ -179,9 +178,3 @@ def json_value_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
         F.from_json(F.col("value").cast("string"), PRODUCT_VALUE).alias("v"),
         F.col("value").cast("string").alias("value_json"),
     ).select("msg_partition", "msg_offset", "k.id", *[f"v.{c}" for c in value_cols], "value_json")
-
-
-def run_stream_to_memory(stream: DataFrame, checkpoint: str, name: str) -> DataFrame:
-    """Run a stream over what is available into an in-memory table (for inspection)."""
-    run_available(stream.writeStream.format("memory").outputMode("append"), checkpoint, name)
-    return stream.sparkSession.table(name)
