@@ -7,7 +7,6 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidewater.operators import joins
-from tidewater.plans import streams
 from tidewater.sources import feeds, generator
 from tidewater.sources.sinks import insert_rows
 from tidewater.sources.topics import PRODUCT_VALUE, SCHEMAS, read_table, register_views, stream_table
