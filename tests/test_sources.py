@@ -83,3 +83,18 @@ def test_stream_band_join_equals_batch(spark, sf001):
 
 def test_product_value_schema_order():
     assert [f.name for f in PRODUCT_VALUE.fields] == ["price", "name", "description", "brand_id", "tax_status_id"]
+
+
+def test_kafka_layout_decodes_to_declared_columns(spark, sf001):
+    from tidewater.plans.carts import merged_actions
+    from tidewater.sources.sinks import topic_records
+    from tidewater.sources.topics import CART_ACTION_VALUE, CART_KEY, decode_records
+
+    # records as our topic writer shapes them, given the columns Kafka's source adds on read
+    merged = merged_actions(spark, sf001)
+    records = topic_records(merged, ["cart_id"], ["item_id", "action"]).withColumns(
+        {"offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp(), "topic": F.lit("carts.merged")}
+    )
+    back = decode_records(records, CART_KEY, CART_ACTION_VALUE)
+    assert back.columns == ["cart_id", "item_id", "action", "msg_partition", "msg_offset", "arrival_ts"]
+    assert rows_of_spark(back, ["cart_id", "item_id", "action"]) == rows_of_spark(merged, ["cart_id", "item_id", "action"])

@@ -130,6 +130,21 @@ def with_proc_time(df: DataFrame, source: str = "arrival_ts", name: str = "proc_
     return df.withColumn(name, value)
 
 
+def decode_records(raw: DataFrame, key_schema: T.StructType, value_schema: T.StructType) -> DataFrame:
+    """Flat, declared columns from rows in Kafka's layout (JSON key and value).
+
+    Key columns come from the message key, value columns from the value, key
+    columns first; the record position and append time follow.
+    """
+    return raw.select(
+        F.from_json(F.col("key").cast("string"), key_schema).alias("k"),
+        F.from_json(F.col("value").cast("string"), value_schema).alias("v"),
+        F.col("partition").alias("msg_partition"),
+        F.col("offset").alias("msg_offset"),
+        F.col("timestamp").alias("arrival_ts"),
+    ).select("k.*", "v.*", "msg_partition", "msg_offset", "arrival_ts")
+
+
 def read_kafka(
     spark: SparkSession,
     topic: str,
@@ -142,9 +157,10 @@ def read_kafka(
 ) -> DataFrame:
     """Read a keyed JSON topic from Kafka into declared, flat columns.
 
-    Key columns come from the message key, value columns from the value, key
-    columns first.  Client properties pass through as ``kafka.*`` options.
-    Needs Spark's Kafka connector on the classpath.
+    ``starting_offsets="earliest"`` replays the topic when no position is
+    stored; a stream's checkpoint then resumes from its own position.  Client
+    properties pass through as ``kafka.*`` options.  Needs Spark's Kafka
+    connector on the classpath.
     """
     reader = spark.readStream if streaming else spark.read
     reader = (
@@ -155,14 +171,7 @@ def read_kafka(
     )
     for k, v in (options or {}).items():
         reader = reader.option(k if k.startswith("kafka.") else f"kafka.{k}", v)
-    raw = reader.load()
-    return raw.select(
-        F.from_json(F.col("key").cast("string"), key_schema).alias("k"),
-        F.from_json(F.col("value").cast("string"), value_schema).alias("v"),
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("arrival_ts"),
-    ).select("k.*", "v.*", "msg_partition", "msg_offset", "arrival_ts")
+    return decode_records(reader.load(), key_schema, value_schema)
 
 
 def register_views(spark: SparkSession, base: str, names: list[str] | None = None) -> list[str]:
