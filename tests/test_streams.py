@@ -267,3 +267,31 @@ def test_current_contents_of_empty_streams(spark):
     )
     assert got.collect() == []
     assert got.columns == ["cart_id", "item_id", "quantity"]
+
+
+def test_enrichment_stream_equals_batch(spark, sf001):
+    from tidewater.plans import products
+
+    root = tempfile.mkdtemp(prefix="run-")
+
+    def side(name, cols):
+        return stream_table(spark, os.path.join(sf001, f"{name}.parquet"), name).select(*cols)
+
+    items = side(
+        "product_updates",
+        ["id", "price", "name", "description", "brand_id", "tax_status_id", F.col("arrival_ts").alias("item_time"),
+         F.col("msg_partition").alias("item_partition"), F.col("msg_offset").alias("item_offset")],
+    )
+    brands = side(
+        "brand_updates",
+        [F.col("id").alias("b_id"), F.col("name").alias("brand_name"), F.col("arrival_ts").alias("brand_time"),
+         F.col("msg_partition").alias("brand_partition"), F.col("msg_offset").alias("brand_offset")],
+    )
+    taxes = side(
+        "tax_updates",
+        [F.col("id").alias("t_id"), "state_tax", "country_tax", F.col("arrival_ts").alias("tax_time"),
+         F.col("msg_partition").alias("tax_partition"), F.col("msg_offset").alias("tax_offset")],
+    )
+    want = products.enriched(spark, sf001)
+    got = run_stream_to_memory(jobs.enrich_stream(items, brands, taxes).select(*want.columns), os.path.join(root, "ck"), "enriched_stream")
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.time import back, micros
 from tidewater.operators import deltas
+from tidewater.operators.joins import band_join_stream
 from tidewater.sources.sinks import topic_records
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.updating import compact, current, log_updates
@@ -178,3 +179,23 @@ def closed_counts_to_end(
     counts = closed_window_counts(stream, event_col, window, delay, value, name)
     emitted = append_to_table(counts, table, checkpoint, "closed_window_counts")
     return emitted.unionByName(open_windows(spark, checkpoint, name))
+
+
+def enrich_stream(items: DataFrame, brands: DataFrame, taxes: DataFrame, band: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
+    """Products enriched with brand and tax records arriving within ``band`` of them, as a stream.
+
+    Expects the column names of :func:`tidewater.plans.products.enriched`'s
+    inputs (``item_time``, ``b_id`` / ``brand_time``, ``t_id`` / ``tax_time``).
+    Every input carries a watermark and both join conditions bound the times,
+    so Spark drops a side record's join state once no later product can match
+    it.  Append output.
+    """
+    with_brand = band_join_stream(items, brands, "brand_id", "b_id", "item_time", "brand_time", band, delay)
+    taxed = taxes.withWatermark("tax_time", delay)
+    b = F.expr(f"INTERVAL {micros(band) // 1_000_000} SECONDS")
+    cond = (
+        (with_brand["tax_status_id"] == taxed["t_id"])
+        & (taxed["tax_time"] >= with_brand["item_time"] - b)
+        & (taxed["tax_time"] <= with_brand["item_time"] + b)
+    )
+    return with_brand.join(taxed, cond, "inner")
