@@ -124,44 +124,60 @@ def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
     return buf[pos : pos + n], pos + n
 
 
-def _read_primitive(buf: bytes, pos: int, t) -> tuple[object, int]:
+def _reader(t):
+    """A function (buf, pos) -> (value, pos) for one Avro type."""
     kind = t["type"] if isinstance(t, dict) else t
     if isinstance(t, dict) and t.get("logicalType") == "decimal" and kind == "bytes":
-        raw, pos = _read_bytes(buf, pos)
-        unscaled = int.from_bytes(raw, "big", signed=True) if raw else 0
-        if abs(unscaled) >= 10 ** int(t.get("precision", 38)):
-            raise BodyError("precision")
-        return Decimal(unscaled).scaleb(-int(t.get("scale", 0))), pos
+        precision, scale = int(t.get("precision", 38)), int(t.get("scale", 0))
+        limit = 10**precision
+
+        def read_decimal(buf, pos):
+            raw, pos = _read_bytes(buf, pos)
+            unscaled = int.from_bytes(raw, "big", signed=True) if raw else 0
+            if abs(unscaled) >= limit:
+                raise BodyError("precision")
+            return Decimal(unscaled).scaleb(-scale), pos
+
+        return read_decimal
     if kind in ("long", "int"):
-        return _read_varint(buf, pos)
+        return _read_varint
     if kind == "string":
-        raw, pos = _read_bytes(buf, pos)
-        try:
-            return raw.decode("utf-8"), pos
-        except UnicodeDecodeError as e:
-            raise BodyError("utf8") from e
+
+        def read_string(buf, pos):
+            raw, pos = _read_bytes(buf, pos)
+            try:
+                return raw.decode("utf-8"), pos
+            except UnicodeDecodeError as e:
+                raise BodyError("utf8") from e
+
+        return read_string
     if kind == "bytes":
-        return _read_bytes(buf, pos)
+        return _read_bytes
     if kind == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise BodyError("boolean")
-        return buf[pos] == 1, pos + 1
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise BodyError("double")
-        return struct.unpack("<d", buf[pos : pos + 8])[0], pos + 8
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise BodyError("float")
-        return struct.unpack("<f", buf[pos : pos + 4])[0], pos + 4
+
+        def read_boolean(buf, pos):
+            if pos >= len(buf) or buf[pos] > 1:
+                raise BodyError("boolean")
+            return buf[pos] == 1, pos + 1
+
+        return read_boolean
+    if kind in ("double", "float"):
+        width, fmt = (8, "<d") if kind == "double" else (4, "<f")
+
+        def read_float(buf, pos):
+            if pos + width > len(buf):
+                raise BodyError(kind)
+            return struct.unpack(fmt, buf[pos : pos + width])[0], pos + width
+
+        return read_float
     if kind == "null":
-        return None, pos
+        return lambda buf, pos: (None, pos)
     raise BodyError(f"type {kind}")
 
 
 @lru_cache(maxsize=256)
 def parse_schema(text: str) -> tuple[tuple[str, tuple], ...]:
-    """Field names and their union branches, from a registry schema text."""
+    """Per field of a registry record schema: its name and one reader per union branch."""
     doc = json.loads(text)
     if doc.get("type") != "record":
         raise BodyError("not a record")
@@ -169,7 +185,7 @@ def parse_schema(text: str) -> tuple[tuple[str, tuple], ...]:
     for f in doc["fields"]:
         t = f["type"]
         branches = tuple(t if isinstance(t, list) else [t])
-        out.append((f["name"], branches))
+        out.append((f["name"], tuple(_reader(b) for b in branches)))
     return tuple(out)
 
 
@@ -178,15 +194,15 @@ def decode_record(body: bytes, schema_text: str) -> dict[str, object]:
     fields = parse_schema(schema_text)
     pos = 0
     out: dict[str, object] = {}
-    for name, branches in fields:
-        if len(branches) > 1:
+    for name, readers in fields:
+        if len(readers) > 1:
             idx, pos = _read_varint(body, pos)
-            if idx < 0 or idx >= len(branches):
+            if idx < 0 or idx >= len(readers):
                 raise BodyError("union index")
-            branch = branches[idx]
+            read = readers[idx]
         else:
-            branch = branches[0]
-        out[name], pos = _read_primitive(body, pos, branch)
+            read = readers[0]
+        out[name], pos = read(body, pos)
     if pos != len(body):
         raise BodyError("trailing bytes")
     return out
