@@ -3,16 +3,16 @@
 Every document becomes the set of its word shingles.  Documents with equal
 sets are one class from the start.  For the rest, one hash of each shingle
 fills ``BINS`` minima; five neighbouring minima form a band, and documents that
-share a band are candidates.  The minima are also folded into a parity bitmap
-(an odd sketch): the number of ones in the exclusive-or of two bitmaps tells
-how many minima differ, most precisely when few do, so unlike candidates are
-dropped with eight machine words per document.  What remains is confirmed on
+share a band are candidates.  Minima of finer ranges are folded into a parity
+bitmap (an odd sketch): the number of ones in the exclusive-or of two bitmaps
+tells how many minima differ, most precisely when few do, so candidates below
+the threshold are dropped without their texts.  What remains is confirmed on
 the full shingle sets.
 
 Candidates are never all pairs of a band.  First each document meets one
-randomly chosen member per band, and its likeliest match is confirmed.  Only
-members that are still in different components after that are compared with
-each other.
+randomly chosen member per band, then the member that most others were linked
+with, and its likeliest match is confirmed.  Only members that are still in
+different components after that are compared with each other.
 
 A null or empty text has no shingles and is linked with nothing; a text with
 fewer words than a shingle is one shingle.  Rows without an id are kept and
@@ -21,8 +21,6 @@ linked with nothing.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,9 +35,9 @@ SIMILARITY_PERCENT = 80
 BINS = 128
 BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
-SKETCH_BITS = 512
-FEW_SHINGLES = 100  # with fewer, minima repeat and the sketch says little; candidates go straight to the full sets
-SKETCH_SLACK = 0.22  # estimates this far below the threshold still count as candidates
+SAMPLES = 1024  # ranges whose minima go into the odd sketch; a short text has hardly more shingles than that
+SKETCH_BITS = 2048
+SKETCH_SLACK = 0.03  # about three standard errors of the estimate
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +62,19 @@ def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[new], np.searchsorted(row[new], np.arange(len(texts) + 1))
 
 
+def smallest_per_range(hashes: np.ndarray, first: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the smallest hash in each of ``ranges`` ranges, per row, and the range of every hash."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = row * ranges + (hashes >> np.uint64(64 - ranges.bit_length() + 1)).astype(np.int64)
+    head = np.ones(len(place), bool)
+    head[1:] = place[1:] != place[:-1]  # hashes ascend within a row
+    return head, place
+
+
 def minima(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The smallest hash in each of ``BINS`` ranges, per row; an empty range borrows from the next full one."""
     n = len(first) - 1
-    row = np.repeat(np.arange(n), np.diff(first))
-    place = row * BINS + (hashes >> np.uint64(64 - BINS.bit_length() + 1)).astype(np.int64)
-    head = np.ones(len(place), bool)
-    head[1:] = place[1:] != place[:-1]  # hashes ascend within a row, so the first of a range is its minimum
+    head, place = smallest_per_range(hashes, first, BINS)
     out, full = np.zeros(n * BINS, np.uint64), np.zeros(n * BINS, bool)
     out[place[head]], full[place[head]] = hashes[head], True
     out, full = out.reshape(n, BINS), full.reshape(n, BINS)
@@ -92,28 +96,37 @@ def sketches(docs: DataFrame, size: int = WORDS) -> DataFrame:
         hashes, first = shingle_sets(texts, size)
         low = minima(hashes, first)
         bands = np.stack([ngram_hashes(low.reshape(-1), np.arange(len(texts)) * BINS + b * BAND_ROWS, BAND_ROWS) for b in range(BANDS)], axis=1)
-        bit = mix(low + np.arange(BINS, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
-        parity = np.bincount((bit.astype(np.int64) + np.arange(len(texts))[:, None] * SKETCH_BITS).ravel(), minlength=len(texts) * SKETCH_BITS) & 1
+        head, place = smallest_per_range(hashes, first, SAMPLES)
+        bit = (mix(hashes[head]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        parity = np.bincount(place[head] // SAMPLES * SKETCH_BITS + bit, minlength=len(texts) * SKETCH_BITS) & 1
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes)))), np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(~hashes))))
         return {
             "n_shingles": np.diff(first).astype(np.int64),
+            "n_samples": np.bincount(place[head] // SAMPLES, minlength=len(texts)),
             "set1": (total[0][first[1:]] - total[0][first[:-1]]).view(np.int64),
             "set2": (total[1][first[1:]] - total[1][first[:-1]]).view(np.int64),
             "bands": _as_lists(bands),
             "sketch": _as_lists(np.packbits(parity.astype(np.uint8).reshape(len(texts), -1), axis=1).view(np.uint64)),
         }
 
-    return map_texts(docs.select("doc_id", "text"), run, "n_shingles long, set1 long, set2 long, bands array<long>, sketch array<long>")
+    return map_texts(docs.select("doc_id", "text"), run, "n_shingles long, n_samples long, set1 long, set2 long, bands array<long>, sketch array<long>")
 
 
-def differing_bits(a: str, b: str) -> Column:
-    """Ones in the exclusive-or of two odd sketches."""
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(1, SKETCH_BITS // 64)), F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
+def differing_bits() -> Column:
+    """Ones in the exclusive-or of the odd sketches of rows ``a`` and ``b``."""
+    return sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
 
 
-def expected_bits(similarity: float) -> float:
-    """Ones to expect at a similarity: each differing minimum flips one bit per document."""
-    return SKETCH_BITS / 2 * (1 - math.exp(-4 * BINS * (1 - similarity) / SKETCH_BITS))
+def may_match(percent: int) -> Column:
+    """Whether rows ``a`` and ``b`` may reach the similarity, by sizes and odd sketches."""
+    threshold = percent / 100
+    # each minimum that only one side has flips one bit; flips that meet cancel out
+    differing = -SKETCH_BITS / 2 * F.log(F.greatest(1 - 2 * differing_bits() / SKETCH_BITS, F.lit(1e-3)))
+    shared = (F.col("a.n_samples") + F.col("b.n_samples") - differing) / 2
+    union = (F.col("a.n_shingles") + F.col("b.n_shingles")) / (1 + threshold)  # at the threshold
+    ranges = SAMPLES * (1 - F.exp(-union / SAMPLES))
+    sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
+    return sizes & (shared + 1 >= (threshold - SKETCH_SLACK) * ranges)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -148,32 +161,38 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = SIMILARIT
     all_sketches = stored(sketches(docs, size), "sketches")
     full = all_sketches.where("doc_id is not null and n_shingles > 0")
     classes = full.groupBy("set1", "set2").agg(F.min("doc_id").alias("rep"))
-    one_each = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "n_shingles", "bands", "sketch")
+    one_each = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "n_shingles", "n_samples", "bands", "sketch")
 
     members = one_each.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = stored(members.join(shared, ["band", "key"]), "shared-bands")
-    small = one_each.select("doc_id", "n_shingles", "sketch")
-    limit = expected_bits(percent / 100 - SKETCH_SLACK)
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        a, b = (small.select(F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
-        both = pairs.distinct().join(a, "a").join(b, "b").withColumn("bits", differing_bits("sketch_a", "sketch_b"))
-        sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        return both.where(sizes & ((F.least("n_a", "n_b") < FEW_SHINGLES) | (F.col("bits") <= limit))).select("a", "b", "bits")
-
-    met = likely(buckets.where("doc_id != pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")))
-    nearest = met.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
-    texts = stored(docs.join(buckets.select("doc_id").distinct(), "doc_id"), "candidate-texts")
-    links = stored(confirm(nearest, texts, size, percent), "confirmed-links")
-
+    candidates = stored(one_each.join(buckets.select("doc_id").distinct(), "doc_id"), "candidate-sketches")
+    texts = stored(docs.join(candidates.select("doc_id"), "doc_id"), "candidate-texts")
+
+    def likeliest(met: DataFrame) -> DataFrame:
+        """Of the members that a document meets, the one whose sketch is closest."""
+        left, right = candidates.drop("bands").alias("a"), candidates.drop("bands").alias("b")
+        met = met.where("doc_id != pivot").select("doc_id", "pivot").distinct()
+        met = met.join(left, F.col("a.doc_id") == met["doc_id"]).join(right, (F.col("b.doc_id") == F.col("pivot")) & may_match(percent))
+        found = met.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), differing_bits().alias("bits"))
+        return found.groupBy("a").agg(F.min_by("b", F.struct("bits", "b")).alias("b"))
+
+    # first a random member per band, then the one that most documents were linked with: often their common source
+    links = stored(confirm(likeliest(buckets), texts, size, percent), "confirmed-links")
+    popular = links.groupBy(F.col("b").alias("doc_id")).agg(F.count("*").alias("n"))
+    sources = buckets.join(popular, "doc_id").groupBy("band", "key").agg(F.max_by("doc_id", F.struct("n", "doc_id")).alias("pivot"))
+    met = buckets.drop("pivot").join(sources, ["band", "key"])
+    links = stored(links.union(confirm(likeliest(met), texts, size, percent)), "confirmed-links")
     groups = connected_components(links)
+
+    # members of one band that are still apart; a pair counts in the first band that it shares
     placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("band", "key")
-    open_ = stored(placed.join(mixed, ["band", "key"]).select("band", "key", "doc_id", "component"), "open-bands")
-    a, b = (open_.select("band", "key", F.col("doc_id").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab")
-    across = a.join(b, ["band", "key"]).where("component_a > component_b").select("a", "b")
-    more = confirm(likely(across), texts, size, percent)
+    apart = stored(placed.join(mixed, ["band", "key"]).select("band", "key", "doc_id", "component").join(candidates, "doc_id"), "open-bands")
+    earlier = F.exists(F.sequence(F.lit(0), F.col("a.band")), lambda k: (k < F.col("a.band")) & (F.get("a.bands", k) == F.get("b.bands", k)))
+    same_band = (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
+    across = apart.alias("a").join(apart.alias("b"), same_band & (F.col("a.component") > F.col("b.component")) & may_match(percent) & ~earlier)
+    more = confirm(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), texts, size, percent)
     groups = connected_components(links.union(more))
 
     placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("set1", "set2", F.coalesce("component", "rep").alias("component"))
