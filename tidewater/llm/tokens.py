@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
+from functools import cache, lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 400_000
-PLAIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # the same letters in any Unicode version and normal form
+CACHED_WORDS = 800_000
+# letters that are the same in any Unicode version and normal form, and signs that always stand apart from them
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&]*)")
 
 
 def byte_symbols() -> dict[int, int]:
@@ -29,8 +30,13 @@ def byte_symbols() -> dict[int, int]:
 _SYMBOLS = byte_symbols()
 
 
-def _bytes(ids) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+@cache
+def _bytes(token: int) -> bytes:
+    return token.to_bytes(4, "little")
+
+
+def _joined(tokens: list[int]) -> bytes:
+    return np.array(tokens, "<u4").tobytes()
 
 
 class _Words(dict):
@@ -38,16 +44,22 @@ class _Words(dict):
 
     def __init__(self, tokenizer: Tokenizer, prefix: str, lower: bool) -> None:
         self.tokenizer, self.model, self.prefix, self.lower = tokenizer, tokenizer.model, prefix, lower
+        self.signs: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        if PLAIN_LETTERS.fullmatch(word):
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain and plain[2]:
+            if plain[2] not in self.signs:
+                self.signs[plain[2]] = _joined(self.tokenizer.encode(plain[2], add_special_tokens=False).ids)
+            out = self[plain[1]] + self.signs[plain[2]]
+        elif plain:
             seen = self.prefix + (word.lower() if self.lower else word)
-            ids = [t.id for t in self.model.tokenize(seen.encode().decode("latin-1").translate(_SYMBOLS))]
+            out = b"".join([_bytes(t.id) for t in self.model.tokenize(seen.encode().decode("latin-1").translate(_SYMBOLS))])
         else:
-            ids = self.tokenizer.encode(self.prefix + word, add_special_tokens=False).ids
+            out = b"".join(map(_bytes, self.tokenizer.encode(self.prefix + word, add_special_tokens=False).ids))
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = out = _bytes(ids)
+        self[word] = out
         return out
 
 
@@ -62,7 +74,7 @@ class TextEncoder:
         if cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut.get("add_prefix_space") and not spec["normalizer"]:
             self.kind = "spaced"  # a word carries the space before it
             self.first, self.rest = _Words(self.tokenizer, "", False), _Words(self.tokenizer, " ", False)
-            self.newline = _bytes(self.tokenizer.encode("\n", add_special_tokens=False).ids)
+            self.newline = _joined(self.tokenizer.encode("\n", add_special_tokens=False).ids)
         elif spec["model"].get("end_of_word_suffix") and cut.get("type") == "Sequence" and cut["pretokenizers"][0].get("behavior") == "Removed":
             self.kind = "bare"  # white space is dropped
             self.first = _Words(self.tokenizer, "", True)
@@ -72,7 +84,7 @@ class TextEncoder:
             return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))
         # a run of spaces belongs together, and special tokens change what stands beside them
         if self.kind == "whole" or "  " in text or text[-1:].isspace() or "<|" in text:
-            return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return _joined(self.tokenizer.encode(text, add_special_tokens=False).ids)
         lines = text.split("\n")
         if any(not x or x[0].isspace() or x[-1].isspace() for x in lines):
             return self._line(text)
