@@ -1,9 +1,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.functions.csv import split_fields
 from tidewater.plans import catalog
 from tidewater.sources import feeds
+from tidewater.sources.sinks import append_once
+from tidewater.sources.topics import SCHEMAS, read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -47,8 +51,6 @@ def test_csv_edge_lines(spark):
 
 
 def test_filtered_copy_is_retry_safe(spark, sf001, tmp_path):
-    from tidewater.sources.topics import read_table
-
     products = read_table(spark, sf001, "product_updates")
     target = str(tmp_path / "copy")
     first = catalog.filtered_copy(spark, products, target, 3100000000001).count()
@@ -57,8 +59,50 @@ def test_filtered_copy_is_retry_safe(spark, sf001, tmp_path):
     assert spark.read.parquet(target).count() == first
 
 
-def test_jobs_rerun_without_doubling(spark, sf001):
-    first = catalog.product_csv_backfill_job(spark, sf001).count()
-    assert catalog.product_csv_backfill_job(spark, sf001).count() == first
-    copy = catalog.filtered_product_copy_job(spark, sf001).count()
-    assert catalog.filtered_product_copy_job(spark, sf001).count() == copy
+def test_named_run_is_not_doubled(spark, sf001, tmp_path):
+    run = tmp_path.name
+    first = catalog.product_csv_backfill_job(spark, sf001, run=run).count()
+    assert catalog.product_csv_backfill_job(spark, sf001, run=run).count() == first
+
+
+def test_interrupted_append_is_replaced(spark, tmp_path):
+    target = str(tmp_path / "table")
+    # what a load leaves that stopped before it was marked as finished
+    spark.range(3).withColumn("load_id", F.lit("a")).write.partitionBy("load_id").parquet(target)
+    append_once(spark.range(5), target, "a")
+    append_once(spark.range(5), target, "a")
+    assert spark.read.parquet(target).count() == 5
+
+
+def test_grown_table_gives_new_results(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "f", 1, "1,x,Mug,desc,4,7")], SCHEMAS["feed_lines"])
+    lines.write.parquet(str(tmp_path / "feed_lines.parquet"))
+    assert catalog.feed_parse_errors_job(spark, str(tmp_path)).count() == 1
+    lines.write.mode("append").parquet(str(tmp_path / "feed_lines.parquet"))
+    assert catalog.feed_parse_errors_job(spark, str(tmp_path)).count() == 2
+
+
+@pytest.mark.parametrize(
+    "line, fields",
+    [
+        (",9.99,Mug,desc,4,7", ["", "9.99", "Mug", "desc", "4", "7"]),
+        ("1,,,,4,7", ["1", "", "", "", "4", "7"]),
+        ("1,9.99,Mug,desc,4,", ["1", "9.99", "Mug", "desc", "4", ""]),
+        (",,", ["", "", ""]),
+        ('"a,b","c""d",', ['"a,b"', '"c""d"', ""]),
+    ],
+)
+def test_empty_fields_keep_their_place(spark, line, fields):
+    assert spark.createDataFrame([(line,)], "line string").select(split_fields(F.col("line"))).first()[0] == fields
+
+
+def test_backfilled_rows_follow_the_topic(spark, sf001, tmp_path):
+    topic = read_table(spark, sf001, "product_updates")
+    rows = topic.select("id", "price", "name", "description", "brand_id", "tax_status_id").limit(20)
+    catalog.backfill_csv(spark, rows, topic, str(tmp_path / "more"), "a")
+    last = topic.agg(F.max("msg_offset")).first()[0]
+    assert spark.read.parquet(str(tmp_path / "more")).agg(F.min("msg_offset")).first()[0] > last
+
+
+def test_unknown_id_copies_nothing(spark, sf001, tmp_path):
+    assert catalog.filtered_copy(spark, read_table(spark, sf001, "product_updates"), str(tmp_path / "none"), -1).count() == 0

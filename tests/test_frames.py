@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro import decode_record, frame, record_body
+from tidewater.functions.avro import body_decoder, decode_record, frame, record_body
 from tidewater.plans import frames as fr
 from tidewater.sources.topics import read_table
 
@@ -121,3 +121,17 @@ def test_decimal_decode():
     schema = '{"type":"record","name":"r","fields":[{"name":"p","type":["null",{"type":"bytes","logicalType":"decimal","precision":10,"scale":2}]}]}'
     body = b"\x02" + zz(2) + (-1999).to_bytes(2, "big", signed=True)
     assert decode_record(body, schema) == {"p": Decimal("-19.99")}
+
+
+@pytest.mark.parametrize("kind, number, good", [("long", (1 << 63) - 1, True), ("long", 1 << 64, False), ("int", 1 << 31, False), ("int", -(1 << 31), True)])
+def test_numbers_outside_their_type_are_rejected(spark, kind, number, good):
+    value, body = (number << 1) ^ (number >> 127), b""
+    while True:
+        body += bytes([value & 0x7F | (0x80 if value > 0x7F else 0)])
+        value >>= 7
+        if not value:
+            break
+    schema = '{"type": "record", "name": "r", "fields": [{"name": "n", "type": "%s"}]}' % kind
+    decode = body_decoder(T.StructType([T.StructField("n", T.LongType())]))
+    row = spark.createDataFrame([(bytearray(body), schema)], "b binary, s string").select(decode("b", "s").alias("d")).first()["d"]
+    assert (row["_ok"], row["n"]) == (good, number if good else None)

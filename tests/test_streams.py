@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.plans import carts, streams
 from tidewater.plans import pageviews as pv
 from tidewater.sources.topics import SCHEMAS, read_table, stream_table
-from tidewater.streaming import jobs, stateful
+from tidewater.streaming import jobs, stateful, updating
 from tests.oracle import assert_same, duck, rows_of_spark, run_stream_to_memory
 
 
@@ -147,10 +147,11 @@ def test_changelog_stream_equals_batch_on_odd_rows(spark, odd):
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
 
-def test_stream_jobs_rerun_resume_without_duplicates(spark, sf001):
+def test_named_stream_jobs_resume_without_duplicates(spark, sf001, tmp_path):
     for job in (streams.merge_cart_actions_job, streams.product_topic_ingest_job, streams.cart_current_contents_job):
-        first = rows_of_spark(job(spark, sf001), job(spark, sf001).columns)
-        again = job(spark, sf001)
+        done = job(spark, sf001, run=tmp_path.name)
+        first = rows_of_spark(done, done.columns)
+        again = job(spark, sf001, run=tmp_path.name)
         assert rows_of_spark(again, again.columns) == first
 
 
@@ -295,3 +296,40 @@ def test_enrichment_stream_equals_batch(spark, sf001):
     want = products.enriched(spark, sf001)
     got = run_stream_to_memory(jobs.enrich_stream(items, brands, taxes).select(*want.columns), os.path.join(root, "ck"), "enriched_stream")
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf001, tmp_path_factory):
+    """The topics as folders of 120 files each, rows spread at random."""
+    root = tmp_path_factory.mktemp("folders")
+    for name in ("cart_adds", "cart_removals", "page_views", "product_updates"):
+        read_table(spark, sf001, name).repartition(120, F.rand(7)).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.merge_cart_actions_job,
+        streams.product_topic_ingest_job,
+        streams.pageview_stream_ingest_job,
+        streams.pageview_tumble_count_job,
+        streams.pageview_tumble_count_closed_job,
+        streams.cart_current_contents_job,
+        streams.cart_changelog_stream_job,
+        streams.browser_switch_stream_job,
+    ],
+)
+def test_streams_read_folder_tables(spark, sf001, many_files, job):
+    one, many = job(spark, sf001), job(spark, many_files)
+    assert one.count() > 0
+    assert rows_of_spark(many, many.columns) == rows_of_spark(one, one.columns)
+
+
+def test_half_written_snapshot_is_ignored(spark, tmp_path):
+    log, snapshot = str(tmp_path / "log"), str(tmp_path / "snapshot")
+    updating.log_updates(log)(spark.range(4).withColumn("v", F.lit(1)), 0)
+    updating.compact(spark, log, snapshot, ["id"], ["v"])
+    spark.range(1).withColumns({"v": F.lit(9), "batch_id": F.lit(5)}).write.parquet(f"{snapshot}/horizon=5")
+    (tmp_path / "snapshot" / "horizon=5" / "_SUCCESS").unlink()
+    assert updating.current(spark, log, ["id"], ["v"], snapshot=snapshot).count() == 4

@@ -114,9 +114,18 @@ def _read_varint(buf: bytes, pos: int) -> tuple[int, int]:
         if b < 0x80:
             break
         shift += 7
+    if acc >> 64:
+        raise BodyError("varint")
     return (acc >> 1) ^ -(acc & 1), pos
 
 
+def _read_int(buf: bytes, pos: int) -> tuple[int, int]:
+    value, pos = _read_varint(buf, pos)
+    if not -(1 << 31) <= value < 1 << 31:
+        raise BodyError("int")
+    return value, pos
+
+
 def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
     n, pos = _read_varint(buf, pos)
     if n < 0 or pos + n > len(buf):
@@ -139,8 +148,10 @@ def _reader(t):
             return Decimal(unscaled).scaleb(-scale), pos
 
         return read_decimal
-    if kind in ("long", "int"):
+    if kind == "long":
         return _read_varint
+    if kind == "int":
+        return _read_int
     if kind == "string":
 
         def read_string(buf, pos):
@@ -208,6 +219,15 @@ def decode_record(body: bytes, schema_text: str) -> dict[str, object]:
     return out
 
 
+def _fits(value: object, kind: T.DataType) -> bool:
+    """Whether a decoded number fits the column it is read into."""
+    if isinstance(value, Decimal) and isinstance(kind, T.DecimalType):
+        return abs(value) < Decimal(10) ** (kind.precision - kind.scale) and value == round(value, kind.scale)
+    if isinstance(value, int) and isinstance(kind, T.IntegerType):
+        return -(1 << 31) <= value < 1 << 31
+    return True
+
+
 def body_decoder(target: T.StructType):
     """A pandas UDF (body, schema_text) -> struct<_ok, target fields...>.
 
@@ -229,7 +249,8 @@ def body_decoder(target: T.StructType):
             except (BodyError, ValueError, KeyError):
                 rows.append([False] + [None] * len(names))
                 continue
-            rows.append([True] + [rec.get(n) for n in names])
+            fits = all(_fits(rec.get(f.name), f.dataType) for f in target.fields)
+            rows.append([True] + [rec.get(n) for n in names] if fits else [False] + [None] * len(names))
         return pd.DataFrame(rows, columns=["_ok", *names], dtype=object)
 
     # evaluated once per row: keeps the optimizer from copying the call into

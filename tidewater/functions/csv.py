@@ -15,8 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# One field: a quoted run ("" escapes a quote) or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field of a line with a comma put before it: a quoted run ("" escapes a quote) or anything up to the next comma.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -26,7 +26,7 @@ def strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Array of raw field texts, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

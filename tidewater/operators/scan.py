@@ -75,7 +75,9 @@ def running_aggregate(
     """
     agg_fn, combine = _AGGS[how]
     keys = list(keys)
-    part = Window.partitionBy(*keys, bucket)
+    # one column that is never null: the window and the join back can share its partitioning
+    place = F.struct(*keys, bucket)
+    part = Window.partitionBy("_place")
     if frame == "rows":
         w = part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     elif frame == "rows_before":
@@ -86,17 +88,13 @@ def running_aggregate(
         w = part.orderBy(range_col).rangeBetween(Window.unboundedPreceding, -1)
     else:
         raise ValueError(f"unknown frame {frame!r}")
-    inner = df.withColumn("_inner", agg_fn(value).over(w))
+    inner = df.withColumn("_place", place).withColumn("_inner", agg_fn(value).over(w))
 
     totals = df.groupBy(*keys, bucket).agg(agg_fn(value).alias("_bucket_total"))
     carry = _bucket_carry(totals, keys, bucket, how, coarse)
 
-    cond = null_safe_join_condition(inner, carry, keys + [bucket])
-    joined = inner.join(carry, cond, "left")
-    # drop the right side's copies of the join columns
-    kept = [inner[c] for c in inner.columns]
-    result = joined.select(*kept, carry["_carry"])
-    return result.withColumn(out, combine(F.col("_carry"), F.col("_inner"))).drop("_carry", "_inner")
+    joined = inner.join(carry.select(place.alias("_place"), "_carry"), "_place", "left")
+    return joined.select(*df.columns, combine(F.col("_carry"), F.col("_inner")).alias(out))
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str], cols: Sequence[str], out: str, bucket: str = "1 minute") -> DataFrame:

@@ -85,7 +85,7 @@ HAVING SUM(a) - SUM(r) <= 0
 """
 
 
-def cart_state_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def cart_state_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, run: str | None = None) -> DataFrame:
     """Snapshot of the contents as of an arrival time, written as a snapshot table.
 
     The snapshot compacts the delta log up to ``as_of``; later deltas can be
@@ -94,10 +94,10 @@ def cart_state_as_of_job(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
     """
     adds, removes = _inputs(spark, data_dir)
     snap = deltas.cart_state_as_of(adds, removes, utc_instant(as_of))
-    path = job_dir(spark, "cart_snapshots", data_dir)
+    path = job_dir(spark, "cart_snapshots", run)
     load = as_of.replace(" ", "T").replace(":", "")
     append_once(snap, path, load)
-    return read_loaded(spark, path).where(F.col("load_id") == load).select("cart_id", "item_id", "quantity")
+    return read_loaded(spark, path, snap.schema).where(F.col("load_id") == load).select("cart_id", "item_id", "quantity")
 
 
 CART_STATE_AS_OF_SQL = f"""

@@ -12,15 +12,18 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.session import job_dir
 from tidewater.sources import feeds
 from tidewater.sources.sinks import append_once, read_loaded, write_table_once
-from tidewater.sources.topics import PRODUCT_COLUMNS, read_table
+from tidewater.sources.topics import PRODUCT_COLUMNS, PRODUCT_KEY, PRODUCT_VALUE, read_table
+
+PRODUCT_SCHEMA = T.StructType(PRODUCT_KEY.fields + PRODUCT_VALUE.fields)
 
 _CSV_CTE = r"""
 WITH l AS (SELECT line_id, file_name, line_no, line, regexp_replace(line, '\r$', '') AS t FROM feed_lines),
-k AS (SELECT *, regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS f
+k AS (SELECT *, regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
       FROM l WHERE length(t) > 0 AND NOT starts_with(t, '#')),
 u AS (SELECT *, list_transform(f, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                                            THEN replace(substring(x, 2, length(x) - 2), '""', '"') ELSE x END) AS v
@@ -54,10 +57,10 @@ WHERE (file_name, line_no) NOT IN (SELECT (file_name, MIN(line_no)) FROM feed_li
 """
 
 
-def feed_parse_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_parse_errors_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Quarantine of CSV lines with a wrong field count or a value the tolerant load nulled."""
     errors = feeds.parse_errors(read_table(spark, data_dir, "feed_lines"))
-    path = job_dir(spark, "feed_parse_errors", data_dir)
+    path = job_dir(spark, "feed_parse_errors", run)
     write_table_once(errors, path)
     return spark.read.parquet(path)
 
@@ -81,32 +84,33 @@ def _load_id(*parts: str) -> str:
 def product_log(spark: SparkSession, data_dir: str, appended: str) -> DataFrame:
     """The product topic table: the topic's records followed by appended segments."""
     topic = read_table(spark, data_dir, "product_updates").select(F.lit("topic").alias("source"), *PRODUCT_COLUMNS)
-    extra = read_loaded(spark, appended).select(F.lit("file").alias("source"), *PRODUCT_COLUMNS)
+    extra = read_loaded(spark, appended, PRODUCT_SCHEMA).select(F.lit("file").alias("source"), *PRODUCT_COLUMNS)
     return topic.unionByName(extra)
 
 
-def backfill_csv(spark: SparkSession, rows: DataFrame, appended: str, load_id: str, partitions: int = 3) -> str:
+def backfill_csv(spark: SparkSession, rows: DataFrame, topic: DataFrame, appended: str, load_id: str, partitions: int = 3) -> str:
     """Append parsed file rows to the product topic's appended segments, once.
 
     Appended rows get new topic positions (partition by key hash, offsets
-    unique within the load) and an append time; the computed processing-time
-    column is not stored.
+    above the topic's highest) and an append time; the computed
+    processing-time column is not stored.
     """
+    last = topic.agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).scalar()
     staged = rows.select(*PRODUCT_COLUMNS).withColumns(
         {
             "msg_partition": F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int"),
-            "msg_offset": F.monotonically_increasing_id(),
+            "msg_offset": last + 1 + F.monotonically_increasing_id(),
             "arrival_ts": F.current_timestamp(),
         }
     )
     return append_once(staged, appended, load_id)
 
 
-def product_csv_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_csv_backfill_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Copy the CSV file rows into the product topic table after its records, as a retry-safe job."""
     rows = feeds.load_csv_lines(read_table(spark, data_dir, "feed_lines"))
-    appended = job_dir(spark, "product_topic_appends", data_dir)
-    backfill_csv(spark, rows, appended, _load_id("csv-backfill", data_dir))
+    appended = job_dir(spark, "product_topic_appends", run)
+    backfill_csv(spark, rows, read_table(spark, data_dir, "product_updates"), appended, _load_id("csv-backfill", data_dir))
     return product_log(spark, data_dir, appended)
 
 
@@ -123,14 +127,14 @@ def filtered_copy(spark: SparkSession, products: DataFrame, target: str, product
     rows = products.where(F.col("id") == pid).select(*PRODUCT_COLUMNS)
     load = _load_id("filtered-copy", target, str(product_id) if isinstance(product_id, int) else "smallest-id")
     append_once(rows, target, load)
-    return read_loaded(spark, target).where(F.col("load_id") == load).select(*PRODUCT_COLUMNS)
+    return read_loaded(spark, target, PRODUCT_SCHEMA).where(F.col("load_id") == load).select(*PRODUCT_COLUMNS)
 
 
-def filtered_product_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def filtered_product_copy_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Copy the records of the smallest product id into another product table."""
     products = read_table(spark, data_dir, "product_updates")
     smallest = products.agg(F.min("id")).scalar()
-    return filtered_copy(spark, products, job_dir(spark, "filtered_product_copy", data_dir), smallest)
+    return filtered_copy(spark, products, job_dir(spark, "filtered_product_copy", run), smallest)
 
 
 FILTERED_PRODUCT_COPY_SQL = """

@@ -23,10 +23,10 @@ def _checked(spark: SparkSession, data_dir: str, topic: str, key_type: T.StructT
     return frames.checked_frames(messages, read_table(spark, data_dir, "wire_schemas"), key_type, value_type)
 
 
-def _quarantined(spark: SparkSession, data_dir: str, topic: str, key_type: T.StructType, value_type: T.StructType) -> DataFrame:
+def _quarantined(spark: SparkSession, data_dir: str, topic: str, key_type: T.StructType, value_type: T.StructType, run: str | None = None) -> DataFrame:
     """Checked frames of one topic, decoded once; their rejects go to the topic's quarantine table."""
     checked = reliable_checkpoint(_checked(spark, data_dir, topic, key_type, value_type))
-    write_table_once(frames.rejects(checked), job_dir(spark, f"quarantine-{topic}", data_dir))
+    write_table_once(frames.rejects(checked), job_dir(spark, f"quarantine-{topic}", run))
     return checked
 
 
@@ -50,7 +50,7 @@ def decode_cart_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.decoded_rows(checked, ["cart_id"], ["item_id", "action"])
 
 
-def frame_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_rejects_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Quarantine of framed records that do not decode, with the part and the reason."""
     messages = read_table(spark, data_dir, "topic_messages")
     registry = read_table(spark, data_dir, "wire_schemas")
@@ -59,7 +59,7 @@ def frame_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     others = frames.rejects(
         frames.checked_frames(messages.where(~F.col("topic").isin(ITEMS, CARTS)), registry, T.StructType(), T.StructType())
     )
-    path = job_dir(spark, "frame_rejects", data_dir)
+    path = job_dir(spark, "frame_rejects", run)
     write_table_once(items.unionByName(carts).unionByName(others), path)
     return spark.read.parquet(path)
 

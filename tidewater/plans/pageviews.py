@@ -199,13 +199,13 @@ HAVING COUNT(*) > 0.01 * (SELECT COUNT(*) FROM page_views WHERE user_id IS NOT N
 """
 
 
-def late_pageviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_pageviews_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Views that arrive after their 1-second window was closed by the 5-second watermark.
 
     The late rows are written to a side table, so they are kept rather than
     lost; the job returns that table.
     """
-    side = job_dir(spark, "late_pageviews", data_dir)
+    side = job_dir(spark, "late_pageviews", run)
     write_table_once(lateness.late_rows(_views(spark, data_dir)), side)
     return spark.read.parquet(side)
 

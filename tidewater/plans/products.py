@@ -100,7 +100,7 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def enrich_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_products_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Enrich each product with brand name and tax rates, and write the enriched topic keyed by id.
 
     The enriched records go to a topic whose key is the product id and whose
@@ -111,7 +111,7 @@ def enrich_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = topic_records(
         out, ["id"], value_cols, header_cols=["item_partition", "item_offset", "brand_partition", "brand_offset", "tax_partition", "tax_offset"]
     )
-    write_topic(records, job_dir(spark, "enrich_products", data_dir), mode="once")
+    write_topic(records, job_dir(spark, "enrich_products", run), mode="once")
     return out
 
 

@@ -30,18 +30,13 @@ from tidewater.streaming import jobs, stateful
 POSITION_HEADERS = {"msg_partition": T.IntegerType(), "msg_offset": T.LongType()}
 
 
-# files read per micro-batch by the jobs that keep per-key Python state, so a
-# backlog is worked off in bounded batches instead of one huge one
-STATEFUL_FILES_PER_TRIGGER = 32
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, table_path(data_dir, name), name)
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), name, max_files)
-
-
-def merge_cart_actions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_cart_actions_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Named continuous job merging the cart topics into one ADD / REMOVE topic keyed by cart_id."""
-    topic = job_dir(spark, "merge_cart_actions", data_dir)
+    topic = job_dir(spark, "merge_cart_actions", run)
     jobs.merge_actions_to_topic(
         _stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"), topic, topic + "-checkpoint"
     )
@@ -56,9 +51,9 @@ SELECT 'REMOVE', msg_partition, msg_offset, cart_id, item_id FROM cart_removals
 """
 
 
-def product_topic_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_topic_ingest_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Load the keyed product topic into a product table, from the earliest record."""
-    table = job_dir(spark, "product_topic_ingest", data_dir)
+    table = job_dir(spark, "product_topic_ingest", run)
     return jobs.ingest_topic(
         _stream(spark, data_dir, "product_updates"),
         [*PRODUCT_COLUMNS, "msg_partition", "msg_offset"],
@@ -74,9 +69,9 @@ FROM product_updates
 """
 
 
-def pageview_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_stream_ingest_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Append the page view stream, with a 5-second event-time watermark, to a page view table."""
-    table = job_dir(spark, "pageview_stream_ingest", data_dir)
+    table = job_dir(spark, "pageview_stream_ingest", run)
     views = _stream(spark, data_dir, "page_views").withWatermark("ts", "5 seconds")
     rows = views.select("url", "user_id", "browser", "ts", F.col("arrival_ts").alias("proc_time"))
     return jobs.append_to_table(rows, table, table + "-checkpoint", "pageview_stream_ingest")
@@ -85,7 +80,7 @@ def pageview_stream_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 PAGEVIEW_STREAM_INGEST_SQL = "SELECT url, user_id, browser, ts, arrival_ts AS proc_time FROM page_views"
 
 
-def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_tumble_count_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """1-second event-time view counts as an updating stream with a 5-second watermark.
 
     The count groups by window start only, so it keeps updating and every row
@@ -93,7 +88,7 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are logged per micro-batch and the newest count per window is the
     result, so a resumed run never double counts.
     """
-    root = job_dir(spark, "pageview_tumble_count", data_dir)
+    root = job_dir(spark, "pageview_tumble_count", run)
     views = _stream(spark, data_dir, "page_views").where(F.col("ts").isNotNull()).withWatermark("ts", "5 seconds")
     counts = views.groupBy(F.window("ts", "1 second").start.alias("window_start")).agg(F.count("url").alias("view_count"))
     return jobs.maintain_aggregate(
@@ -101,21 +96,21 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """1-second event-time counts emitted once when the 5-second watermark closes each window.
 
     Rows that arrive after their window closed are dropped and closed
     windows' state is released; at the end of the input the windows still
     open are closed as well.
     """
-    root = job_dir(spark, "pageview_tumble_count_closed", data_dir)
+    root = job_dir(spark, "pageview_tumble_count_closed", run)
     views = _stream(spark, data_dir, "page_views")
     return jobs.closed_counts_to_end(spark, views, root + "/counts", root + "/checkpoint")
 
 
-def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_current_contents_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Current cart contents maintained from the two topics as a stream, lines at zero removed."""
-    root = job_dir(spark, "cart_current_contents", data_dir)
+    root = job_dir(spark, "cart_current_contents", run)
     return jobs.maintain_cart_contents(
         spark,
         _stream(spark, data_dir, "cart_adds"),
@@ -126,46 +121,46 @@ def cart_current_contents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cart_changelog_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_changelog_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The cart contents changelog, produced continuously from the two topics."""
-    table = job_dir(spark, "cart_changelog_stream", data_dir)
+    table = job_dir(spark, "cart_changelog_stream", run)
     log = stateful.changelog_stream(
-        _stream(spark, data_dir, "cart_adds", STATEFUL_FILES_PER_TRIGGER),
-        _stream(spark, data_dir, "cart_removals", STATEFUL_FILES_PER_TRIGGER),
+        _stream(spark, data_dir, "cart_adds"),
+        _stream(spark, data_dir, "cart_removals"),
     )
     return jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
 
 
-def browser_switch_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def browser_switch_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Quick browser changes per user, detected on the page view stream under a 5-second watermark."""
-    table = job_dir(spark, "browser_switch_stream", data_dir)
-    views = _stream(spark, data_dir, "page_views", STATEFUL_FILES_PER_TRIGGER)
+    table = job_dir(spark, "browser_switch_stream", run)
+    views = _stream(spark, data_dir, "page_views")
     matches = stateful.adjacent_change_stream(views, micros("1 second"), "5 seconds")
     return jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
 
 
-def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
+def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3, run: str | None = None) -> DataFrame:
     """Merged cart actions written to a topic keyed by cart_id and read back into declared columns."""
-    topic = job_dir(spark, "keyed_topic_round_trip", data_dir)
+    topic = job_dir(spark, "keyed_topic_round_trip", run)
     write_topic(topic_records(merged_actions(spark, data_dir), ["cart_id"], ["item_id", "action"], partitions), topic, mode="once")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE)
 
 
-def fixed_partition_sink_job(spark: SparkSession, data_dir: str, partitions: int = 3) -> DataFrame:
+def fixed_partition_sink_job(spark: SparkSession, data_dir: str, partitions: int = 3, run: str | None = None) -> DataFrame:
     """Merged cart actions written so every writer task sends its rows to a single topic partition.
 
     Each record's header names the writer task that produced it.
     """
-    topic = job_dir(spark, "fixed_partition_sink", data_dir)
+    topic = job_dir(spark, "fixed_partition_sink", run)
     rows = merged_actions(spark, data_dir).withColumn("writer_task", F.spark_partition_id())
     records = topic_records(rows, ["cart_id"], ["item_id", "action"], partitions, "fixed", header_cols=["writer_task"])
     write_topic(records, topic, mode="once")
     return read_topic(spark, topic, CART_KEY, CART_ACTION_VALUE, {"writer_task": T.IntegerType()})
 
 
-def json_value_round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_value_round_trip_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Product values written as JSON message values keyed by id, then read back with the declared schema."""
-    topic = job_dir(spark, "json_value_round_trip", data_dir)
+    topic = job_dir(spark, "json_value_round_trip", run)
     products = read_table(spark, data_dir, "product_updates")
     value_cols = [f.name for f in PRODUCT_VALUE.fields]
     write_topic(topic_records(products, ["id"], value_cols, header_cols=["msg_partition", "msg_offset"]), topic, mode="once")

@@ -8,11 +8,9 @@ folder, once per session.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import uuid
-from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
         return root
     if not sc.getCheckpointDir():
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
     return sc.getCheckpointDir()
 
@@ -65,29 +65,14 @@ def shared_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return os.path.join(root, leaf) if "://" not in root else f"{root.rstrip('/')}/{leaf}"
 
 
-@lru_cache(maxsize=1)
-def code_fingerprint() -> str:
-    """A short hash of this library's source, so changed code never resumes old state."""
-    digest = hashlib.sha1()
-    root = os.path.dirname(os.path.abspath(__file__))
-    for folder, _, files in sorted(os.walk(root)):
-        for name in sorted(files):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(fh.read())
-    return digest.hexdigest()[:10]
+def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder of one run of a job.
 
-
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """The stable folder of one job over one data folder and this version of the code.
-
-    Running the job again finds its own earlier output and checkpoints there:
-    streams resume instead of starting over, and one-off loads overwrite their
-    own partition, so a retry never doubles a result.  A different data folder
-    or changed code gets a folder of its own.
+    A run that the caller names always has the same folder: started again,
+    its streams resume and its finished loads stay as they are.  Without a
+    name every run gets a folder of its own and computes its result anew.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return shared_dir(spark, f"{job}-{tag}-{code_fingerprint()}", fresh=False)
+    return shared_dir(spark, job if run is None else f"{job}-{run}", fresh=run is None)
 
 
 def reliable_checkpoint(df):

@@ -26,19 +26,19 @@ LOAD_COLUMN = "load_id"
 MARKERS = "_committed"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def is_committed(spark: SparkSession, path: str, name: str) -> bool:
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
+    fs, p = fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
     return bool(fs.exists(p))
 
 
 def mark_committed(spark: SparkSession, path: str, name: str) -> None:
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
+    fs, p = fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
     fs.create(p, True).close()
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.sinks import fs_path
+
 PRICE = T.DecimalType(10, 2)
 RATE = T.DecimalType(3, 2)
 
@@ -105,15 +107,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a declared table landed as Parquet files.
 
-    ``path`` is either a folder that keeps receiving the table's files, or one
-    ``<name>.parquet`` file, which is then watched inside its folder.  The
+    ``path`` is either a folder that keeps receiving the table's files, whatever
+    its name, or a single file, which is then watched inside its folder.  The
     stream's checkpoint records which files were read, so a restart resumes
     where the last run stopped.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.rstrip("/").endswith(".parquet"):
+    fs, place = fs_path(spark, path)
+    if fs.exists(place) and fs.getFileStatus(place).isFile():
         folder, _, leaf = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", leaf).parquet(folder)
     return reader.parquet(path)

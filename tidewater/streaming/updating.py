@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.sinks import fs_path
+
 BATCH = "batch_id"
 HORIZON = "horizon"
 
@@ -45,20 +47,20 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    fs, place = fs_path(spark, path)
+    return fs.exists(place)
 
 
 def _latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
     """The newest complete snapshot version and the last batch id folded into it."""
     if not _exists(spark, snapshot):
         return None, None
-    versions = spark.read.parquet(snapshot)
-    horizon = versions.agg(F.max(HORIZON)).first()[0]
-    if horizon is None:
+    fs, place = fs_path(spark, snapshot)
+    names = [f.getPath().getName() for f in fs.listStatus(place)]
+    done = [int(n.partition("=")[2]) for n in names if n.startswith(f"{HORIZON}=") and _exists(spark, f"{snapshot.rstrip('/')}/{n}/_SUCCESS")]
+    if not done:
         return None, None
-    return versions.where(F.col(HORIZON) == F.lit(horizon)).drop(HORIZON), int(horizon)
+    return spark.read.parquet(f"{snapshot.rstrip('/')}/{HORIZON}={max(done)}"), max(done)
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
