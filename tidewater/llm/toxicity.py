@@ -27,7 +27,7 @@ from tidewater.llm.tables import read, stored
 from tidewater.llm.texts import LETTER_OR_DIGIT, Spans, Texts, map_texts, mix, slices
 
 LABELLED_ROWS = 20_000
-TRAINING_WORDS = 1_000_000
+TRAINING_WORDS = 500_000
 FEATURES = 1 << 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 PIECE = 100  # words in a training sequence
@@ -115,37 +115,30 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) ->
 
 
 def _toxic_features(labelled: DataFrame) -> np.ndarray:
-    """Flags of the features that speak for toxicity, from document counts (at most ``FEATURES`` rows)."""
+    """Flags of the features that speak for toxicity, judged by the documents they stand in."""
 
     def run(batches):
         seen = np.zeros((2, FEATURES), np.int64)
-        rows = np.zeros(2, np.int64)
         for batch, texts in slices(batches):
             toxic = batch.column(batch.schema.get_field_index("toxic")).to_numpy()
             texts = texts.lower()
             words = texts.spans(LETTER_OR_DIGIT)
-            features = word_features(texts, words)
-            ids = np.unique(words.row * np.int64(FEATURES) + features)
+            ids = np.unique(words.row * np.int64(FEATURES) + word_features(texts, words))
             for label in (0, 1):
                 seen[label] += np.bincount(ids[toxic[ids // FEATURES] == label] % FEATURES, minlength=FEATURES)
-                rows[label] += int((toxic == label).sum())
-        seen[:, 0] = rows  # feature 0 is no feature; it carries the numbers of documents
-        at = np.flatnonzero(seen[1])
+        at = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[0][at]), pa.array(seen[1][at])], names=["feature", "clean", "toxic"])
-        rest = np.setdiff1d(np.flatnonzero(seen[0]), at)
-        yield pa.RecordBatch.from_arrays([pa.array(rest), pa.array(seen[0][rest]), pa.array(seen[1][rest])], names=["feature", "clean", "toxic"])
 
-    counts = labelled.mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    found = counts.where("toxic > 0").toPandas()
     flags = np.zeros(FEATURES, bool)
-    total = found[found.feature == 0]
-    if total.empty or not total.clean.iloc[0]:
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
         return flags
-    share = total.toxic.iloc[0] / (total.toxic.iloc[0] + total.clean.iloc[0])
-    toxic, clean = found.toxic.to_numpy(float), found.clean.to_numpy(float)
+    counts = labelled.mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    toxic, clean = F.col("toxic"), F.col("clean")
     n = toxic + clean
-    gain = toxic * np.log(toxic / n / share) + clean * np.log(np.maximum(clean, 1e-9) / n / (1 - share))
-    flags[found.feature[(gain >= EVIDENCE) & (toxic >= PURITY * n) & (found.feature != 0)]] = True
+    gain = toxic * F.log(toxic / n / share) + F.when(clean > 0, clean * F.log(clean / n / (1 - share))).otherwise(0)
+    strong = counts.where((F.col("feature") > 0) & (toxic >= PURITY * n) & (gain >= EVIDENCE)).select("feature")
+    flags[[r["feature"] for r in strong.toLocalIterator()]] = True
     return flags
 
 
