@@ -44,7 +44,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = 1 << n.bit_length()
             inverse = pow(_BASE, -1, 1 << 64)
             self.up, self.down = (
                 np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, b, np.uint64)))) for b in (_BASE, inverse)
@@ -126,7 +126,7 @@ def ngram_hashes(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut record batches into slices of whole rows with a bounded number of text bytes."""
     for batch in batches:
         col = batch.column(batch.schema.get_field_index(column))
@@ -137,7 +137,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         data = np.frombuffer(col.buffers()[2] or b"", np.uint8)
         at = 0
         while at < len(col):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at), Texts(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
             at = to
 

@@ -27,12 +27,14 @@ from tidewater.llm.tables import read, stored
 from tidewater.llm.texts import LETTER_OR_DIGIT, Spans, Texts, map_texts, mix, slices
 
 LABELLED_ROWS = 20_000
-TRAINING_WORDS = 500_000
+TRAINING_WORDS = 300_000
+DRIVER_SLICE = 1 << 18  # text bytes turned into features at once where the field is fitted
 FEATURES = 1 << 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 PIECE = 100  # words in a training sequence
 EVIDENCE = 14.0  # nats by which a feature must prefer toxic documents
-PURITY = 0.9
+PURITY = 0.95  # share of toxic documents among those that hold the feature
+SUPPORT = 0.03  # share of the toxic documents that hold it; a group of near copies stays below
 STEPS = 40
 REJECT_AT = 0.3
 
@@ -130,21 +132,21 @@ def _toxic_features(labelled: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[0][at]), pa.array(seen[1][at])], names=["feature", "clean", "toxic"])
 
     flags = np.zeros(FEATURES, bool)
-    share = labelled.agg(F.avg("toxic")).first()[0]
+    share, n_toxic = labelled.agg(F.avg("toxic"), F.sum("toxic")).first()
     if not share or share == 1:
         return flags
     counts = labelled.mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("clean")
     n = toxic + clean
     gain = toxic * F.log(toxic / n / share) + F.when(clean > 0, clean * F.log(clean / n / (1 - share))).otherwise(0)
-    strong = counts.where((F.col("feature") > 0) & (toxic >= PURITY * n) & (gain >= EVIDENCE)).select("feature")
+    strong = counts.where((F.col("feature") > 0) & (toxic >= PURITY * n) & (toxic >= SUPPORT * n_toxic) & (gain >= EVIDENCE)).select("feature")
     flags[[r["feature"] for r in strong.toLocalIterator()]] = True
     return flags
 
 
 def fit_toxicity(labelled: DataFrame) -> TokenField:
     """Fit the field on ``(text, toxic)`` rows; the caller bounds their number."""
-    labelled = stored(labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)"), "toxicity-labelled")
+    labelled = stored(labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["text"]), "toxicity-labelled")
     evidence = _toxic_features(labelled)
     # as many words of toxic as of clean documents, up to the bound on training words
     chosen = []
@@ -157,7 +159,7 @@ def fit_toxicity(labelled: DataFrame) -> TokenField:
                 break
     features, labels, lengths = [np.zeros((1 + len(PREFIX_BYTES), 0), np.int32)], [np.zeros(0, np.int64)], []
     batch = pa.RecordBatch.from_pydict({"text": [t for t, _ in chosen], "toxic": [y for _, y in chosen]}, schema=pa.schema([("text", pa.string()), ("toxic", pa.int64())]))
-    for rows, texts in slices(iter([batch])):
+    for rows, texts in slices(iter([batch]), limit=DRIVER_SLICE):
         texts = texts.lower()
         words = texts.spans(LETTER_OR_DIGIT)
         features.append(word_features(texts, words))
