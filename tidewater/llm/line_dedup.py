@@ -147,8 +147,10 @@ def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, bits
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, bits: int = FILTER_BITS) -> DataFrame:
     """``docs`` with the lines of repeated keys removed, and columns ``n_lines`` and ``n_dropped``.
 
-    ``keep_first`` spares the first such line of the first document.
+    ``keep_first`` spares the first such line of the first document.  Columns of
+    ``docs`` that have the names of the new ones give way to them.
     """
+    docs = docs.drop("n_lines", "n_dropped")
     lines = repeated_lines(docs, min_docs, min_chars, bits)
     per_doc = lines.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("line", "first")).alias("__lines"))
     joined = docs.join(per_doc, docs["doc_id"] == per_doc["__doc"], "left").drop("__doc")

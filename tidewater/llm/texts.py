@@ -16,6 +16,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -146,10 +147,12 @@ def map_texts(docs: DataFrame, fn: Callable[[Texts], dict], schema: str, text: s
     """Add columns computed from whole texts; ``fn`` gives one array per new column.
 
     ``docs`` should hold only the columns the caller needs.  The text itself
-    is dropped; every other column passes through.
+    is dropped; every other column passes through, unless a new one has its name.
     """
-    keep = [f for f in docs.schema.fields if f.name != text]
-    head = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in keep)
+    added = StructType.fromDDL(schema)
+    taken = {text.lower(), *(f.name.lower() for f in added)}
+    keep = [f for f in docs.schema.fields if f.name.lower() not in taken]
+    docs = docs.select(*(f"`{f.name}`" for f in keep), text)
 
     def run(batches):
         for batch, texts in slices(batches, text):
@@ -159,4 +162,4 @@ def map_texts(docs: DataFrame, fn: Callable[[Texts], dict], schema: str, text: s
                 names=[f.name for f in keep] + list(new),
             )
 
-    return docs.mapInArrow(run, head + schema)
+    return docs.mapInArrow(run, StructType([*keep, *added]))

@@ -94,7 +94,9 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) ->
     observed = np.bincount(2 * labels[left] + labels[left + 1], minlength=4).reshape(2, 2)
     for _ in range(STEPS):
         w[0] = 0
-        scores = bias + w[features].sum(axis=0)
+        scores = np.full(len(labels), float(bias))
+        for ids in features:  # one kind of feature at a time, so that memory stays small where the field is fitted
+            scores += w[ids]
         forward, backward, p = marginals(scores, lengths, a)
         miss = p - labels
         pair = np.zeros((2, 2, len(left)))
@@ -102,9 +104,13 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) ->
         for i in (0, 1):
             for j in (0, 1):
                 pair[i, j] = a[i, j] + i * forward[left] + j * after
-        pair = np.exp(pair - pair.max(axis=(0, 1)))
-        expected = (pair / pair.sum(axis=(0, 1))).sum(axis=2)
-        g = np.bincount(features.ravel(), weights=np.tile(miss, len(features)), minlength=FEATURES) + 1e-3 * w
+        pair -= pair.max(axis=(0, 1))
+        np.exp(pair, out=pair)
+        pair /= pair.sum(axis=(0, 1))
+        expected = pair.sum(axis=2)
+        g = 1e-3 * w
+        for ids in features:
+            g += np.bincount(ids, weights=miss, minlength=FEATURES)
         seen_w += g * g
         w -= 0.5 * g / np.sqrt(seen_w)
         seen_b += miss.sum() ** 2
