@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import read, stored
@@ -28,7 +28,6 @@ from tidewater.llm.texts import LETTER_OR_DIGIT, Spans, Texts, map_texts, mix, s
 
 LABELLED_ROWS = 20_000
 TRAINING_WORDS = 1_000_000
-DRIVER_SLICE = 1 << 18  # text bytes turned into features at once where the field is fitted
 FEATURES = 1 << 20
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 PIECE = 100  # words in a training sequence
@@ -36,6 +35,7 @@ EVIDENCE = 14.0  # nats by which a feature must prefer toxic documents
 PURITY = 0.95  # share of toxic documents among those that hold the feature
 SUPPORT = 0.03  # share of the toxic documents that hold it; a group of near copies stays below
 STEPS = 40
+NO_EVIDENCE = -12.0  # log-odds of every word when no document is toxic
 REJECT_AT = 0.3
 
 
@@ -87,7 +87,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) ->
     w, bias, a = np.zeros(FEATURES), -4.0, np.zeros((2, 2))
     seen_w, seen_b, seen_a = np.full(FEATURES, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     if not labels.any():
-        return TokenField(w, -12.0, a)
+        return TokenField(w, NO_EVIDENCE, a)
     joined = np.ones(len(labels), bool)
     joined[np.cumsum(lengths) - 1] = False  # the last word of a sequence has no next one
     left = np.flatnonzero(joined)
@@ -123,7 +123,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, lengths: np.ndarray) ->
 
 
 def _toxic_features(labelled: DataFrame) -> np.ndarray:
-    """Flags of the features that speak for toxicity, judged by the documents they stand in."""
+    """Features that speak for toxicity, judged by the documents they stand in."""
 
     def run(batches):
         seen = np.zeros((2, FEATURES), np.int64)
@@ -137,47 +137,56 @@ def _toxic_features(labelled: DataFrame) -> np.ndarray:
         at = np.flatnonzero(seen.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[0][at]), pa.array(seen[1][at])], names=["feature", "clean", "toxic"])
 
-    flags = np.zeros(FEATURES, bool)
     share, n_toxic = labelled.agg(F.avg("toxic"), F.sum("toxic")).first()
     if not share or share == 1:
-        return flags
+        return np.zeros(0, np.int64)
     counts = labelled.mapInArrow(run, "feature long, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("clean")
     n = toxic + clean
     gain = toxic * F.log(toxic / n / share) + F.when(clean > 0, clean * F.log(clean / n / (1 - share))).otherwise(0)
     strong = counts.where((F.col("feature") > 0) & (toxic >= PURITY * n) & (toxic >= SUPPORT * n_toxic) & (gain >= EVIDENCE)).select("feature")
-    flags[[r["feature"] for r in strong.toLocalIterator()]] = True
-    return flags
+    return np.array([r["feature"] for r in strong.collect()], np.int64)  # fewer than ``FEATURES``
 
 
 def fit_toxicity(labelled: DataFrame) -> TokenField:
-    """Fit the field on ``(text, toxic)`` rows; the caller bounds their number."""
+    """Fit the field on ``(text, toxic)`` rows; the caller bounds their number.
+
+    One task fits it on about ``TRAINING_WORDS`` words and returns the weights.
+    """
     labelled = stored(labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["text"]), "toxicity-labelled")
-    evidence = _toxic_features(labelled)
+    strong = _toxic_features(labelled)
+
+    def fit(batches):
+        evidence = np.zeros(FEATURES, bool)
+        evidence[strong] = True
+        features, labels, lengths = [np.zeros((1 + len(PREFIX_BYTES), 0), np.int32)], [np.zeros(0, np.int64)], []
+        for batch, texts in slices(batches):
+            texts = texts.lower()
+            words = texts.spans(LETTER_OR_DIGIT)
+            toxic = batch.column(batch.schema.get_field_index("toxic")).to_numpy() == 1
+            features.append(word_features(texts, words))
+            labels.append((evidence[features[-1]].any(axis=0) & toxic[words.row]).astype(np.int64))
+            for n in words.counts.tolist():
+                lengths += [PIECE] * (n // PIECE) + ([n % PIECE] if n % PIECE else [])
+        field = fit_field(np.concatenate(features, axis=1), np.concatenate(labels), np.array(lengths, np.int64))
+        columns = [pa.array([x]) for x in (field.weights.astype(np.float32).tobytes(), float(field.bias), field.transitions.tobytes())]
+        yield pa.RecordBatch.from_arrays(columns, names=["weights", "bias", "transitions"])
+
     # as many words of toxic as of clean documents, up to the bound on training words
-    chosen = []
-    for label in (1, 0):
-        words = 0
-        for row in labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "toxic").toLocalIterator():
-            chosen.append((row["text"] or "", label))
-            words += len(chosen[-1][0]) // 6
-            if words >= TRAINING_WORDS // 2:
-                break
-    features, labels, lengths = [np.zeros((1 + len(PREFIX_BYTES), 0), np.int32)], [np.zeros(0, np.int64)], []
-    batch = pa.RecordBatch.from_pydict({"text": [t for t, _ in chosen], "toxic": [y for _, y in chosen]}, schema=pa.schema([("text", pa.string()), ("toxic", pa.int64())]))
-    for rows, texts in slices(iter([batch]), limit=DRIVER_SLICE):
-        texts = texts.lower()
-        words = texts.spans(LETTER_OR_DIGIT)
-        features.append(word_features(texts, words))
-        labels.append((evidence[features[-1]].any(axis=0) & (rows.column(1).to_numpy()[words.row] == 1)).astype(np.int64))
-        for n in words.counts.tolist():
-            lengths += [PIECE] * (n // PIECE) + ([n % PIECE] if n % PIECE else [])
-    return fit_field(np.concatenate(features, axis=1), np.concatenate(labels), np.array(lengths, np.int64))
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    earlier = Window.partitionBy("toxic").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    words_before = F.coalesce(F.sum(F.floor(F.length("text") / 6)).over(earlier), F.lit(0))
+    chosen = labelled.withColumn("before", words_before).where(F.col("before") < TRAINING_WORDS // 2)
+    rows = chosen.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions(F.desc("toxic"), *order)
+    fitted = rows.mapInArrow(fit, "weights binary, bias double, transitions binary").first()
+    if fitted is None:
+        return TokenField(np.zeros(FEATURES, np.float32), NO_EVIDENCE, np.zeros((2, 2)))
+    return TokenField(np.frombuffer(fitted["weights"], np.float32), fitted["bias"], np.frombuffer(fitted["transitions"]).reshape(2, 2))
 
 
 def tag_toxicity(docs: DataFrame, field: TokenField, text: str = "text") -> DataFrame:
     """Score and offending spans (code point offsets) of every text; other columns pass through."""
-    shared = docs.sparkSession.sparkContext.broadcast((field.weights.astype(np.float32), field.bias, field.transitions))
+    shared = docs.sparkSession.sparkContext.broadcast((field.weights, field.bias, field.transitions))
 
     def run(texts: Texts) -> dict:
         weights, bias, transitions = shared.value
