@@ -5,10 +5,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.plans import carts, streams
+from tidewater.operators.patterns import adjacent_change
+from tidewater.plans import carts, products, streams
 from tidewater.plans import pageviews as pv
 from tidewater.sources.topics import SCHEMAS, read_table, stream_table
-from tidewater.streaming import jobs, stateful, updating
+from tidewater.streaming import jobs, updating
 from tests.oracle import assert_same, duck, rows_of_spark, run_stream_to_memory
 
 
@@ -19,8 +20,12 @@ from tests.oracle import assert_same, duck, rows_of_spark, run_stream_to_memory
         (streams.product_topic_ingest_job, streams.PRODUCT_TOPIC_INGEST_SQL),
         (streams.pageview_stream_ingest_job, streams.PAGEVIEW_STREAM_INGEST_SQL),
         (streams.cart_current_contents_job, carts.CART_STATE_SQL),
+        (streams.cart_changelog_stream_job, carts.CART_CHANGELOG_SQL),
+        (streams.items_per_cart_stream_job, carts.ITEMS_PER_CART_SQL),
+        (streams.browser_switch_stream_job, pv.BROWSER_SWITCH_SQL),
+        (streams.enrich_products_stream_job, products.ENRICH_PRODUCTS_SQL),
     ],
-    ids=["merge", "product_ingest", "pageview_ingest", "current_contents"],
+    ids=["merge", "product_ingest", "pageview_ingest", "current_contents", "changelog", "items_per_cart", "browser_switch", "enrich"],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_jobs_match_sql(spark, data_root, folder, job, sql):
@@ -28,12 +33,6 @@ def test_stream_jobs_match_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, d), duck(d), sql)
 
 
-def test_changelog_stream_equals_batch(spark, sf001):
-    got = streams.cart_changelog_stream_job(spark, sf001)
-    want = carts.cart_changelog_job(spark, sf001)
-    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
-
-
 def test_topic_round_trips(spark, sf001):
     merged = carts.merged_actions(spark, sf001)
     bag = rows_of_spark(merged, ["cart_id", "item_id", "action"])
@@ -67,8 +66,7 @@ def test_current_contents_retracts_across_restarts(spark):
             spark,
             stream_table(spark, adds_dir, "cart_adds"),
             stream_table(spark, rem_dir, "cart_removals"),
-            os.path.join(root, "log"),
-            os.path.join(root, "ck"),
+            os.path.join(root, "contents"),
         )
 
     assert sorted(tuple(r) for r in run().collect()) == [(1, 10, 2), (2, 20, 1)]
@@ -80,22 +78,27 @@ def test_current_contents_retracts_across_restarts(spark):
     assert sorted(tuple(r) for r in run().collect()) == [(1, 10, 2), (3, 30, 1)]
 
 
-def test_pattern_stream_matches_batch_when_flushed(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-")
-    land = os.path.join(root, "views")
-    views = read_table(spark, sf001, "page_views")
-    views.write.parquet(land)
-    # a far-future row closes every window; it has no partner and is left out
-    far = dt.datetime(2030, 1, 1)
-    _land(spark, land, "page_views", [("/end.html", "sentinel", "chrome", far, far)])
-    got = run_stream_to_memory(
-        stateful.adjacent_change_stream(stream_table(spark, land, "page_views")),
-        os.path.join(root, "ck"),
-        "switches_flushed",
-    )
-    want = pv.browser_switch_job(spark, sf001)
-    cols = ["user_id", "browser1", "browser2", "ts1", "ts2"]
-    assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+def _land_in_time_order(spark, source, folder, time_col, parts):
+    """Land a table as files that follow one another in time."""
+    rows = source.orderBy(time_col).toPandas()
+    cut = -(-len(rows) // parts)
+    for k in range(parts):
+        part = spark.createDataFrame(rows.iloc[k * cut : (k + 1) * cut].astype(object).where(lambda x: x.notna(), None), source.schema)
+        part.coalesce(1).write.mode("append").parquet(folder)
+        yield k
+
+
+def test_pattern_stream_equals_batch_over_batches_and_restarts(spark, sf001, tmp_path):
+    views = read_table(spark, sf001, "page_views").where("ts < timestamp'2026-06-01 06:00:00'")
+    land, root = str(tmp_path / "views"), str(tmp_path / "job")
+    for _ in _land_in_time_order(spark, views, land, "ts", 4):
+        got = jobs.find_switches(spark, stream_table(spark, land, "page_views", max_files_per_trigger=1), root, ended=True)
+    want = adjacent_change(views)
+    assert want.count() > 0
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+    # only the newest seconds wait on
+    rows, _ = updating.latest_snapshot(spark, root + "/waiting")
+    assert 0 < rows.count() < views.count() / 100
 
 
 def test_tumble_count_stream_matches_batch(spark, sf001):
@@ -124,26 +127,28 @@ def test_closed_windows_drop_late_rows(spark):
     assert counts == {0: 1, 1: 1, 20: 1, 21: 1}
 
 
-def test_ordered_release_stream(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    land, table = os.path.join(root, "in"), os.path.join(root, "out")
+def test_ordered_release_stream(spark, tmp_path):
+    land, root = str(tmp_path / "in"), str(tmp_path / "job")
     t0 = dt.datetime(2026, 6, 1)
     schema = "t timestamp, price bigint"
 
-    def put(rows):
-        spark.createDataFrame([(t0 + dt.timedelta(seconds=s), p) for s, p in rows], schema).coalesce(1).write.mode("append").parquet(land)
+    def run(*files, ended=False):
+        for rows in files:
+            spark.createDataFrame([(t0 + dt.timedelta(seconds=s), p) for s, p in rows], schema).coalesce(1).write.mode("append").parquet(land)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(land)
+        out = jobs.release_ordered(spark, stream, "t", "10 seconds", ["price"], root, ended=ended).orderBy("row_position").collect()
+        assert [r.row_position for r in out] == list(range(1, len(out) + 1))
+        return [r.price for r in out]
 
-    for rows in ([(1, 9), (12, 5)], [(8, 3), (8, 3)], [(17, 1)], [(10_000, 0)]):
-        put(rows)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(land)
-    jobs.release_ordered(stream, "t", "10 seconds", ["price"], table, os.path.join(root, "ck"), delay="5 seconds")
-    out = spark.read.parquet(table).orderBy("batch_id", "batch_position").collect()
-    assert [r.price for r in out] == [3, 3, 9, 1, 5]
+    assert run([(1, 9), (12, 5)], [(8, 3), (8, 3)]) == []
+    assert run([(17, 1)], [(2, 7)]) == [3, 3, 9]  # the row at 2 s comes after its window closed
+    assert run([(100, 0)]) == [3, 3, 9, 1, 5]
+    assert run(ended=True) == [3, 3, 9, 1, 5, 0]
 
 
-def test_changelog_stream_equals_batch_on_odd_rows(spark, odd):
-    got = streams.cart_changelog_stream_job(spark, odd)
-    want = carts.cart_changelog_job(spark, odd)
+def test_ordered_products_stream_equals_batch(spark, sf001):
+    got = streams.product_window_ordered_stream_job(spark, sf001)
+    want = products.product_window_ordered_job(spark, sf001)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
 
@@ -168,16 +173,15 @@ def test_changelog_stream_across_restarts_folds_to_state(spark, sf001):
         window = (F.col("arrival_ts") >= F.lit(low).cast("timestamp")) & (F.col("arrival_ts") < F.lit(high).cast("timestamp"))
         adds.where(window).write.mode("append").parquet(adds_dir)
         removes.where(window).write.mode("append").parquet(rem_dir)
-        log = stateful.changelog_stream(stream_table(spark, adds_dir, "cart_adds"), stream_table(spark, rem_dir, "cart_removals"))
-        jobs.append_to_table(log, out, os.path.join(root, "ck"))
+        log = jobs.maintain_changelog(spark, stream_table(spark, adds_dir, "cart_adds"), stream_table(spark, rem_dir, "cart_removals"), out)
         low = high
-    folded = deltas.fold_changelog(spark.read.parquet(out))
+    folded = deltas.fold_changelog(log)
     want = carts.cart_state_job(spark, sf001)
     cols = ["cart_id", "item_id", "quantity"]
     assert rows_of_spark(folded, cols) == rows_of_spark(want, cols)
     # batches split at arrival times, so the per-event log equals the batch changelog too
     batch_log = carts.cart_changelog_job(spark, sf001)
-    assert rows_of_spark(spark.read.parquet(out), batch_log.columns) == rows_of_spark(batch_log, batch_log.columns)
+    assert rows_of_spark(log, batch_log.columns) == rows_of_spark(batch_log, batch_log.columns)
 
 
 def test_update_log_survives_a_failed_batch(spark):
@@ -220,13 +224,13 @@ def test_updating_streams_end_at_batch_results(spark, data_root, folder):
     root = tempfile.mkdtemp(prefix="run-")
     adds = stream_table(spark, os.path.join(d, "cart_adds.parquet"), "cart_adds")
     per_cart = adds.groupBy("cart_id").agg(F.count(F.lit(1)).alias("item_count"))
-    got = jobs.maintain_aggregate(spark, per_cart, ["cart_id"], ["item_count"], root + "/a/log", root + "/a/ck", "per_cart")
+    got = jobs.maintain_aggregate(spark, per_cart, ["cart_id"], ["item_count"], root + "/a", "per_cart")
     want = carts.items_per_cart_job(spark, d)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
     views = stream_table(spark, os.path.join(d, "page_views.parquet"), "page_views").withWatermark("ts", "5 seconds")
     floors = views.groupBy(floor_time("ts", "1 second").alias("window_start")).agg(F.count("url").alias("view_count"))
-    got = jobs.maintain_aggregate(spark, floors, ["window_start"], ["view_count"], root + "/f/log", root + "/f/ck", "floors")
+    got = jobs.maintain_aggregate(spark, floors, ["window_start"], ["view_count"], root + "/f", "floors")
     want = pv.floor_count_job(spark, d)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
@@ -262,47 +266,17 @@ def test_current_contents_of_empty_streams(spark):
         spark,
         stream_table(spark, adds_dir, "cart_adds"),
         stream_table(spark, rem_dir, "cart_removals"),
-        os.path.join(root, "log"),
-        os.path.join(root, "ck"),
-        os.path.join(root, "snapshot"),
+        os.path.join(root, "contents"),
     )
     assert got.collect() == []
     assert got.columns == ["cart_id", "item_id", "quantity"]
 
 
-def test_enrichment_stream_equals_batch(spark, sf001):
-    from tidewater.plans import products
-
-    root = tempfile.mkdtemp(prefix="run-")
-
-    def side(name, cols):
-        return stream_table(spark, os.path.join(sf001, f"{name}.parquet"), name).select(*cols)
-
-    items = side(
-        "product_updates",
-        ["id", "price", "name", "description", "brand_id", "tax_status_id", F.col("arrival_ts").alias("item_time"),
-         F.col("msg_partition").alias("item_partition"), F.col("msg_offset").alias("item_offset")],
-    )
-    brands = side(
-        "brand_updates",
-        [F.col("id").alias("b_id"), F.col("name").alias("brand_name"), F.col("arrival_ts").alias("brand_time"),
-         F.col("msg_partition").alias("brand_partition"), F.col("msg_offset").alias("brand_offset")],
-    )
-    taxes = side(
-        "tax_updates",
-        [F.col("id").alias("t_id"), "state_tax", "country_tax", F.col("arrival_ts").alias("tax_time"),
-         F.col("msg_partition").alias("tax_partition"), F.col("msg_offset").alias("tax_offset")],
-    )
-    want = products.enriched(spark, sf001)
-    got = run_stream_to_memory(jobs.enrich_stream(items, brands, taxes).select(*want.columns), os.path.join(root, "ck"), "enriched_stream")
-    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
-
-
 @pytest.fixture(scope="module")
 def many_files(spark, sf001, tmp_path_factory):
     """The topics as folders of 120 files each, rows spread at random."""
     root = tmp_path_factory.mktemp("folders")
-    for name in ("cart_adds", "cart_removals", "page_views", "product_updates"):
+    for name in ("cart_adds", "cart_removals", "page_views", "product_updates", "brand_updates", "tax_updates"):
         read_table(spark, sf001, name).repartition(120, F.rand(7)).write.parquet(str(root / f"{name}.parquet"))
     return str(root)
 
@@ -318,6 +292,9 @@ def many_files(spark, sf001, tmp_path_factory):
         streams.cart_current_contents_job,
         streams.cart_changelog_stream_job,
         streams.browser_switch_stream_job,
+        streams.items_per_cart_stream_job,
+        streams.enrich_products_stream_job,
+        streams.product_window_ordered_stream_job,
     ],
 )
 def test_streams_read_folder_tables(spark, sf001, many_files, job):

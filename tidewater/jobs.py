@@ -21,6 +21,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     "merge_cart_actions": streams.merge_cart_actions_job,
     "items_per_cart": carts.items_per_cart_job,
+    "items_per_cart_stream": streams.items_per_cart_stream_job,
     "items_per_cart_window": carts.items_per_cart_window_job,
     "cart_state": carts.cart_state_job,
     "cart_state_one_cart": carts.cart_state_one_cart_job,
@@ -33,6 +34,7 @@ JOBS: dict[str, Job] = {
     "cart_abandonment": carts.cart_abandonment_job,
     "cart_adds_per_item_hourly": carts.cart_adds_per_item_hourly_job,
     "enrich_products": products.enrich_products_job,
+    "enrich_products_stream": streams.enrich_products_stream_job,
     "product_brand_join": products.product_brand_join_job,
     "enrich_products_latest": products.enrich_products_latest_job,
     "product_price_history": products.product_price_history_job,
@@ -40,6 +42,7 @@ JOBS: dict[str, Job] = {
     "unenriched_products": products.unenriched_products_job,
     "product_window_assign": products.product_window_assign_job,
     "product_window_ordered": products.product_window_ordered_job,
+    "product_window_ordered_stream": streams.product_window_ordered_stream_job,
     "browser_switch": pageviews.browser_switch_job,
     "browser_switch_nonoverlapping": pageviews.browser_switch_nonoverlapping_job,
     "browser_switch_stream": streams.browser_switch_stream_job,

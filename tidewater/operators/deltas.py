@@ -126,14 +126,26 @@ def count_per_window(df: DataFrame, key: str, time_col: str, size: str, name: st
     )
 
 
-def changelog(
-    adds: DataFrame,
-    removes: DataFrame,
+def events(adds: DataFrame, removes: DataFrame, keys: Sequence[str] = CART_KEYS, time_col: str = "arrival_ts") -> DataFrame:
+    """Adds (+1) and removes (-1) with their source and topic position.  Works on streaming inputs too."""
+    pos = ["msg_partition", "msg_offset", time_col]
+    a = adds.select(*keys, *pos, F.lit("add").alias("source"), F.lit(1).cast("bigint").alias("delta"))
+    return a.unionByName(removes.select(*keys, *pos, F.lit("remove").alias("source"), F.lit(-1).cast("bigint").alias("delta")))
+
+
+def changelog(adds: DataFrame, removes: DataFrame, keys: Sequence[str] = CART_KEYS, time_col: str = "arrival_ts") -> DataFrame:
+    """Changelog of cart contents as adds and removes are applied one at a time; see :func:`log_changes`."""
+    return log_changes(events(adds, removes, keys, time_col), keys, time_col)
+
+
+def log_changes(
+    changes: DataFrame,
     keys: Sequence[str] = CART_KEYS,
     time_col: str = "arrival_ts",
-    bucket: str = "1 minute",
+    bucket: str = "5 seconds",
+    opening: DataFrame | None = None,
 ) -> DataFrame:
-    """Changelog of cart contents as events are applied one at a time.
+    """Changelog of cart contents as :func:`events` are applied one at a time.
 
     Events are applied per (cart, item) in order of arrival time, then adds
     before removes, then topic position.  A line is visible while its total is
@@ -143,14 +155,14 @@ def changelog(
 
     The running total is computed with :func:`running_aggregate`, split by
     ``bucket`` of arrival time, so one very busy line does not serialize the
-    job.
+    job.  ``opening`` holds the totals that lines start from (zero if absent).
     """
-    pos = ["msg_partition", "msg_offset", time_col]
-    a = adds.select(*keys, *pos, F.lit("add").alias("source"), F.lit(1).cast("bigint").alias("delta"))
-    r = removes.select(*keys, *pos, F.lit("remove").alias("source"), F.lit(-1).cast("bigint").alias("delta"))
-    events = a.unionByName(r).withColumn("_bucket", floor_time(time_col, bucket))
+    if opening is not None:  # applied like an event before all others: no time and the smallest source name
+        start = opening.select(*keys, F.lit("").alias("source"), F.col("quantity").alias("delta"))
+        changes = changes.unionByName(start, allowMissingColumns=True)
+    changes = changes.withColumn("_bucket", floor_time(time_col, bucket))
     order = [F.col(time_col), F.col("source"), F.col("msg_partition"), F.col("msg_offset")]
-    run = running_aggregate(events, keys, "_bucket", order, "delta", "_total", how="sum")
+    run = running_aggregate(changes, keys, "_bucket", order, "delta", "_total", how="sum")
     new = F.col("_total")
     old = F.col("_total") - F.col("delta")
     entry = F.struct
@@ -160,7 +172,7 @@ def changelog(
         (old > 0) & (new > 0),
         F.array(entry(F.lit("-U").alias("op"), old.alias("q")), entry(F.lit("+U").alias("op"), new.alias("q"))),
     ).when((old > 0) & (new <= 0), F.array(entry(F.lit("-D").alias("op"), old.alias("q"))))
-    exploded = run.where(ops.isNotNull()).select(
+    exploded = run.where(ops.isNotNull() & (F.col("source") != "")).select(
         "source", "msg_partition", "msg_offset", *keys, F.col(time_col).alias("event_time"), F.explode(ops).alias("c")
     )
     return exploded.select(

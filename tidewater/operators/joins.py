@@ -108,7 +108,7 @@ def asof_join(
     right_time: str,
     right_cols: Sequence[str],
     tiebreak: Sequence[str] = (),
-    bucket: str = "1 minute",
+    bucket: str = "5 seconds",
 ) -> DataFrame:
     """Each left row with the latest right row of the same key at or before its time (or nulls).
 

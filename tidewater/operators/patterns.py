@@ -49,8 +49,9 @@ def _ordered_pairs(
         .withColumn("_ghost", F.lit(True))
     )
     order = [F.col(time_col).asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in tiebreak]
-    w = Window.partitionBy(key, "_bkt").orderBy(*order)
-    both = real.unionByName(lookahead)
+    # one column that is never null: later steps and joins can share the window's partitioning
+    w = Window.partitionBy("_place").orderBy(*order)
+    both = real.unionByName(lookahead).withColumn("_place", F.struct(key, "_bkt"))
     paired = (
         both.withColumn("_next_value", F.lead(value).over(w))
         .withColumn("_next_time", F.lead(time_col).over(w))
@@ -84,7 +85,7 @@ def adjacent_change(
     tiebreak: Sequence[str] = ("arrival_ts", "browser", "url"),
     value: str = "browser",
     within: str = "1 second",
-    bucket: str = "1 minute",
+    bucket: str = "10 seconds",
     names: Sequence[str] = ("browser1", "browser2", "ts1", "ts2"),
 ) -> DataFrame:
     """Every A-then-B pair per key where ``value`` changes and B is under ``within`` after A.
@@ -103,17 +104,18 @@ def adjacent_change_nonoverlapping(
     tiebreak: Sequence[str] = ("arrival_ts", "browser", "url"),
     value: str = "browser",
     within: str = "1 second",
-    bucket: str = "1 minute",
+    bucket: str = "10 seconds",
     names: Sequence[str] = ("browser1", "browser2", "ts1", "ts2"),
 ) -> DataFrame:
     """Like :func:`adjacent_change`, but scanning resumes after each match's B."""
     flagged, order = _ordered_pairs(df, key, time_col, tiebreak, value, within, bucket)
-    w = Window.partitionBy(key, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     staged = flagged.withColumn("_last_miss", F.max(F.when(~F.col("_match"), F.col("_rn"))).over(w))
 
-    per_bucket = flagged.groupBy(key, "_bkt").agg(
+    per_bucket = flagged.groupBy("_place").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.when(~F.col("_match"), F.col("_rn"))).alias("_miss")
     )
+    per_bucket = per_bucket.select("_place.*", "_n", "_miss")
     full = F.col("_miss").isNull()
     per_bucket = per_bucket.withColumn("_full", full).withColumn(
         "_trail", F.col("_n") - F.coalesce(F.col("_miss"), F.lit(0))
@@ -122,16 +124,14 @@ def adjacent_change_nonoverlapping(
     upto = Window.partitionBy(key).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_bucket = per_bucket.withColumn("_fsum", F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(0)).over(upto))
     carry = per_bucket.select(
-        key,
-        "_bkt",
+        F.struct(key, "_bkt").alias("_place"),
         (
             F.coalesce(F.last(F.when(~F.col("_full"), F.col("_trail")), ignorenulls=True).over(prior), F.lit(0))
             + F.coalesce(F.sum(F.when(F.col("_full"), F.col("_n")).otherwise(0)).over(prior), F.lit(0))
             - F.coalesce(F.last(F.when(~F.col("_full"), F.col("_fsum")), ignorenulls=True).over(prior), F.lit(0))
         ).alias("_carry"),
     )
-    cond = staged[key].eqNullSafe(carry[key]) & (staged["_bkt"] == carry["_bkt"])
-    joined = staged.where(F.col("_match")).join(carry, cond, "left").select(staged["*"], carry["_carry"])
+    joined = staged.where(F.col("_match")).join(carry, "_place", "left")
     position = F.when(F.col("_last_miss").isNull(), F.col("_rn") + F.coalesce(F.col("_carry"), F.lit(0))).otherwise(
         F.col("_rn") - F.col("_last_miss")
     )

@@ -97,7 +97,7 @@ def running_aggregate(
     return joined.select(*df.columns, combine(F.col("_carry"), F.col("_inner")).alias(out))
 
 
-def previous_row(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str], cols: Sequence[str], out: str, bucket: str = "1 minute") -> DataFrame:
+def previous_row(df: DataFrame, keys: Sequence[str], time_col: str, tiebreak: Sequence[str], cols: Sequence[str], out: str, bucket: str = "5 seconds") -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the row just before, per key, in (time, tiebreak) order.
 
     The latest earlier row is the running maximum of (time, tiebreak, cols)

@@ -22,8 +22,24 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_updates")
 
 
-def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "brand_updates").select(
+def item_side(updates: DataFrame) -> DataFrame:
+    """Product records as the enrichment joins them."""
+    return updates.select(
+        "id",
+        "price",
+        "name",
+        "description",
+        "brand_id",
+        "tax_status_id",
+        F.col("arrival_ts").alias("item_time"),
+        F.col("msg_partition").alias("item_partition"),
+        F.col("msg_offset").alias("item_offset"),
+    )
+
+
+def brand_side(updates: DataFrame) -> DataFrame:
+    """Brand records as the enrichment joins them."""
+    return updates.select(
         F.col("id").alias("b_id"),
         F.col("name").alias("brand_name"),
         F.col("arrival_ts").alias("brand_time"),
@@ -32,8 +48,9 @@ def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _taxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tax_updates").select(
+def tax_side(updates: DataFrame) -> DataFrame:
+    """Tax records as the enrichment joins them."""
+    return updates.select(
         F.col("id").alias("t_id"),
         "state_tax",
         "country_tax",
@@ -43,6 +60,14 @@ def _taxes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _brands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return brand_side(read_table(spark, data_dir, "brand_updates"))
+
+
+def _taxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tax_side(read_table(spark, data_dir, "tax_updates"))
+
+
 def product_brand_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (product, brand) pair with the same brand key arriving within a minute of each other."""
     items = _items(spark, data_dir).select(
@@ -70,17 +95,7 @@ FROM product_updates p JOIN brand_updates b
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products joined to brands, then to tax statuses, both bands measured from the product."""
-    items = _items(spark, data_dir).select(
-        "id",
-        "price",
-        "name",
-        "description",
-        "brand_id",
-        "tax_status_id",
-        F.col("arrival_ts").alias("item_time"),
-        F.col("msg_partition").alias("item_partition"),
-        F.col("msg_offset").alias("item_offset"),
-    )
+    items = item_side(_items(spark, data_dir))
     with_brand = joins.band_join(items, _brands(spark, data_dir), "brand_id", "b_id", "item_time", "brand_time", BAND)
     with_tax = joins.band_join(with_brand, _taxes(spark, data_dir), "tax_status_id", "t_id", "item_time", "tax_time", BAND)
     return with_tax.select(

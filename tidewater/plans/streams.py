@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.time import micros
+from tidewater.operators import deltas
+from tidewater.plans import products
 from tidewater.plans.carts import merged_actions
 from tidewater.session import job_dir
 from tidewater.sources.sinks import read_topic, topic_records, write_topic
@@ -21,13 +22,22 @@ from tidewater.sources.topics import (
     PRODUCT_COLUMNS,
     PRODUCT_KEY,
     PRODUCT_VALUE,
+    SCHEMAS,
     read_table,
     stream_table,
     table_path,
 )
-from tidewater.streaming import jobs, stateful
+from tidewater.streaming import jobs
 
 POSITION_HEADERS = {"msg_partition": T.IntegerType(), "msg_offset": T.LongType()}
+ENRICHED_VALUE = T.StructType(
+    [
+        *(f for f in PRODUCT_VALUE.fields if f.name in ("price", "name", "description")),
+        T.StructField("brand_name", T.StringType()),
+        *(f for f in SCHEMAS["tax_updates"].fields if f.name in ("state_tax", "country_tax")),
+    ]
+)
+ENRICHED_HEADERS = {f"{side}_{part}": kind for side in ("item", "brand", "tax") for part, kind in (("partition", T.IntegerType()), ("offset", T.LongType()))}
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,9 +101,7 @@ def pageview_tumble_count_job(spark: SparkSession, data_dir: str, run: str | Non
     root = job_dir(spark, "pageview_tumble_count", run)
     views = _stream(spark, data_dir, "page_views").where(F.col("ts").isNotNull()).withWatermark("ts", "5 seconds")
     counts = views.groupBy(F.window("ts", "1 second").start.alias("window_start")).agg(F.count("url").alias("view_count"))
-    return jobs.maintain_aggregate(
-        spark, counts, ["window_start"], ["view_count"], root + "/log", root + "/checkpoint", "pageview_tumble_count"
-    )
+    return jobs.maintain_aggregate(spark, counts, ["window_start"], ["view_count"], root, "pageview_tumble_count")
 
 
 def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -111,32 +119,43 @@ def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str, run: st
 def cart_current_contents_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Current cart contents maintained from the two topics as a stream, lines at zero removed."""
     root = job_dir(spark, "cart_current_contents", run)
-    return jobs.maintain_cart_contents(
-        spark,
-        _stream(spark, data_dir, "cart_adds"),
-        _stream(spark, data_dir, "cart_removals"),
-        root + "/log",
-        root + "/checkpoint",
-        root + "/snapshot",
-    )
+    return jobs.maintain_cart_contents(spark, _stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"), root)
+
+
+def items_per_cart_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Number of items ever added to each cart, kept up to date as adds arrive."""
+    counts = deltas.count_per_key(_stream(spark, data_dir, "cart_adds"), "cart_id")
+    root = job_dir(spark, "items_per_cart_stream", run)
+    return jobs.maintain_aggregate(spark, counts, ["cart_id"], ["item_count"], root, "items_per_cart")
 
 
 def cart_changelog_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The cart contents changelog, produced continuously from the two topics."""
-    table = job_dir(spark, "cart_changelog_stream", run)
-    log = stateful.changelog_stream(
-        _stream(spark, data_dir, "cart_adds"),
-        _stream(spark, data_dir, "cart_removals"),
-    )
-    return jobs.append_to_table(log, table, table + "-checkpoint", "cart_changelog_stream")
+    root = job_dir(spark, "cart_changelog_stream", run)
+    return jobs.maintain_changelog(spark, _stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"), root)
 
 
 def browser_switch_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Quick browser changes per user, detected on the page view stream under a 5-second watermark."""
-    table = job_dir(spark, "browser_switch_stream", run)
-    views = _stream(spark, data_dir, "page_views")
-    matches = stateful.adjacent_change_stream(views, micros("1 second"), "5 seconds")
-    return jobs.append_to_table(matches, table, table + "-checkpoint", "browser_switch_stream")
+    root = job_dir(spark, "browser_switch_stream", run)
+    return jobs.find_switches(spark, _stream(spark, data_dir, "page_views"), root, ended=True)
+
+
+def product_window_ordered_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Product records released as their 10-minute arrival windows close, by window and then by product id."""
+    root = job_dir(spark, "product_window_ordered_stream", run)
+    items = _stream(spark, data_dir, "product_updates")
+    return jobs.release_ordered(spark, items, "arrival_ts", "10 minutes", ["id", "msg_partition", "msg_offset"], root, ended=True)
+
+
+def enrich_products_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Products enriched as brand and tax records arrive within a minute of them, published to a topic keyed by id."""
+    topic = job_dir(spark, "enrich_products_stream", run)
+    items, brands, taxes = (_stream(spark, data_dir, name) for name in ("product_updates", "brand_updates", "tax_updates"))
+    rows = jobs.enrich_stream(products.item_side(items), products.brand_side(brands), products.tax_side(taxes))
+    value_cols = [f.name for f in ENRICHED_VALUE.fields]
+    jobs.append_to_table(topic_records(rows, ["id"], value_cols, header_cols=list(ENRICHED_HEADERS)), topic, topic + "-checkpoint", "enrich_products")
+    return read_topic(spark, topic, PRODUCT_KEY, ENRICHED_VALUE, ENRICHED_HEADERS).drop("topic_partition")
 
 
 def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3, run: str | None = None) -> DataFrame:

@@ -84,6 +84,9 @@ def read_loaded(spark: SparkSession, path: str, schema: T.StructType | None = No
     return reader.parquet(path)
 
 
+TOPIC_RECORD = "key binary, value binary, headers array<struct<key: string, value: binary>>, partition int"
+
+
 def json_bytes(cols: Sequence[str]) -> Column:
     """A JSON object of ``cols`` as message bytes (nulls written as null)."""
     return F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).cast("binary")
@@ -166,7 +169,7 @@ def read_topic(
     header_types: dict[str, T.DataType] | None = None,
 ) -> DataFrame:
     """Read a JSON-keyed topic folder: key columns first, then value columns."""
-    raw = spark.read.parquet(path)
+    raw = spark.read.schema(TOPIC_RECORD).parquet(path)
     cols = [F.col("k.*"), F.col("v.*")]
     hdr = F.map_from_entries("headers")
     extra = [F.element_at(hdr, F.lit(name)).cast("string").cast(t).alias(name) for name, t in (header_types or {}).items()]

@@ -12,15 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tidewater.functions.time import back, micros
+from tidewater.functions.time import micros
 from tidewater.operators import deltas
 from tidewater.operators.joins import band_join_stream
+from tidewater.operators.patterns import adjacent_change
+from tidewater.operators.windows import assign_tumble
 from tidewater.sources.sinks import topic_records
+from tidewater.streaming import stateful
 from tidewater.streaming.runner import run_available
-from tidewater.streaming.updating import compact, current, log_updates
+from tidewater.streaming.updating import BATCH, compact, current, log_updates, read_log
 
 
 def append_to_table(stream: DataFrame, table: str, checkpoint: str, name: str | None = None) -> DataFrame:
@@ -50,40 +54,66 @@ def merge_actions_to_topic(adds: DataFrame, removes: DataFrame, topic: str, chec
     append_to_table(records, topic, checkpoint, name)
 
 
-def maintain_cart_contents(spark: SparkSession, adds: DataFrame, removes: DataFrame, log: str, checkpoint: str, snapshot: str | None = None) -> DataFrame:
-    """Keep the current contents of every cart as the two streams arrive.
-
-    The stream keeps each line's running total in state (negative totals
-    included, so a remove before its add cancels it) and logs every changed
-    total.  The current table is the newest total per line with the lines at
-    zero or below left out, so lines retract even though update mode never
-    emits deletes.  With ``snapshot``, the log is compacted into it after the
-    run.
-    """
-    totals = deltas.totals(deltas.weighted(adds, removes))
-    run_available(totals.writeStream.outputMode("update").foreachBatch(log_updates(log)), checkpoint, "cart_current_contents")
-    if snapshot is not None:
-        compact(spark, log, snapshot, deltas.CART_KEYS, ["quantity"], totals.schema)
-    return current(spark, log, deltas.CART_KEYS, ["quantity"], F.col("quantity") > 0, snapshot, totals.schema)
-
-
 def maintain_aggregate(
     spark: SparkSession,
     aggregate: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    log: str,
-    checkpoint: str,
+    root: str,
     name: str,
+    visible: Column | None = None,
 ) -> DataFrame:
-    """Run a streaming aggregate in update mode into a log and return its current rows.
+    """Run a streaming aggregate in update mode and return its current rows.
 
     Every changed row of every micro-batch is logged under its batch id; the
     current result is the newest row per key, so a restart that resumes from
-    the checkpoint neither double counts nor loses a change.
+    the checkpoint neither double counts nor loses a change.  After the run the
+    log is folded into a snapshot, so reads don't grow with the history.
+    ``visible`` hides rows, which is how a result retracts although update mode
+    never emits deletes.
+    """
+    log, snapshot = root + "/log", root + "/snapshot"
+    run_available(aggregate.writeStream.outputMode("update").foreachBatch(log_updates(log)), root + "/checkpoint", name)
+    compact(spark, log, snapshot, keys, values, aggregate.schema)
+    return current(spark, log, keys, values, visible, snapshot, aggregate.schema)
+
+
+def maintain_cart_contents(spark: SparkSession, adds: DataFrame, removes: DataFrame, root: str) -> DataFrame:
+    """Keep the current contents of every cart as the two streams arrive.
+
+    Totals may be negative, so a remove before its add cancels it; lines at
+    zero or below are hidden.
+    """
+    totals = deltas.totals(deltas.weighted(adds, removes))
+    return maintain_aggregate(spark, totals, deltas.CART_KEYS, ["quantity"], root, "cart_current_contents", F.col("quantity") > 0)
+
+
+def maintain_changelog(spark: SparkSession, adds: DataFrame, removes: DataFrame, root: str) -> DataFrame:
+    """Log every change of cart contents as the two streams arrive; return the whole log."""
+    table, totals, snapshot = root + "/changes", root + "/totals", root + "/snapshot"
+    events = deltas.events(adds, removes)
+    run_available(events.writeStream.foreachBatch(stateful.log_changes_to(table, totals, snapshot)), root + "/checkpoint", "cart_changelog")
+    compact(spark, totals, snapshot, deltas.CART_KEYS, ["quantity"], deltas.totals(events).schema)
+    return read_log(spark, table, deltas.log_changes(empty_like(spark, events)).schema).drop(BATCH)
+
+
+def find_switches(spark: SparkSession, views: DataFrame, root: str, within: str = "1 second", delay: str = "5 seconds", ended: bool = False) -> DataFrame:
+    """Each user's quick browser changes, as far as the watermark has come.
+
+    With ``ended`` the result also covers the rows still waiting for it.  They
+    keep waiting, so a later run with more input finds the right partners.
     """
-    run_available(aggregate.writeStream.outputMode("update").foreachBatch(log_updates(log)), checkpoint, name)
-    return current(spark, log, keys, values, schema=aggregate.schema)
+    table, state = root + "/matches", root + "/waiting"
+    rows = views.select("user_id", "browser", "url", "ts", "arrival_ts")
+    run_available(rows.writeStream.foreachBatch(stateful.switches_to(table, state, within, delay)), root + "/checkpoint", "browser_switch")
+    found = read_log(spark, table, adjacent_change(empty_like(spark, rows)).schema).drop(BATCH)
+    rest = stateful.waiting_switches(spark, state, within, delay) if ended else None
+    return found if rest is None else found.unionByName(rest)
+
+
+def empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """An empty table with a stream's columns."""
+    return spark.createDataFrame([], stream.schema)
 
 
 def closed_window_counts(stream: DataFrame, event_col: str, window: str, delay: str, value: str, name: str = "view_count") -> DataFrame:
@@ -98,48 +128,20 @@ def closed_window_counts(stream: DataFrame, event_col: str, window: str, delay:
 
 
 def release_ordered(
-    stream: DataFrame,
-    time_col: str,
-    size: str,
-    order: Sequence[str],
-    table: str,
-    checkpoint: str,
-    delay: str = "0 seconds",
-    name: str = "ordered_release",
-) -> None:
-    """Release rows ordered by tumbling window of ``time_col``, then ``order``, as windows close.
-
-    Streams cannot be sorted, so rows are held in state grouped by (window,
-    all columns) with a count, which append mode releases once the watermark
-    closes the window.  Each micro-batch restores duplicates, sorts its rows
-    and writes them under its batch id with their position in the batch;
-    windows close in time order, so reading batches in order gives the
-    ordered stream.
+    spark: SparkSession, stream: DataFrame, time_col: str, size: str, order: Sequence[str], root: str, delay: str = "5 seconds", ended: bool = False
+) -> DataFrame:
+    """Rows in the order of closed windows of ``time_col``, then ``order``, with their position.
+
+    A window's rows are written together once the watermark closes it.  With
+    ``ended`` the result also covers the windows still open, which are not
+    written: a later run may add to them.
     """
-    cols = [c for c in stream.columns if c != time_col]
-    keyed = stream.withColumn("_t", F.unix_micros(F.col(time_col))).withWatermark(time_col, delay)
-    held = keyed.groupBy(F.window(time_col, size).alias("w"), "_t", *cols).agg(F.count(F.lit(1)).alias("_n"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            F.timestamp_micros("_t").alias(time_col),
-            *cols,
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            back(F.col("w.end"), micros("1 millisecond")).alias("window_time"),
-            F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one"),
-        ).drop("_one")
-        ordered = rows.orderBy("window_time", *[F.col(c).asc_nulls_first() for c in order])
-        (
-            ordered.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .withColumn("batch_position", F.monotonically_increasing_id())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
-
-    run_available(held.writeStream.outputMode("append").foreachBatch(write), checkpoint, name)
+    table, state = root + "/released", root + "/waiting"
+    run_available(stream.writeStream.foreachBatch(stateful.ordered_to(table, state, time_col, size, order, delay)), root + "/checkpoint", "ordered_release")
+    schema = assign_tumble(empty_like(spark, stream), time_col, size).schema
+    released = read_log(spark, table, T.StructType([T.StructField("row_position", T.LongType()), *schema.fields])).drop(BATCH)
+    rest = stateful.waiting_in_order(spark, state, time_col, size, order) if ended else None
+    return released if rest is None else released.unionByName(rest)
 
 
 def open_windows(spark: SparkSession, checkpoint: str, name: str = "view_count") -> DataFrame:

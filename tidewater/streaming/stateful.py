@@ -1,239 +1,122 @@
-"""Stateful stream operators that Spark's built-in aggregates cannot express.
-
-* :func:`changelog_stream` emits the insert / update / delete changelog of
-  cart contents per (cart, item), keeping each line's running total in state.
-* :func:`adjacent_change_stream` finds consecutive events per key whose value
-  changes within a bound.  Streams reject ``lead`` / ``lag``, so each key
-  buffers its rows, releases those at or below the event-time watermark in
-  order, and carries the last released row to pair with the next one.  Rows
-  older than the last released one arrive too late and are dropped, as in any
-  watermarked pattern match.
-
-Both run as ``transformWithStateInPandas`` over hash buckets of their keys,
-with one map-state entry per key in the RocksDB state store (checkpointed, so
-restarts resume).  Python is called once per bucket and micro-batch instead
-of once per key, and a key's entry is read and written only when the key has
-new rows, so a busy key costs one entry, never the whole state.
+"""Stream operators that need more than an aggregate, run on each micro-batch.
+
+* :func:`log_changes_to` emits the insert / update / delete changelog of cart
+  contents.  The total of every line is kept as an update log, and the lines
+  that a micro-batch touches start from there.
+* :func:`switches_to` finds consecutive events per key whose value changes
+  within a bound, :func:`ordered_to` releases rows in the order of closed
+  windows.  Both let rows wait until the watermark (newest event time minus a
+  delay) has passed them; rows that arrive behind it are too late and dropped.
+
+Each returns a function for ``foreachBatch`` that applies the batch operator to
+the new rows and what earlier micro-batches left, so a busy key is split by
+time as in a batch job.  Results and what is left are written under the id of
+the micro-batch: a repeated one reads the same state and replaces its own files.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-CHANGELOG_SCHEMA = (
-    "source string, msg_partition int, msg_offset bigint, op string, cart_id bigint, item_id bigint, "
-    "quantity bigint, event_time timestamp"
-)
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# hash buckets of keys: the most groups a micro-batch can spread over, and the
-# number of Python calls per micro-batch; raise it for a bigger cluster when a
-# checkpoint is first created (it is part of the state key)
-DEFAULT_BUCKETS = 256
-_CHANGELOG_COLS = ["source", "msg_partition", "msg_offset", "op", "cart_id", "item_id", "quantity", "event_time"]
-
-
-def _empty_changelog() -> pd.DataFrame:
-    """A changelog frame with no rows but the output column types."""
-    types = {
-        "source": object, "msg_partition": "int32", "msg_offset": "int64", "op": object,
-        "cart_id": "Int64", "item_id": "Int64", "quantity": "int64", "event_time": "datetime64[us, UTC]",
-    }
-    return pd.DataFrame({c: pd.Series([], dtype=types[c]) for c in _CHANGELOG_COLS})
-
-
-class CartChangelog(StatefulProcessor):
-    """Per hash bucket of lines: a map from (cart_id, item_id) to the line's total.
-
-    A bucket's new events are sorted in application order; each touched line
-    reads its total once, the running totals and the ops are computed with
-    vectorized pandas, and each touched line writes its total back once.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.totals = handle.getMapState("totals", "cart_id bigint, item_id bigint", "total bigint")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        ev = pd.concat(list(rows), ignore_index=True)
-        ev["_c"] = ev["cart_id"].astype("Int64")
-        ev["_i"] = ev["item_id"].astype("Int64")
-        ev = ev.sort_values(["_c", "_i", "arrival_ts", "source", "msg_partition", "msg_offset"], kind="mergesort", na_position="first")
-        line = ev.groupby(["_c", "_i"], dropna=False, sort=False)
-        first = line.ngroup()
-        starts = {}
-        for g, (c, i) in enumerate(line.size().index):
-            k = (None if pd.isna(c) else int(c), None if pd.isna(i) else int(i))
-            v = self.totals.getValue(k)
-            starts[g] = (k, 0 if v is None else int(v[0]))
-        base = first.map(lambda g: starts[g][1]).to_numpy()
-        new = base + line["delta"].cumsum().to_numpy()
-        old = new - ev["delta"].to_numpy()
-        out = []
-        cols = {"source": ev["source"].to_numpy(), "msg_partition": ev["msg_partition"].to_numpy(),
-                "msg_offset": ev["msg_offset"].to_numpy(), "cart_id": ev["_c"].to_numpy(), "item_id": ev["_i"].to_numpy(),
-                "event_time": ev["arrival_ts"].to_numpy()}
-        for op, mask, qty in (
-            ("+I", (old <= 0) & (new > 0), new),
-            ("-U", (old > 0) & (new > 0), old),
-            ("+U", (old > 0) & (new > 0), new),
-            ("-D", (old > 0) & (new <= 0), old),
-        ):
-            if mask.any():
-                part = pd.DataFrame({c: v[mask] for c, v in cols.items()})
-                part["op"] = op
-                part["quantity"] = qty[mask]
-                part["_seq"] = pd.Series(range(len(ev)))[mask].to_numpy() * 2 + (1 if op == "+U" else 0)
-                out.append(part)
-        last = pd.Series(new).groupby(first.to_numpy()).last()
-        for g, total in last.items():
-            self.totals.updateValue(starts[g][0], (int(total),))
-        if not out:
-            yield _empty_changelog()
-            return
-        res = pd.concat(out, ignore_index=True).sort_values("_seq", kind="mergesort")
-        yield res[_CHANGELOG_COLS]
-
-    def close(self) -> None:
-        pass
-
-
-def changelog_stream(adds: DataFrame, removes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Cart contents changelog from two event streams (append output).
-
-    Lines are grouped into ``buckets`` hash buckets, each holding a map of
-    line totals in the RocksDB state store, so the per-group cost is paid
-    per bucket and a line's state is touched only when it has new events.
-    The bucket is part of the state key: keep ``buckets`` fixed for the life
-    of a checkpoint.
-    """
-    spark = adds.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    pos = ["cart_id", "item_id", "msg_partition", "msg_offset", "arrival_ts"]
-    events = adds.select(*pos, F.lit("add").alias("source"), F.lit(1).cast("bigint").alias("delta")).unionByName(
-        removes.select(*pos, F.lit("remove").alias("source"), F.lit(-1).cast("bigint").alias("delta"))
-    )
-    bucketed = events.withColumn("_bucket", F.pmod(F.xxhash64("cart_id", "item_id"), F.lit(buckets)))
-    return bucketed.groupBy("_bucket").transformWithStateInPandas(CartChangelog(), CHANGELOG_SCHEMA, "append", "None")
-
-
-MATCH_SCHEMA = "user_id string, browser1 string, browser2 string, ts1 timestamp, ts2 timestamp"
-_MATCH_COLS = ["user_id", "browser1", "browser2", "ts1", "ts2"]
-
-
-def _sort_key(r: list):
-    """Order by ts, arrival_ts, browser, url with nulls first."""
-    return tuple((v is not None, v if v is not None else "") for v in r)
-
-
-def _release(user, buffered: list, last: list | None, wm_us: int, within_us: int, out: list) -> tuple[list, list | None]:
-    """Release buffered rows at or below the watermark in order, pairing each with the one before."""
-    ready = sorted((r for r in buffered if r[0] <= wm_us), key=_sort_key)
-    keep = [r for r in buffered if r[0] > wm_us]
-    for r in ready:
-        if last is not None and r[0] < last[0]:
-            continue  # a later row was already released: this one is too late
-        if last is not None and last[2] is not None and r[2] is not None and last[2] != r[2] and r[0] - last[0] < within_us:
-            out.append((user, last[2], r[2], last[0], r[0]))
-        last = r
-    return keep, last
-
-
-def _matches_frame(out: list) -> pd.DataFrame:
-    frame = pd.DataFrame(out, columns=_MATCH_COLS)
-    for c in ("ts1", "ts2"):
-        frame[c] = pd.to_datetime(frame[c], unit="us", utc=True)
-    return frame
-
-
-class BrowserSwitch(StatefulProcessor):
-    """Per hash bucket of users: each user's buffered rows and last released row.
-
-    New rows are buffered; rows at or below the watermark are released in
-    order and paired with the row released before them.  A bucket keeps one
-    event-time timer at its earliest buffered time, so quiet users are still
-    released once the watermark passes their rows.
-    """
-
-    def __init__(self, within_us: int) -> None:
-        self.within_us = within_us
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.users = handle.getMapState("users", "user_id string", "buffer string, last string")
-
-    def _store(self, user, keep: list, last: list | None) -> None:
-        self.users.updateValue((user,), (json.dumps(keep), json.dumps(last) if last is not None else None))
-
-    def _arm(self, earliest_us: int | None) -> None:
-        for t in list(self.handle.listTimers()):
-            self.handle.deleteTimer(t)
-        if earliest_us is not None:
-            self.handle.registerTimer(earliest_us // 1000)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
-        df = pd.concat(list(rows), ignore_index=True)
-        df["ts_us"] = df["ts"].astype("int64") // 1000
-        df["arrival_us"] = df["arrival_ts"].astype("int64") // 1000
-        out: list = []
-        earliest = None
-        for user, g in df.groupby("user_id", dropna=False, sort=False):
-            user = None if pd.isna(user) else user
-            saved = self.users.getValue((user,))
-            buffered = json.loads(saved[0]) if saved else []
-            last = json.loads(saved[1]) if saved and saved[1] else None
-            for r in g[["ts_us", "arrival_us", "browser", "url"]].itertuples(index=False):
-                browser = None if pd.isna(r.browser) else r.browser
-                buffered.append([int(r.ts_us), int(r.arrival_us), browser, None if pd.isna(r.url) else r.url])
-            keep, last = _release(user, buffered, last, wm_us, self.within_us, out)
-            self._store(user, keep, last)
-            if keep:
-                low = min(r[0] for r in keep)
-                earliest = low if earliest is None else min(earliest, low)
-        pending = [t * 1000 for t in self.handle.listTimers()]
-        if pending:
-            earliest = min([earliest, *pending]) if earliest is not None else min(pending)
-        self._arm(earliest)
-        yield _matches_frame(out)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        wm_us = timerValues.getCurrentWatermarkInMs() * 1000
-        out: list = []
-        earliest = None
-        entries = list(self.users.iterator())
-        for (user,), (buf, last_text) in entries:
-            buffered = json.loads(buf) if buf else []
-            if not buffered:
-                continue
-            last = json.loads(last_text) if last_text else None
-            keep, last = _release(user, buffered, last, wm_us, self.within_us, out)
-            self._store(user, keep, last)
-            if keep:
-                low = min(r[0] for r in keep)
-                earliest = low if earliest is None else min(earliest, low)
-        self._arm(earliest)
-        yield _matches_frame(out)
-
-    def close(self) -> None:
-        pass
-
-
-def adjacent_change_stream(
-    views: DataFrame, within_us: int = 1_000_000, delay: str = "5 seconds", buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Per user, consecutive views whose browser changes within ``within_us``, on a watermarked stream.
-
-    Users are grouped into ``buckets`` hash buckets; keep it fixed for the
-    life of a checkpoint.
-    """
-    views.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    wm = views.where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    bucketed = wm.select("user_id", "browser", "url", "ts", "arrival_ts", F.pmod(F.xxhash64("user_id"), F.lit(buckets)).alias("_bucket"))
-    return bucketed.groupBy("_bucket").transformWithStateInPandas(BrowserSwitch(within_us), MATCH_SCHEMA, "append", "EventTime")
+from pyspark.sql import types as T
+
+from tidewater.functions.time import micros
+from tidewater.operators import deltas
+from tidewater.operators.ordering import with_position
+from tidewater.operators.patterns import adjacent_change
+from tidewater.operators.scan import null_safe_join_condition
+from tidewater.operators.windows import assign_tumble
+from tidewater.streaming.updating import HORIZON, current, latest_snapshot, log_updates
+
+Step = Callable[[DataFrame, int], None]
+START = -(1 << 62)  # before any event time
+RELEASED = "_released"
+
+
+def log_changes_to(table: str, totals: str, snapshot: str, keys: Sequence[str] = deltas.CART_KEYS) -> Step:
+    """Write the changelog of a stream of :func:`tidewater.operators.deltas.events` to ``table``."""
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        touched = batch.select(*keys).distinct()
+        schema = deltas.totals(batch, keys).schema
+        known = current(batch.sparkSession, totals, keys, ["quantity"], snapshot=snapshot, schema=schema, before=batch_id)
+        opening = known.join(touched, null_safe_join_condition(known, touched, keys), "left_semi")
+        log_updates(table)(deltas.log_changes(batch, keys, opening=opening), batch_id)
+        both = opening.withColumnRenamed("quantity", "delta").unionByName(batch.select(*keys, "delta"))
+        log_updates(totals)(deltas.totals(both, keys), batch_id)
+
+    return step
+
+
+def _waiting(spark: SparkSession, state: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows that the micro-batch before ``batch_id`` left."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{state}/{HORIZON}={batch_id - 1}")
+
+
+def _watermark(rows: DataFrame, time_col: str, delay: str) -> int:
+    """Newest event time minus the delay; the newest row always waits, so the state alone tells it."""
+    newest = rows.agg(F.max(F.unix_micros(time_col))).first()[0]
+    return START if newest is None else newest - micros(delay)
+
+
+def switches_to(table: str, state: str, within: str = "1 second", delay: str = "5 seconds", time_col: str = "ts") -> Step:
+    """Write each key's quick value changes to ``table`` once the watermark has passed both events."""
+    at = F.unix_micros(time_col)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        waiting = _waiting(batch.sparkSession, state, batch_id, batch.schema)
+        passed = _watermark(waiting, time_col, delay)
+        rows = waiting.unionByName(batch.where(at > passed))
+        upto = _watermark(rows, time_col, delay)
+        found = adjacent_change(rows.where(at <= upto), time_col=time_col, within=within)
+        log_updates(table)(found.where(F.unix_micros("ts2") > passed), batch_id)
+        # rows that may still be the first of a pair wait on
+        rows.where(at > upto - micros(within)).write.mode("overwrite").parquet(f"{state}/{HORIZON}={batch_id}")
+
+    return step
+
+
+def waiting_switches(spark: SparkSession, state: str, within: str = "1 second", delay: str = "5 seconds", time_col: str = "ts") -> DataFrame | None:
+    """The changes among the rows still waiting, for an input that has ended."""
+    rows, _ = latest_snapshot(spark, state)
+    if rows is None:
+        return None
+    return adjacent_change(rows, time_col=time_col, within=within).where(F.unix_micros("ts2") > _watermark(rows, time_col, delay))
+
+
+def _in_order(rows: DataFrame, time_col: str, size: str, order: Sequence[str], released: int) -> DataFrame:
+    sort = [F.col("window_time"), *(F.col(c).asc_nulls_first() for c in order)]
+    placed = with_position(assign_tumble(rows.drop(RELEASED), time_col, size), sort)
+    return placed.withColumn("row_position", F.col("row_position") + released)
+
+
+def ordered_to(table: str, state: str, time_col: str, size: str, order: Sequence[str], delay: str = "5 seconds") -> Step:
+    """Write rows to ``table`` as their windows close, ordered by window and ``order``, with a running position."""
+    at, length = F.unix_micros(time_col), micros(size)
+    end = at - F.pmod(at, F.lit(length)) + length
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn(RELEASED, F.lit(None).cast("long"))
+        waiting = _waiting(batch.sparkSession, state, batch_id, batch.schema)
+        passed = _watermark(waiting, time_col, delay)
+        released = waiting.agg(F.max(RELEASED)).first()[0] or 0
+        rows = waiting.unionByName(batch.where(end > passed))
+        upto = _watermark(rows, time_col, delay)
+        closed = rows.where(end <= upto)
+        log_updates(table)(_in_order(closed, time_col, size, order, released), batch_id)
+        left = rows.where(end > upto).withColumn(RELEASED, F.lit(released + closed.count()).cast("long"))
+        left.write.mode("overwrite").parquet(f"{state}/{HORIZON}={batch_id}")
+
+    return step
+
+
+def waiting_in_order(spark: SparkSession, state: str, time_col: str, size: str, order: Sequence[str]) -> DataFrame | None:
+    """The rows of windows still open, in order, for an input that has ended."""
+    rows, _ = latest_snapshot(spark, state)
+    if rows is None:
+        return None
+    return _in_order(rows, time_col, size, order, rows.agg(F.max(RELEASED)).first()[0] or 0)

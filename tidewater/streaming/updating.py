@@ -51,7 +51,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(place)
 
 
-def _latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
+def latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
     """The newest complete snapshot version and the last batch id folded into it."""
     if not _exists(spark, snapshot):
         return None, None
@@ -73,11 +73,13 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return spark.read.schema(full).parquet(path)
 
 
-def _merged_log(spark: SparkSession, path: str, snapshot: str | None, schema: T.StructType | None = None) -> DataFrame:
+def _merged_log(spark: SparkSession, path: str, snapshot: str | None, schema: T.StructType | None = None, before: int | None = None) -> DataFrame:
     log = read_log(spark, path, schema)
+    if before is not None:
+        log = log.where(F.col(BATCH) < F.lit(before))
     if snapshot is None:
         return log
-    snap, horizon = _latest_snapshot(spark, snapshot)
+    snap, horizon = latest_snapshot(spark, snapshot)
     if snap is None:
         return log
     return snap.unionByName(log.where(F.col(BATCH) > F.lit(horizon)))
@@ -91,9 +93,13 @@ def current(
     visible: Column | None = None,
     snapshot: str | None = None,
     schema: T.StructType | None = None,
+    before: int | None = None,
 ) -> DataFrame:
-    """Current contents of an updating result: newest snapshot plus later log rows."""
-    out = latest(_merged_log(spark, path, snapshot, schema), keys, values)
+    """Current contents of an updating result: newest snapshot plus later log rows.
+
+    ``before`` leaves out the micro-batch of that id and later ones.
+    """
+    out = latest(_merged_log(spark, path, snapshot, schema, before), keys, values)
     return out.where(visible) if visible is not None else out
 
 
