@@ -21,6 +21,7 @@ from tidewater.llm.tables import read
 from tidewater.llm.texts import NOT_NEWLINE, NOT_SPACE, Spans, Texts, map_texts, ngram_hashes, slices, sum_rows
 
 BUCKETS = 1 << 16
+BROADCAST_LABELS = 1_000_000  # tens of MB; more labels are joined by shuffling the texts
 SMOOTHING = 1.0
 MIN_RATIO = -0.15  # mean log-likelihood ratio per n-gram, in nats
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -122,5 +123,6 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     good = read(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("trusted")).dropDuplicates(["doc_id"])
-    counts = gram_counts(docs.join(good, "doc_id", "left"))
+    small = good.count() <= BROADCAST_LABELS
+    counts = gram_counts(docs.join(F.broadcast(good) if small else good, "doc_id", "left"))
     return score_quality(docs, log_ratios(counts))
