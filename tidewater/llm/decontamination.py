@@ -7,6 +7,11 @@ hashed and joined with the benchmark's windows; a document that holds at least
 must then correspond: within one occurrence, equal values in the item stand
 for equal values in the document.
 
+Names are told by their capital letter, which a copy may have lost or gained.
+So every text is read in two forms, with names as placeholders and with names
+as ordinary words, and either form may show the item.  A copy that has both
+other names and other letter case is not found.
+
 Everything is column expressions and joins.  A null or empty text has no
 windows.  An item of fewer than five words is too short to be told from
 ordinary text and matches nothing.  Rows without an id are never reported.
@@ -14,6 +19,8 @@ ordinary text and matches nothing.  Rows without an id are never reported.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +36,21 @@ UNITS = (
     "kilometer kilometers kilogram kilograms gram grams liter liters litre litres dollar dollars euro euros cent cents percent"
 ).split()
 NAME_MARK = "\u0001"
+NAMED, PLAIN = 0, 1  # forms of a text: names as placeholders, or as ordinary words
+
+
+def words(text: Column, names: bool) -> Column:
+    """Lower-cased words; with ``names``, a capitalised word inside a sentence carries a mark in front."""
+    text = F.replace(text, F.lit(NAME_MARK), F.lit(" "))
+    if names:
+        text = F.regexp_replace(text, r"(?<=[\p{Ll},;])[\s\p{Z}]+(?=\p{Lu}\p{Ll})", f" {NAME_MARK}")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+"), "")
 
 
-def words(text: Column) -> Column:
-    """Lower-cased words; a capitalised word inside a sentence carries a mark in front."""
-    marked = F.regexp_replace(F.translate(text, NAME_MARK, " "), r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", NAME_MARK)
-    return F.array_remove(F.split(F.lower(marked), rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+"), "")
+def forms(df: DataFrame, key: str, value: Callable[[Column], Column]) -> DataFrame:
+    """``(key, form, words)`` of every text, once with names marked and once without, each word replaced by its ``value``."""
+    read_as = [F.struct(F.lit(form).alias("form"), F.transform(words(F.col("text"), form == NAMED), value).alias("words")) for form in (NAMED, PLAIN)]
+    return df.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, F.inline(F.array(*read_as)))
 
 
 def is_slot(word: Column) -> Column:
@@ -47,45 +63,48 @@ def template_hash(word: Column) -> Column:
     return F.coalesce(kind.cast("long"), F.xxhash64(word))
 
 
-def windows(hashes: Column) -> Column:
-    """Hash of every run of ``WORDS`` template words."""
+def windows(form: Column, hashes: Column) -> Column:
+    """Hash of every run of ``WORDS`` template words; the forms share none."""
     at = F.when(F.size(hashes) >= WORDS, F.sequence(F.lit(0), F.size(hashes) - WORDS)).otherwise(F.array().cast("array<int>"))
-    return F.transform(at, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WORDS)]))
+    return F.transform(at, lambda i: F.xxhash64(form, *[F.get(hashes, i + k) for k in range(WORDS)]))
 
 
 def template_windows(df: DataFrame, key: str) -> DataFrame:
-    """``(key, position, window)`` of every text."""
-    hashed = df.where(F.col(key).isNotNull() & F.col("text").isNotNull()).select(key, F.transform(words(F.col("text")), template_hash).alias("h"))
-    return hashed.select(key, F.posexplode(windows(F.col("h"))).alias("position", "window"))
+    """``(key, form, position, window)`` of every text."""
+    return forms(df, key, template_hash).select(key, "form", F.posexplode(windows(F.col("form"), F.col("words"))).alias("position", "window"))
 
 
 def _slots(df: DataFrame, key: str) -> DataFrame:
-    """``(key, position, value)`` of the words behind placeholders."""
-    return df.select(key, F.posexplode(words(F.col("text"))).alias("position", "value")).where(is_slot(F.col("value")))
+    """``(key, form, position, value)`` of the words behind placeholders."""
+    return forms(df, key, lambda word: word).select(key, "form", F.posexplode("words").alias("position", "value")).where(is_slot(F.col("value")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row per document and benchmark item it contains, with the evidence."""
-    items = stored(template_windows(benchmark.select("item_id", "text"), "item_id").select("item_id", F.col("position").alias("item_position"), "window"), "benchmark-windows")
+    """One row per document and benchmark item it contains, with the evidence of the form that shows more of the item."""
+    items = stored(template_windows(benchmark.select("item_id", "text"), "item_id").withColumnRenamed("position", "item_position"), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS
-    hits = stored(template_windows(docs.select("doc_id", "text"), "doc_id").join(F.broadcast(items) if small else items, "window"), "benchmark-hits")
-    sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("item_windows"))
-    found = hits.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("matched_windows")).join(sizes, "item_id")
+    doc_windows = template_windows(docs.select("doc_id", "text"), "doc_id").drop("form")
+    hits = stored(doc_windows.join(F.broadcast(items) if small else items, "window"), "benchmark-hits")
+    pair = ["doc_id", "item_id", "form"]
+    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("item_windows"))
+    found = hits.groupBy(*pair).agg(F.count_distinct("window").alias("matched_windows")).join(sizes, ["item_id", "form"])
     found = stored(found.where(F.col("matched_windows") >= CONTAINED * F.col("item_windows")), "benchmark-candidates")
 
     # pair the value behind each placeholder of the item with the document's value at the same place
-    item_slots = stored(_slots(benchmark.select("item_id", "text"), "item_id").select("item_id", F.col("position").alias("item_position"), F.col("value").alias("item_value")), "benchmark-slots")
+    item_slots = stored(_slots(benchmark.select("item_id", "text"), "item_id").withColumnsRenamed({"position": "item_position", "value": "item_value"}), "benchmark-slots")
     steps = F.explode(F.sequence(F.lit(0), F.lit(WORDS - 1))).alias("k")
-    places = hits.join(found.select("doc_id", "item_id"), ["doc_id", "item_id"]).select("doc_id", "item_id", "position", "item_position", steps)
-    places = places.select("doc_id", "item_id", (F.col("position") + F.col("k")).alias("position"), (F.col("item_position") + F.col("k")).alias("item_position"))
-    places = stored(places.distinct().join(item_slots, ["item_id", "item_position"]), "benchmark-places")
+    places = hits.join(found.select(*pair), pair).select(*pair, "position", "item_position", steps)
+    places = places.select(*pair, (F.col("position") + F.col("k")).alias("position"), (F.col("item_position") + F.col("k")).alias("item_position"))
+    places = stored(places.distinct().join(item_slots, ["item_id", "form", "item_position"]), "benchmark-places")
     doc_slots = _slots(docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id"), "doc_id")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    values = places.join(doc_slots, ["doc_id", "position"]).groupBy("doc_id", "item_id", shift, "item_value").agg(F.count_distinct("value").alias("n"))
-    slots = values.groupBy("doc_id", "item_id").agg(F.count("*").alias("n_slots"), F.sum((F.col("n") == 1).cast("long")).alias("n_consistent"))
+    values = places.join(doc_slots, ["doc_id", "form", "position"]).groupBy(*pair, shift, "item_value").agg(F.count_distinct("value").alias("n"))
+    slots = values.groupBy(*pair).agg(F.count("*").alias("n_slots"), F.sum((F.col("n") == 1).cast("long")).alias("n_consistent"))
 
-    out = found.join(slots, ["doc_id", "item_id"], "left").fillna(0, ["n_slots", "n_consistent"])
-    return out.where(F.col("n_consistent") >= CONSISTENT * F.col("n_slots")).select("doc_id", "item_id", "matched_windows", "item_windows", "n_slots", "n_consistent")
+    out = found.join(slots, pair, "left").fillna(0, ["n_slots", "n_consistent"]).where(F.col("n_consistent") >= CONSISTENT * F.col("n_slots"))
+    evidence = F.struct("matched_windows", "item_windows", "n_slots", "n_consistent")
+    best = F.max_by(evidence, F.struct(F.col("matched_windows") / F.col("item_windows"), -F.col("form")))
+    return out.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
