@@ -36,15 +36,24 @@ UNITS = (
     "kilometer kilometers kilogram kilograms gram grams liter liters litre litres dollar dollars euro euros cent cents percent"
 ).split()
 NAME_MARK = "\u0001"
+NUMBER_MARK = "\u0002"
+IN_NUMBER = r"(?:\.(?=\p{N})|,(?=\p{N}{3}(?!\p{N})))(?<=\p{N}.)"  # in 12.50 and 1,250, but not in the list 3,4
 NAMED, PLAIN = 0, 1  # forms of a text: names as placeholders, or as ordinary words
 
 
 def words(text: Column, names: bool) -> Column:
-    """Lower-cased words; with ``names``, a capitalised word inside a sentence carries a mark in front."""
-    text = F.replace(text, F.lit(NAME_MARK), F.lit(" "))
+    """Lower-cased words; with ``names``, a capitalised word inside a sentence carries a mark in front.
+
+    A number with its decimal point and thousands separators is one word, and
+    so are names that follow each other.
+    """
+    for mark in (NAME_MARK, NUMBER_MARK):
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    text = F.regexp_replace(text, IN_NUMBER, NUMBER_MARK)
     if names:
         text = F.regexp_replace(text, r"(?<=[\p{Ll},;])[\s\p{Z}]+(?=\p{Lu}\p{Ll})", f" {NAME_MARK}")
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME_MARK}]+"), "")
+        text = F.regexp_replace(text, rf"({NAME_MARK}[\p{{L}}\p{{N}}]+),? (?={NAME_MARK})", "$1")
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{N}}{NAME_MARK}{NUMBER_MARK}]+"), "")
 
 
 def forms(df: DataFrame, key: str, value: Callable[[Column], Column]) -> DataFrame:
