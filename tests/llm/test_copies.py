@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_shared_lines
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.near_duplicates import near_duplicates
 
@@ -29,6 +30,14 @@ def test_first_document_keeps_a_shared_line(documents):
     assert got == {1: "x\nshared", 2: "y", 3: ""}
 
 
+def test_a_passage_stays_in_one_document(spark, documents):
+    passage, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "pq")
+    alone = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
+    texts = [f"{alone[0]}\n{passage}", f"{alone[1]}\n{passage}", f"{other}\n{other} more\nthe end", f"{other}\n{other} more\nanother end", f"{alone[2]}\nthe end"]
+    got = {r.doc_id: r.text for r in drop_shared_lines(spark, documents(texts), "").collect()}
+    assert got == {1: texts[0], 2: alone[1], 3: texts[2], 5: texts[4]}  # nothing is left of the near copy
+
+
 def components(texts, size):
     sets = {}
     for i, t in enumerate(texts, 1):

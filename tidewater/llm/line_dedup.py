@@ -49,20 +49,21 @@ def _probes(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.stack([(hashes + np.uint64(k) * step * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits.bit_length() + 1) for k in range(PROBES)])
 
 
-def _keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, row and hash of each distinct key of each row (the first of equal ones)."""
+def _keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end, row, hash and word count of each distinct key of each row (the first of equal ones)."""
     texts = texts.lower()
     lines, words = texts.spans(NOT_NEWLINE), texts.spans(NOT_SPACE)
     a, b = np.searchsorted(words.starts, lines.starts), np.searchsorted(words.starts, lines.ends)
     full = b > a
     start, end, row = words.starts[a[full]], words.ends[b[full] - 1], lines.row[full]
+    n_words = (b - a)[full]
     points = np.concatenate(([0], np.cumsum((texts.data & 0xC0) != 0x80)))
     long = points[end] - points[start] >= min_chars
-    start, end, row = start[long], end[long], row[long]
+    start, end, row, n_words = start[long], end[long], row[long], n_words[long]
     h = texts.hashes(start, end)
     _, first = np.unique(h + row.astype(np.uint64) * np.uint64(0xD1342543DE82EF95), return_index=True)
     first.sort()
-    return start[first], end[first], row[first], h[first]
+    return start[first], end[first], row[first], h[first], n_words[first]
 
 
 def repeated_filter(docs: DataFrame, min_chars: int = 1, bits: int = FILTER_BITS) -> np.ndarray:
@@ -122,36 +123,38 @@ def _packed(number: int, bits: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["segment", "bits"])
 
 
-def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, bits: int = FILTER_BITS) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, bits: int = FILTER_BITS, passage_words: int | None = None) -> DataFrame:
     """``(doc_id, line, first)`` for every key that stands in at least ``min_docs`` documents.
 
+    For keys of more than ``passage_words`` words, two documents are enough.
     ``line`` is the key's digest; ``first`` marks the document with the smallest id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, min_chars, bits))
 
     def suspects(batches):
         for batch, texts in slices(batches):
-            start, end, row, h = _keys(texts, min_chars)
+            start, end, row, h, n_words = _keys(texts, min_chars)
             hit = np.ones(len(h), bool)
             for p in _probes(h, bits):
                 hit &= (shared.value[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 == 1
             low = texts.lower().data.tobytes()
             found = [digest(low[a:b]) for a, b in zip(start[hit].tolist(), end[hit].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[hit])), pa.array(found, pa.binary())], names=["doc_id", "line"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[hit])), pa.array(found, pa.binary()), pa.array(n_words[hit] > passage_words if passage_words is not None else np.zeros(len(found), bool))], names=["doc_id", "line", "passage"])
 
-    seen = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(suspects, "doc_id long, line binary"), "suspected-lines")
-    common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc")).where(F.col("n") >= min_docs)
+    seen = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(suspects, "doc_id long, line binary, passage boolean"), "suspected-lines")
+    common = seen.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.first("passage").alias("passage"))
+    common = common.where(F.col("n") >= F.when(F.col("passage"), min(2, min_docs)).otherwise(min_docs)).select("line", "first_doc")
     return seen.join(common, "line").select("doc_id", "line", (F.col("doc_id") == F.col("first_doc")).alias("first"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, bits: int = FILTER_BITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_first: bool = False, bits: int = FILTER_BITS, passage_words: int | None = None) -> DataFrame:
     """``docs`` with the lines of repeated keys removed, and columns ``n_lines`` and ``n_dropped``.
 
     ``keep_first`` spares the first such line of the first document.  Columns of
     ``docs`` that have the names of the new ones give way to them.
     """
     docs = docs.drop("n_lines", "n_dropped")
-    lines = repeated_lines(docs, min_docs, min_chars, bits)
+    lines = repeated_lines(docs, min_docs, min_chars, bits, passage_words)
     per_doc = lines.groupBy(F.col("doc_id").alias("__doc")).agg(F.collect_set(F.struct("line", "first")).alias("__lines"))
     joined = docs.join(per_doc, docs["doc_id"] == per_doc["__doc"], "left").drop("__doc")
     names = docs.columns
