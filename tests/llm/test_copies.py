@@ -68,6 +68,14 @@ def test_near_duplicate_groups(documents, odd_texts):
     assert got == {i: (c, c == i) for i, c in want.items()}
 
 
+def test_pairs_at_the_threshold_are_linked(documents):
+    pick, texts = random.Random(4), []
+    for _ in range(1000):  # 80 of 100 shingles are shared
+        words = [f"w{pick.randrange(10**6)}" for _ in range(104)]
+        texts += [" ".join(words[:94]), " ".join(words[:84] + words[94:])]
+    assert near_duplicates(documents(texts)).where("kept").count() == 1000
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
     assert drop_repeated_lines(documents([])).count() == 0

@@ -37,7 +37,7 @@ BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
 SAMPLES = 1024  # ranges whose minima go into the odd sketch; a short text has hardly more shingles than that
 SKETCH_BITS = 2048
-SKETCH_SLACK = 0.04  # three standard errors of the estimate for long texts, more for short ones
+SKETCH_SLACK = 0.08  # a group of two has no other link, so hardly any pair at the threshold may fail the sketch test
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
