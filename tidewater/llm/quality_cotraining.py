@@ -2,13 +2,15 @@
 
 One classifier sees the words of a page, the other its metadata: source,
 language, length and layout.  Both start from the labelled pages.  In each
-round each of them labels the unlabelled pages it is surest about, and the
-other one learns from these.  Both are then calibrated on labelled pages that
-neither has learned from, and their evidence is added.
-
-The classifiers are fitted on at most ``LABELLED_ROWS`` labelled and
-``UNLABELLED_ROWS`` other pages, chosen by a hash of their id; every page is
-scored over its whole text.  A null or empty text has no words, and its
+round each of them scores all unlabelled pages and labels those it is surest
+about, more in every round, and the other one learns from these.  Both are then
+calibrated on labelled pages that neither has learned from, and their evidence
+is added.
+
+A classifier needs only the share that each feature has in good and in bad
+pages.  Tasks sum these shares over the unlabelled pages, so any number of them
+can teach.  At most ``LABELLED_ROWS`` labelled pages, chosen by a hash of their
+id, are brought together; every page is scored over its whole text.  A null or empty text has no words, and its
 metadata decides.  Without labels of both kinds all scores are 0.5.
 """
 
@@ -21,23 +23,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import read
+from tidewater.llm.tables import read, stored
 from tidewater.llm.texts import NOT_SPACE, Texts, mix, slices
 from tidewater.llm.toxicity import held_out
 
 LABELLED_ROWS = 5_000
-UNLABELLED_ROWS = 5_000
+BROADCAST_LABELS = 1_000_000  # ids; more are joined by shuffling
 FEATURES = 1 << 18
 ROUNDS = 3
-CONFIDENT_SHARE = 0.1  # of the unlabelled pages that a view labels for the other, per round
+CONFIDENT_SHARE = 0.1  # of the unlabelled pages that a view labels for the other; grows by as much per round
 STEPS = 60
+LEVELS = 1_000  # steps of sureness
+WHOLE = 1 << 32  # a page, split evenly among its features; whole numbers add up alike in any order
 KEEP_AT = 0.5
 FACTS = ["lang", "source"]
 
 
 @dataclass
 class View:
-    """Logistic regression on the mean weight of a page's features, with its calibration."""
+    """Mean weight of a page's features as log-odds, with its calibration."""
 
     weights: np.ndarray
     slope: float = 1.0
@@ -101,12 +105,25 @@ def take(pages: Pages, rows: np.ndarray) -> Pages:
     return ids[at], np.concatenate(([0], ends)).astype(np.int64)
 
 
-def fit_view(pages: Pages, labels: np.ndarray) -> View:
-    """Adaptive gradient steps; both classes weigh the same."""
-    view = View(np.zeros(FEATURES))
+def feature_shares(pages: Pages, labels: np.ndarray) -> np.ndarray:
+    """Per label and feature, the sum of the shares that the feature has in the pages."""
+    ids, first = pages
+    sizes = np.diff(first)
+    share, label = np.repeat(WHOLE // np.maximum(sizes, 1), sizes), np.repeat(labels, sizes)
+    return np.stack([np.bincount(ids[label == k], weights=share[label == k], minlength=FEATURES) for k in (0, 1)]).astype(np.int64)
+
+
+def fit_view(shares: np.ndarray, pages: Pages, labels: np.ndarray) -> View:
+    """Weights from the feature shares of all bad and good pages, then adaptive gradient steps on the labelled ones; both classes weigh the same."""
+    rates = shares / np.maximum(shares.sum(axis=1, keepdims=True), 1)
+    once = 2 / max(1, len(pages[0])) * len(labels) * WHOLE / max(1, shares.sum())  # one more occurrence of a feature
+    view = View(np.log(rates[1] + once) - np.log(rates[0] + once))
+    raw = margins(view, pages)
+    # a page's features share its weight evenly, so a shift of all weights shifts its log-odds as much
+    view.weights = (view.weights - (raw[labels == 1].mean() + raw[labels == 0].mean()) / 2) / max(raw.std(), 1e-9)
     ids, first = pages
     sizes = np.diff(first)
-    weight = np.where(labels == 1, 0.5 / max(1, (labels == 1).sum()), 0.5 / max(1, (labels == 0).sum()))
+    weight = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
     seen = np.full(FEATURES, 1e-12)
     for _ in range(STEPS):
         miss = (chance(margins(view, pages)) - labels) * weight / np.maximum(sizes, 1)
@@ -126,29 +143,70 @@ def calibrate(view: View, pages: Pages, labels: np.ndarray) -> None:
     view.slope, view.shift = max(slope, 0.0), shift
 
 
-def cotrain(content: Pages, metadata: Pages, labels: np.ndarray) -> tuple[View, View, float]:
-    """Fit both views; ``labels`` is -1 for unlabelled pages.  Also returns the labelled share of good pages, as log-odds."""
-    known = np.flatnonzero(labels >= 0)
-    check, learn = known[::4], np.setdiff1d(known, known[::4])
+def cotrain(content: Pages, metadata: Pages, labels: np.ndarray, unlabelled: DataFrame) -> tuple[View, View, float]:
+    """Fit both views on labelled pages and on what they teach each other.  Also returns the share of good pages, as log-odds."""
+    check = np.arange(0, len(labels), 4)
+    learn = np.setdiff1d(np.arange(len(labels)), check)
     views = [content, metadata]
-    if len(np.unique(labels[learn])) < 2 or not len(check):
+    if len(np.unique(labels[learn])) < 2:
         return View(np.zeros(FEATURES)), View(np.zeros(FEATURES)), 0.0
-    taught = [dict(zip(learn.tolist(), labels[learn].tolist())) for _ in views]
-    for step in range(ROUNDS + 1):
-        fitted = [fit_view(take(v, np.array(list(t))), np.array(list(t.values()))) for v, t in zip(views, taught)]
-        if step == ROUNDS:
-            break
-        for k, view in enumerate(fitted):
-            open_ = np.array([i for i in np.flatnonzero(labels < 0) if i not in taught[1 - k]], int)
-            p = chance(margins(view, take(views[k], open_)))
-            surest = np.argsort(-np.abs(p - 0.5), kind="stable")[: int(CONFIDENT_SHARE * (labels < 0).sum())]
-            taught[1 - k] |= {int(open_[i]): int(p[i] >= 0.5) for i in surest}
+    known = [take(v, learn) for v in views]
+    own = np.stack([feature_shares(v, labels[learn]) for v in known])
+    fitted = [fit_view(s, v, labels[learn]) for s, v in zip(own, known)]
+    for step in range(1, ROUNDS + 1):
+        taught = own + taught_shares(unlabelled, fitted, step * CONFIDENT_SHARE)
+        fitted = [fit_view(s, v, labels[learn]) for s, v in zip(taught, known)]
     for view, pages in zip(fitted, views):
         calibrate(view, take(pages, check), labels[check])
-    good = (labels[known] == 1).mean()
+    good = (labels == 1).mean()
     return fitted[0], fitted[1], float(np.log(good / (1 - good)))
 
 
+def taught_shares(unlabelled: DataFrame, fitted: list[View], share: float) -> np.ndarray:
+    """Feature shares, per view and label, of the pages that the other view is surest about: ``share`` of all."""
+    shared = unlabelled.sparkSession.sparkContext.broadcast(fitted)
+
+    def judged(batches):
+        """Both views of some pages, and each view's labels and sureness; equally sure pages are ordered by a hash of their id."""
+        for batch, texts in slices(batches):
+            views = [content_view(texts), metadata_view(texts, _facts(batch))]
+            odds = [margins(v, pages) for v, pages in zip(shared.value, views)]
+            draw = mix(batch.column(batch.schema.get_field_index("doc_id")).to_numpy().astype(np.uint64) + np.uint64(1)) / 2.0**64
+            yield views, [(m >= 0).astype(int) for m in odds], [np.floor(LEVELS * np.abs(2 * chance(m) - 1)) + np.minimum(draw, 1 - 1e-9) for m in odds]
+
+    def levels(batches):
+        n = np.zeros((2, LEVELS + 1), np.int64)
+        for _, _, sure in judged(batches):
+            n += [np.bincount(s.astype(int), minlength=LEVELS + 1) for s in sure]
+        k, level = np.nonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(level), pa.array(n[k, level])], names=["view", "level", "n"])
+
+    counts = np.zeros((2, LEVELS + 1), np.int64)
+    for r in unlabelled.mapInArrow(levels, "view long, level long, n long").groupBy("view", "level").agg(F.sum("n").alias("n")).collect():
+        counts[r["view"], r["level"]] = r["n"]
+    least = []
+    for n in counts:
+        above = np.cumsum(n[::-1])[::-1]  # pages at a level or higher
+        level = int(np.flatnonzero(above >= share * above[0])[-1])
+        least.append(level + (above[level] - share * above[0]) / max(1, n[level]))
+
+    def shares(batches):
+        total = np.zeros((2, 2, FEATURES), np.int64)
+        for views, labels, sure in judged(batches):
+            for k in (0, 1):
+                rows = np.flatnonzero(sure[k] >= least[k])
+                total[1 - k] += feature_shares(take(views[1 - k], rows), labels[k][rows])
+        at = np.flatnonzero(total.any(axis=1).reshape(-1))
+        bad, good = total[:, 0].reshape(-1)[at], total[:, 1].reshape(-1)[at]
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bad), pa.array(good)], names=["feature", "bad", "good"])
+
+    sums = unlabelled.mapInArrow(shares, "feature long, bad long, good long").groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
+    out = np.zeros((2, 2, FEATURES), np.int64)
+    view, feature = np.divmod(sums["feature"].to_numpy(), FEATURES)
+    out[view, 0, feature], out[view, 1, feature] = sums["bad"].to_numpy(), sums["good"].to_numpy()
+    return out
+
+
 def _facts(batch: pa.RecordBatch) -> list[list]:
     return [batch.column(batch.schema.get_field_index(c)).to_pylist() for c in FACTS]
 
@@ -167,7 +225,7 @@ def collect_pages(sample: DataFrame) -> tuple[Pages, Pages, np.ndarray]:
     for view in ("content", "metadata"):
         ids = [np.frombuffer(r[view], np.int32) for r in rows]
         pages.append((np.concatenate([np.zeros(0, np.int32), *ids]), np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int64)))
-    return pages[0], pages[1], np.array([-1 if r["quality"] is None else r["quality"] for r in rows], int)
+    return pages[0], pages[1], np.array([r["quality"] for r in rows], int)
 
 
 def score_pages(docs: DataFrame, content: View, metadata: View, prior: float) -> DataFrame:
@@ -191,6 +249,10 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
     order = (F.xxhash64("doc_id"), F.col("doc_id"))
     known = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).orderBy(*order).limit(LABELLED_ROWS)
-    other = docs.select("doc_id").where("doc_id is not null").join(labels, "doc_id", "left_anti").orderBy(*order).limit(UNLABELLED_ROWS)
-    sample = docs.join(F.broadcast(known.unionByName(other.withColumn("quality", F.lit(None).cast("int")))), "doc_id")
-    return score_pages(docs, *cotrain(*collect_pages(sample)))
+    sample = docs.join(F.broadcast(known), "doc_id")
+    ids = labels.select("doc_id").distinct()
+    small = ids.count() <= BROADCAST_LABELS
+    unlabelled = docs.where("doc_id is not null").join(F.broadcast(ids) if small else ids, "doc_id", "left_anti")
+    if not small:
+        unlabelled = stored(unlabelled, "unlabelled-pages")
+    return score_pages(docs, *cotrain(*collect_pages(sample), unlabelled))
