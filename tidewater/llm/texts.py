@@ -5,20 +5,23 @@ lines and their 64-bit hashes are then computed for all rows at once, so the
 cost per word is a few array operations instead of a Python call.
 
 A null text counts as an empty one.  Texts are never cut: a slice holds whole
-rows, as many as fit in ``SLICE_BYTES`` but at least one.
+rows, as many as fit in ``SLICE_BYTES`` but at least one.  A longer text is
+gone through in pieces of that size, so what it takes beyond its own bytes
+grows with its words, by a few numbers each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+HASHES_AT_ONCE = 1 << 18
 
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)  # A-Z only
@@ -27,6 +30,7 @@ NOT_NEWLINE = _BYTES != 10
 LETTER_OR_DIGIT = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)  # of lower-cased text
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20260601).integers(1, 2**63, 256, dtype=np.uint64)
 
 
@@ -37,23 +41,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, grown on demand."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = 1 << n.bit_length()
-            inverse = pow(_BASE, -1, 1 << 64)
-            self.up, self.down = (
-                np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, b, np.uint64)))) for b in (_BASE, inverse)
-            )
-        return self.up[:n], self.down[:n]
-
-
-_POWERS = _Powers()
+@cache
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, for places within a piece."""
+    return tuple(np.concatenate(([np.uint64(1)], np.cumprod(np.full(SLICE_BYTES, b, np.uint64)))) for b in (_BASE, _INVERSE))
 
 
 class Spans:
@@ -88,24 +79,49 @@ class Texts:
 
     def spans(self, inside: np.ndarray) -> Spans:
         """Maximal runs of bytes for which the table ``inside`` is true."""
-        w = inside[self.data]
-        edge = np.zeros(len(w) + 1, bool)
-        edge[self.offsets] = True
-        before = np.zeros(len(w), bool)
-        before[1:] = w[:-1]
-        after = np.zeros(len(w), bool)
-        after[:-1] = w[1:]
-        return Spans(np.flatnonzero(w & ~(before & ~edge[:-1])), np.flatnonzero(w & ~(after & ~edge[1:])) + 1, self.offsets)
+        starts, ends, last = [], [], False
+        for at in range(0, len(self.data), SLICE_BYTES):
+            w = inside[self.data[at : at + SLICE_BYTES]]
+            apart = np.zeros(len(w), bool)  # from the byte before
+            rows = self.offsets[np.searchsorted(self.offsets, at) : np.searchsorted(self.offsets, at + len(w))]
+            apart[rows - at] = True
+            before = np.concatenate(([last], w[:-1]))
+            starts.append(np.flatnonzero(w & (~before | apart)) + at)
+            ends.append(np.flatnonzero(before & (~w | apart)) + at)
+            last = w[-1]
+        ends.append(np.array([len(self.data)] if last else [], np.int64))
+        return Spans(np.concatenate([*starts, ends[-1][:0]]), np.concatenate(ends), self.offsets)
 
     @cached_property
-    def _prefix(self) -> np.ndarray:
-        out = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[self.data] * _POWERS.upto(len(self.data))[0], out=out[1:])
+    def _sums(self) -> np.ndarray:
+        return self._piece_sums(0)
+
+    def _piece_sums(self, at: int) -> np.ndarray:
+        """Hash sums of the piece that begins at byte ``at``, before each of its bytes and after the last."""
+        piece = self.data[at : at + SLICE_BYTES]
+        out = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[piece] * _powers()[0][: len(piece)], out=out[1:])
+        return out
+
+    def _sums_before(self, places: np.ndarray) -> np.ndarray:
+        """Hash sums of all bytes before each of the ascending ``places``."""
+        if len(self.data) <= SLICE_BYTES:
+            return self._sums[places]
+        out, done, total = np.empty(len(places), np.uint64), 0, 0
+        for at in range(0, len(self.data), SLICE_BYTES):
+            sums, scale = self._piece_sums(at), pow(_BASE, at, 1 << 64)
+            to = int(np.searchsorted(places, at + len(sums) - 1, side="right"))
+            out[done:to] = sums[places[done:to] - at] * np.uint64(scale) + np.uint64(total)
+            done, total = to, (total + int(sums[-1]) * scale) % (1 << 64)
         return out
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """64-bit hash of each span's bytes, wherever the span stands."""
-        return mix((self._prefix[ends] - self._prefix[starts]) * _POWERS.upto(len(self.data) + 1)[1][starts])
+        """64-bit hash of each span's bytes, wherever the span stands.  Both arrays ascend."""
+        out = self._sums_before(ends) - self._sums_before(starts)
+        for at in range(0, max(1, len(self.data)), SLICE_BYTES):
+            a, b = np.searchsorted(starts, (at, at + SLICE_BYTES))
+            out[a:b] *= _powers()[1][starts[a:b] - at] * np.uint64(pow(_INVERSE, at, 1 << 64))
+        return _in_parts(mix, out)
 
     def count(self, flags: np.ndarray) -> np.ndarray:
         """Per row, how many of its bytes are flagged."""
@@ -119,28 +135,49 @@ def sum_rows(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def _in_parts(fn: Callable[[np.ndarray], np.ndarray], values: np.ndarray) -> np.ndarray:
+    """``fn`` of many values, some at a time, so that its intermediate arrays stay small."""
+    if len(values) <= HASHES_AT_ONCE:
+        return fn(values)
+    out = np.empty(len(values), np.uint64)
+    for at in range(0, len(values), HASHES_AT_ONCE):
+        out[at : at + HASHES_AT_ONCE] = fn(values[at : at + HASHES_AT_ONCE])
+    return out
+
+
 def ngram_hashes(hashes: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
     """Hash of the ``n`` consecutive hashes that begin at each position ``at``."""
-    out = np.full(len(at), n, np.uint64)
-    for k in range(n):
-        out = mix(out * np.uint64(_BASE) + hashes[at + k])
-    return out
+
+    def joined(at: np.ndarray) -> np.ndarray:
+        out = np.full(len(at), n, np.uint64)
+        for k in range(n):
+            out = mix(out * np.uint64(_BASE) + hashes[at + k])
+        return out
+
+    return _in_parts(joined, at)
+
+
+def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Texts]:
+    """The texts of a column, in slices of whole rows with a bounded number of bytes."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
+    if not len(column):
+        return
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
+        yield Texts(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
+        at = to
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut record batches into slices of whole rows with a bounded number of text bytes."""
     for batch in batches:
-        col = batch.column(batch.schema.get_field_index(column))
-        col = col.cast(pa.large_binary()).fill_null(b"")
-        if not len(col):
-            continue
-        ends = np.frombuffer(col.buffers()[1], np.int64)[col.offset : col.offset + len(col) + 1]
-        data = np.frombuffer(col.buffers()[2] or b"", np.uint8)
         at = 0
-        while at < len(col):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, side="right")) - 1)
-            yield batch.slice(at, to - at), Texts(data[ends[at] : ends[to]], ends[at : to + 1] - ends[at])
-            at = to
+        for texts in text_slices(batch.column(batch.schema.get_field_index(column)), limit):
+            yield batch.slice(at, len(texts)), texts
+            at += len(texts)
 
 
 def map_texts(docs: DataFrame, fn: Callable[[Texts], dict], schema: str, text: str = "text") -> DataFrame:
