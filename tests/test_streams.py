@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,8 @@ from tidewater.operators.patterns import adjacent_change
 from tidewater.plans import carts, products, streams
 from tidewater.plans import pageviews as pv
 from tidewater.sources.topics import SCHEMAS, read_table, stream_table
-from tidewater.streaming import jobs, updating
-from tests.oracle import assert_same, duck, rows_of_spark, run_stream_to_memory
+from tidewater.streaming import jobs, stateful, updating
+from tests.oracle import assert_same, duck, rows_of_spark
 
 
 @pytest.mark.parametrize(
@@ -107,43 +108,95 @@ def test_tumble_count_stream_matches_batch(spark, sf001):
     assert rows_of_spark(got, ["window_start", "view_count"]) == rows_of_spark(want, ["window_start", "view_count"])
 
 
-def test_closed_windows_drop_late_rows(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    land = os.path.join(root, "views")
-    t0 = dt.datetime(2026, 6, 1)
+T0 = dt.datetime(2026, 6, 1)
 
-    def at(sec):
-        return t0 + dt.timedelta(seconds=sec)
 
-    batches = [[0.5, 1.5], [20], [21], [0.7], [1000]]
-    for i, secs in enumerate(batches):
-        _land(spark, land, "page_views", [(f"/{i}.html", "u", "chrome", at(s), at(100 * i)) for s in secs])
-    stream = stream_table(spark, land, "page_views", max_files_per_trigger=1)
-    got = run_stream_to_memory(
-        jobs.closed_window_counts(stream, "ts", "1 second", "5 seconds", "url"), os.path.join(root, "ck"), "closed_counts"
-    )
-    counts = {(r.window_start - t0).total_seconds(): r.view_count for r in got.collect()}
-    # the row at 0.7 s arrives after the watermark passed 15 s: dropped, window 0 stays at 1
-    assert counts == {0: 1, 1: 1, 20: 1, 21: 1}
+def _at(sec):
+    return T0 + dt.timedelta(seconds=sec)
+
+
+def _counts_by_second(table):
+    return {(r.window_start - T0).total_seconds(): r.view_count for r in table.collect()}
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [2, 4, 0, 3, 1]], ids=str)
+def test_closed_windows_drop_late_rows_in_any_file_order(spark, tmp_path, order):
+    land, root = str(tmp_path / "views"), str(tmp_path / "job")
+    files = [[0.5, 1.5], [20], [21], [0.7], [1000]]  # event times; file i arrives at 100 * i seconds
+    for i in order:
+        _land(spark, land, "page_views", [(f"/{i}.html", "u", "chrome", _at(s), _at(100 * i)) for s in files[i]])
+    got = jobs.count_closed_windows(spark, stream_table(spark, land, "page_views", max_files_per_trigger=1), root, ended=True)
+    # the row at 0.7 s arrives after the watermark passed 15 s: window 0 stays at 1
+    assert _counts_by_second(got) == {0: 1, 1: 1, 20: 1, 21: 1, 1000: 1}
+
+
+def test_each_window_is_written_once(spark, tmp_path):
+    land, root = str(tmp_path / "views"), str(tmp_path / "job")
 
+    def run(*rows, ended=False):
+        _land(spark, land, "page_views", [("/a.html", "u", "chrome", _at(ts), _at(arrival)) for ts, arrival in rows])
+        return _counts_by_second(jobs.count_closed_windows(spark, stream_table(spark, land, "page_views"), root, file_delay="100 seconds", ended=ended))
 
-def test_ordered_release_stream(spark, tmp_path):
+    assert run((1, 1), (2, 2)) == {}
+    assert run((50, 50), (120, 120)) == {}  # closed at 50 s, but a file may still bring rows that arrived before
+    assert run((1, 30), (160, 160)) == {1: 2, 2: 1}
+    assert run((2, 161), (161, 161)) == {1: 2, 2: 1}  # too late
+    assert run(ended=True) == {1: 2, 2: 1, 50: 1, 120: 1, 160: 1, 161: 1}
+    open_rows, _ = updating.latest_snapshot(spark, root + "/open")
+    assert open_rows.where("window_start < timestamp'2026-06-01 00:00:10'").count() == 0
+
+
+def test_ordered_release_waits_for_every_partition(spark, tmp_path):
     land, root = str(tmp_path / "in"), str(tmp_path / "job")
-    t0 = dt.datetime(2026, 6, 1)
-    schema = "t timestamp, price bigint"
+    schema = "t timestamp, price bigint, msg_partition int, msg_offset bigint"
 
     def run(*files, ended=False):
         for rows in files:
-            spark.createDataFrame([(t0 + dt.timedelta(seconds=s), p) for s, p in rows], schema).coalesce(1).write.mode("append").parquet(land)
+            spark.createDataFrame([(_at(s), price, part, offset) for s, price, part, offset in rows], schema).coalesce(1).write.mode("append").parquet(land)
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", "1").parquet(land)
-        out = jobs.release_ordered(spark, stream, "t", "10 seconds", ["price"], root, ended=ended).orderBy("row_position").collect()
+        out = jobs.release_ordered(spark, stream, "t", "10 seconds", ["price"], root, 2, ended=ended).orderBy("row_position").collect()
         assert [r.row_position for r in out] == list(range(1, len(out) + 1))
         return [r.price for r in out]
 
-    assert run([(1, 9), (12, 5)], [(8, 3), (8, 3)]) == []
-    assert run([(17, 1)], [(2, 7)]) == [3, 3, 9]  # the row at 2 s comes after its window closed
-    assert run([(100, 0)]) == [3, 3, 9, 1, 5]
-    assert run(ended=True) == [3, 3, 9, 1, 5, 0]
+    assert run([(25, 1, 0, 2), (26, 2, 0, 3)]) == []  # offsets 0 and 1 have not been read
+    assert run([(1, 9, 0, 0), (12, 5, 0, 1)]) == []  # nothing of the second partition has
+    assert run([(8, 3, 1, 0)], [(11, 7, 1, 1)]) == [3, 9]
+    assert run([(40, 0, 1, 3)]) == [3, 9]
+    assert run([(19, 4, 1, 2)]) == [3, 9, 4, 5, 7]
+    assert run(ended=True) == [3, 9, 4, 5, 7, 1, 2, 0]
+
+
+def test_gaps_are_seen_across_blocks(spark):
+    offsets = [o for o in range(5000) if o != 3500]
+    rows = spark.createDataFrame([(_at(o), p, o) for p in (0, 1) for o in offsets if p or o >= 1500], "t timestamp, msg_partition int, msg_offset bigint")
+    start = int(T0.replace(tzinfo=dt.timezone.utc).timestamp()) * 10**6
+
+    def second(read):
+        return {p: (at, (t - start) // 10**6) for p, (at, t) in read.items()}
+
+    assert second(stateful.read_without_gap(rows, "t", {})) == {1: (3072, 3071)}  # the block with the gap does not count
+    assert second(stateful.read_without_gap(rows, "t", {0: (1500, 0), 1: (3501, 5)})) == {0: (3072, 3071), 1: (5000, 4999)}
+
+
+@pytest.mark.parametrize("parts", [2, 5])
+def test_streams_equal_batch_with_files_in_reverse_order(spark, sf001, tmp_path, parts):
+    """The newest file comes first, one more lands before each restart of a named run."""
+    names = ("product_updates", "brand_updates", "tax_updates", "page_views")
+    base, run = str(tmp_path), uuid.uuid4().hex
+    for k in reversed(range(parts)):
+        for name in names:
+            first, last = (F.lit(_at(x * 93_600 / parts).isoformat() + "Z").cast("timestamp") for x in (k, k + 1))
+            rows = read_table(spark, sf001, name).where((F.col("arrival_ts") >= first) & (F.col("arrival_ts") < last))
+            rows.coalesce(1).write.mode("append").parquet(f"{base}/{name}.parquet")
+        enriched, ordered, closed = (
+            job(spark, base, run=run) for job in (streams.enrich_products_stream_job, streams.product_window_ordered_stream_job, streams.pageview_tumble_count_closed_job)
+        )
+    assert_same(enriched, duck(sf001), products.ENRICH_PRODUCTS_SQL)
+    want = products.product_window_ordered_job(spark, sf001)
+    assert rows_of_spark(ordered, want.columns) == rows_of_spark(want, want.columns)
+    lower, upper, got = ({r.window_start: r.view_count for r in t.collect()} for t in (pv.tumble_count_closed_job(spark, sf001), pv.tumble_count_job(spark, sf001), closed))
+    assert set(lower) <= set(got) <= set(upper)
+    assert all(lower.get(w, 0) <= n <= upper[w] for w, n in got.items())
 
 
 def test_ordered_products_stream_equals_batch(spark, sf001):
@@ -247,16 +300,6 @@ def test_closed_count_stream_lies_between_rule_and_full_count(spark, data_root,
         assert lower.get(start, 0) <= n <= upper[start]
 
 
-def test_closed_count_stream_closes_last_windows(spark):
-    root = tempfile.mkdtemp(prefix="run-")
-    land = os.path.join(root, "views")
-    t0 = dt.datetime(2026, 6, 1)
-    rows = [(f"/{i}.html", "u", "chrome", t0 + dt.timedelta(seconds=s), t0 + dt.timedelta(seconds=s)) for i, s in enumerate([0.5, 1.5, 20, 21])]
-    _land(spark, land, "page_views", rows)
-    got = jobs.closed_counts_to_end(spark, stream_table(spark, land, "page_views"), os.path.join(root, "out"), os.path.join(root, "ck"))
-    assert sorted(((r.window_start - t0).total_seconds(), r.view_count) for r in got.collect()) == [(0, 1), (1, 1), (20, 1), (21, 1)]
-
-
 def test_current_contents_of_empty_streams(spark):
     root = tempfile.mkdtemp(prefix="run-")
     adds_dir, rem_dir = os.path.join(root, "adds"), os.path.join(root, "removes")

@@ -56,7 +56,7 @@ def test_updating_count_keeps_late_rows(spark):
         spark.createDataFrame(rows, SCHEMAS["page_views"]).coalesce(1).write.mode("append").parquet(land)
     stream = stream_table(spark, land, "page_views", max_files_per_trigger=1).withWatermark("ts", "5 seconds")
     counts = stream.groupBy(F.window("ts", "1 second").start.alias("window_start")).agg(F.count("url").alias("view_count"))
-    got = jobs.maintain_aggregate(spark, counts, ["window_start"], ["view_count"], os.path.join(root, "log"), os.path.join(root, "ck"), "late_counts")
+    got = jobs.maintain_aggregate(spark, counts, ["window_start"], ["view_count"], os.path.join(root, "job"), "late_counts")
     assert {secs(r.window_start): r.view_count for r in got.collect()} == {0: 2, 1: 1, 20: 1, 21: 1}
 
 

@@ -93,11 +93,10 @@ FROM product_updates p JOIN brand_updates b
 """
 
 
-def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched(items: DataFrame, brands: DataFrame, taxes: DataFrame) -> DataFrame:
     """Products joined to brands, then to tax statuses, both bands measured from the product."""
-    items = item_side(_items(spark, data_dir))
-    with_brand = joins.band_join(items, _brands(spark, data_dir), "brand_id", "b_id", "item_time", "brand_time", BAND)
-    with_tax = joins.band_join(with_brand, _taxes(spark, data_dir), "tax_status_id", "t_id", "item_time", "tax_time", BAND)
+    with_brand = joins.band_join(items, brands, "brand_id", "b_id", "item_time", "brand_time", BAND)
+    with_tax = joins.band_join(with_brand, taxes, "tax_status_id", "t_id", "item_time", "tax_time", BAND)
     return with_tax.select(
         "id",
         "price",
@@ -121,7 +120,7 @@ def enrich_products_job(spark: SparkSession, data_dir: str, run: str | None = No
     The enriched records go to a topic whose key is the product id and whose
     value holds the other six columns; the job returns the enriched rows.
     """
-    out = reliable_checkpoint(enriched(spark, data_dir))
+    out = reliable_checkpoint(enriched(item_side(_items(spark, data_dir)), _brands(spark, data_dir), _taxes(spark, data_dir)))
     value_cols = ["price", "name", "description", "brand_name", "state_tax", "country_tax"]
     records = topic_records(
         out, ["id"], value_cols, header_cols=["item_partition", "item_offset", "brand_partition", "brand_offset", "tax_partition", "tax_offset"]

@@ -109,11 +109,10 @@ def pageview_tumble_count_closed_job(spark: SparkSession, data_dir: str, run: st
 
     Rows that arrive after their window closed are dropped and closed
     windows' state is released; at the end of the input the windows still
-    open are closed as well.
+    open are closed as well.  Files may come in any order.
     """
     root = job_dir(spark, "pageview_tumble_count_closed", run)
-    views = _stream(spark, data_dir, "page_views")
-    return jobs.closed_counts_to_end(spark, views, root + "/counts", root + "/checkpoint")
+    return jobs.count_closed_windows(spark, _stream(spark, data_dir, "page_views"), root, ended=True)
 
 
 def cart_current_contents_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
@@ -145,16 +144,22 @@ def product_window_ordered_stream_job(spark: SparkSession, data_dir: str, run: s
     """Product records released as their 10-minute arrival windows close, by window and then by product id."""
     root = job_dir(spark, "product_window_ordered_stream", run)
     items = _stream(spark, data_dir, "product_updates")
-    return jobs.release_ordered(spark, items, "arrival_ts", "10 minutes", ["id", "msg_partition", "msg_offset"], root, ended=True)
+    newest = read_table(spark, data_dir, "product_updates").agg(F.max("msg_partition")).first()[0]
+    partitions = 1 if newest is None else newest + 1
+    return jobs.release_ordered(spark, items, "arrival_ts", "10 minutes", ["id", "msg_partition", "msg_offset"], root, partitions, ended=True)
 
 
 def enrich_products_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Products enriched as brand and tax records arrive within a minute of them, published to a topic keyed by id."""
     topic = job_dir(spark, "enrich_products_stream", run)
     items, brands, taxes = (_stream(spark, data_dir, name) for name in ("product_updates", "brand_updates", "tax_updates"))
-    rows = jobs.enrich_stream(products.item_side(items), products.brand_side(brands), products.tax_side(taxes))
+    sides = {"item": (products.item_side(items), "item_time"), "brand": (products.brand_side(brands), "brand_time"), "tax": (products.tax_side(taxes), "tax_time")}
     value_cols = [f.name for f in ENRICHED_VALUE.fields]
-    jobs.append_to_table(topic_records(rows, ["id"], value_cols, header_cols=list(ENRICHED_HEADERS)), topic, topic + "-checkpoint", "enrich_products")
+
+    def records(rows: DataFrame) -> DataFrame:
+        return topic_records(rows, ["id"], value_cols, header_cols=list(ENRICHED_HEADERS))
+
+    jobs.join_in_any_order(sides, products.enriched, records, topic, topic + "-state", "enrich_products")
     return read_topic(spark, topic, PRODUCT_KEY, ENRICHED_VALUE, ENRICHED_HEADERS).drop("topic_partition")
 
 

@@ -32,6 +32,11 @@ def fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, place = fs_path(spark, path)
+    return bool(fs.exists(place))
+
+
 def is_committed(spark: SparkSession, path: str, name: str) -> bool:
     fs, p = fs_path(spark, f"{path.rstrip('/')}/{MARKERS}/{name}")
     return bool(fs.exists(p))

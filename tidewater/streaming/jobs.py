@@ -10,19 +10,17 @@ batch never doubles output.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.time import micros
 from tidewater.operators import deltas
-from tidewater.operators.joins import band_join_stream
 from tidewater.operators.patterns import adjacent_change
 from tidewater.operators.windows import assign_tumble
 from tidewater.sources.sinks import topic_records
-from tidewater.streaming import stateful
+from tidewater.streaming import closed_windows, delta_join, stateful
 from tidewater.streaming.runner import run_available
 from tidewater.streaming.updating import BATCH, compact, current, log_updates, read_log
 
@@ -116,88 +114,53 @@ def empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:
     return spark.createDataFrame([], stream.schema)
 
 
-def closed_window_counts(stream: DataFrame, event_col: str, window: str, delay: str, value: str, name: str = "view_count") -> DataFrame:
-    """Counts per event-time window, emitted once when the watermark closes the window.
+def count_closed_windows(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    event_col: str = "ts",
+    arrival_col: str = "arrival_ts",
+    window: str = "1 second",
+    delay: str = "5 seconds",
+    value: str = "url",
+    name: str = "view_count",
+    file_delay: str = "7 days",
+    ended: bool = False,
+) -> DataFrame:
+    """Counts per event-time window, each written once when the watermark has closed the window.
 
-    Rows arriving after their window closed are dropped and the window's state
-    is released (append mode).
+    Rows that arrived after that are left out.  Files may be read in any order,
+    as long as none comes more than ``file_delay`` of arrival time behind the
+    newest.  With ``ended`` the result also covers the windows still open.
     """
-    wm = stream.where(F.col(event_col).isNotNull()).withWatermark(event_col, delay)
-    counted = wm.groupBy(F.window(event_col, window).alias("w")).agg(F.count(value).alias(name))
-    return counted.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), name)
+    partial = rows.select(event_col, arrival_col, value)
+    run_available(partial.writeStream.foreachBatch(closed_windows.count_to(root + "/partial", event_col, arrival_col, window, value)), root + "/checkpoint", name)
+    closed_windows.close_windows(spark, root, window, delay, file_delay, name)
+    return closed_windows.closed_counts(spark, root, window, delay, name, ended)
 
 
 def release_ordered(
-    spark: SparkSession, stream: DataFrame, time_col: str, size: str, order: Sequence[str], root: str, delay: str = "5 seconds", ended: bool = False
+    spark: SparkSession, stream: DataFrame, time_col: str, size: str, order: Sequence[str], root: str, partitions: int, ended: bool = False
 ) -> DataFrame:
-    """Rows in the order of closed windows of ``time_col``, then ``order``, with their position.
+    """A topic's records in the order of closed windows of ``time_col``, then ``order``, with their position.
 
-    A window's rows are written together once the watermark closes it.  With
-    ``ended`` the result also covers the windows still open, which are not
-    written: a later run may add to them.
+    A window's records are written together once all ``partitions`` of the
+    topic have been read past its end.  With ``ended`` the result also covers
+    the windows still open, which are not written: a later run may add to them.
     """
     table, state = root + "/released", root + "/waiting"
-    run_available(stream.writeStream.foreachBatch(stateful.ordered_to(table, state, time_col, size, order, delay)), root + "/checkpoint", "ordered_release")
+    run_available(stream.writeStream.foreachBatch(stateful.ordered_to(table, state, time_col, size, order, partitions)), root + "/checkpoint", "ordered_release")
     schema = assign_tumble(empty_like(spark, stream), time_col, size).schema
     released = read_log(spark, table, T.StructType([T.StructField("row_position", T.LongType()), *schema.fields])).drop(BATCH)
     rest = stateful.waiting_in_order(spark, state, time_col, size, order) if ended else None
     return released if rest is None else released.unionByName(rest)
 
 
-def open_windows(spark: SparkSession, checkpoint: str, name: str = "view_count") -> DataFrame:
-    """Windows a stopped windowed count still holds open, read from its checkpointed state.
-
-    Uses Spark's state data source; the single aggregate value of each window
-    is its current count.
-    """
-    state = spark.read.format("statestore").load(checkpoint)
-    value_field = state.schema["value"].dataType.fields[0].name
-    return state.select(
-        F.col("key.window.start").alias("window_start"),
-        F.col("key.window.end").alias("window_end"),
-        F.col(f"value.{value_field}").cast("bigint").alias(name),
-    )
-
-
-def closed_counts_to_end(
-    spark: SparkSession,
-    stream: DataFrame,
-    table: str,
-    checkpoint: str,
-    event_col: str = "ts",
-    window: str = "1 second",
-    delay: str = "5 seconds",
-    value: str = "url",
-    name: str = "view_count",
-) -> DataFrame:
-    """Closed-window counts of a bounded replay, with every window closed at the end.
-
-    The stream emits each window once, when the watermark closes it, drops
-    rows that arrive after their window closed, and releases the window's
-    state.  When the input is exhausted the windows still open are read from
-    the state and closed too, so the result covers every window that kept a
-    row.
-    """
-    counts = closed_window_counts(stream, event_col, window, delay, value, name)
-    emitted = append_to_table(counts, table, checkpoint, "closed_window_counts")
-    return emitted.unionByName(open_windows(spark, checkpoint, name))
-
-
-def enrich_stream(items: DataFrame, brands: DataFrame, taxes: DataFrame, band: str = "1 minute", delay: str = "5 seconds") -> DataFrame:
-    """Products enriched with brand and tax records arriving within ``band`` of them, as a stream.
+def join_in_any_order(sides: dict[str, tuple[DataFrame, str]], join: delta_join.Join, shape: Callable[[DataFrame], DataFrame], table: str, root: str, name: str) -> None:
+    """Append the matches of several streams to ``table`` as their last record arrives, whatever the order of files.
 
-    Expects the column names of :func:`tidewater.plans.products.enriched`'s
-    inputs (``item_time``, ``b_id`` / ``brand_time``, ``t_id`` / ``tax_time``).
-    Every input carries a watermark and both join conditions bound the times,
-    so Spark drops a side record's join state once no later product can match
-    it.  Append output.
+    ``sides`` holds each stream with its time column; ``join`` takes them as
+    tables and ``shape`` makes records of its rows.
     """
-    with_brand = band_join_stream(items, brands, "brand_id", "b_id", "item_time", "brand_time", band, delay)
-    taxed = taxes.withWatermark("tax_time", delay)
-    b = F.expr(f"INTERVAL {micros(band) // 1_000_000} SECONDS")
-    cond = (
-        (with_brand["tax_status_id"] == taxed["t_id"])
-        & (taxed["tax_time"] >= with_brand["item_time"] - b)
-        & (taxed["tax_time"] <= with_brand["item_time"] + b)
-    )
-    return with_brand.join(taxed, cond, "inner")
+    step = delta_join.join_to(join, list(sides), root + "/records", delta_join.write_matches(table, shape))
+    run_available(delta_join.tagged_sides(sides).writeStream.foreachBatch(step), root + "/checkpoint", name)

@@ -4,9 +4,11 @@
   contents.  The total of every line is kept as an update log, and the lines
   that a micro-batch touches start from there.
 * :func:`switches_to` finds consecutive events per key whose value changes
-  within a bound, :func:`ordered_to` releases rows in the order of closed
-  windows.  Both let rows wait until the watermark (newest event time minus a
+  within a bound.  Rows wait until the watermark (newest event time minus a
   delay) has passed them; rows that arrive behind it are too late and dropped.
+* :func:`ordered_to` releases a topic's records in the order of closed windows.
+  A window closes when every partition has been read without a gap past its
+  end, so files may be read in any order and no record is dropped.
 
 Each returns a function for ``foreachBatch`` that applies the batch operator to
 the new rows and what earlier micro-batches left, so a busy key is split by
@@ -18,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +34,8 @@ from tidewater.streaming.updating import HORIZON, current, latest_snapshot, log_
 
 Step = Callable[[DataFrame, int], None]
 START = -(1 << 62)  # before any event time
-RELEASED = "_released"
+BLOCK = 1024  # offsets checked for gaps together
+PROGRESS = "partition int, next_offset long, read_to long, released long"
 
 
 def log_changes_to(table: str, totals: str, snapshot: str, keys: Sequence[str] = deltas.CART_KEYS) -> Step:
@@ -90,33 +93,69 @@ def waiting_switches(spark: SparkSession, state: str, within: str = "1 second",
 
 def _in_order(rows: DataFrame, time_col: str, size: str, order: Sequence[str], released: int) -> DataFrame:
     sort = [F.col("window_time"), *(F.col(c).asc_nulls_first() for c in order)]
-    placed = with_position(assign_tumble(rows.drop(RELEASED), time_col, size), sort)
+    placed = with_position(assign_tumble(rows, time_col, size), sort)
     return placed.withColumn("row_position", F.col("row_position") + released)
 
 
-def ordered_to(table: str, state: str, time_col: str, size: str, order: Sequence[str], delay: str = "5 seconds") -> Step:
-    """Write rows to ``table`` as their windows close, ordered by window and ``order``, with a running position."""
+def _progress(spark: SparkSession, state: str, batch_id: int | None = None) -> tuple[dict[int, tuple[int, int]], int]:
+    """Per partition the first offset not read yet and the time read up to; and how many rows were released."""
+    if batch_id is not None and batch_id < 0:
+        return {}, 0
+    path = f"{state}/progress"
+    rows = (latest_snapshot(spark, path)[0] if batch_id is None else spark.read.schema(PROGRESS).parquet(f"{path}/{HORIZON}={batch_id}")).collect()
+    return {r["partition"]: (r["next_offset"], r["read_to"]) for r in rows if r["partition"] is not None}, max(r["released"] for r in rows)
+
+
+def read_without_gap(rows: DataFrame, time_col: str, known: dict[int, tuple[int, int]]) -> dict[int, tuple[int, int]]:
+    """How far every partition has been read from its beginning: the next offset, and the time of the record before it.
+
+    ``known`` is the answer before ``rows`` came.  Offsets are compared in
+    blocks, so only one row a block is ordered within a partition.
+    """
+    start = F.coalesce(*(F.when(F.col("msg_partition") == p, F.lit(at)) for p, (at, _) in known.items()), F.lit(0))
+    fresh = rows.select("msg_partition", "msg_offset", F.unix_micros(time_col).alias("t"), start.alias("start")).where(F.col("msg_offset") >= F.col("start"))
+    block = F.floor(F.col("msg_offset") / BLOCK)
+    blocks = fresh.groupBy("msg_partition", "start", block.alias("block")).agg(
+        F.countDistinct("msg_offset").alias("n"), F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high"), F.max("t").alias("t")
+    )
+    whole = (F.col("low") == F.greatest("start", F.col("block") * BLOCK)) & (F.col("high") - F.col("low") + 1 == F.col("n"))
+    earlier = Window.partitionBy("msg_partition").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    unbroken = F.coalesce(F.min(whole & (F.col("high") == (F.col("block") + 1) * BLOCK - 1)).over(earlier), F.lit(True))
+    in_place = F.col("block") - F.floor(F.col("start") / BLOCK) == F.count("*").over(earlier)
+    reached = blocks.withColumn("reached", whole & unbroken & in_place).where("reached")
+    far = reached.groupBy("msg_partition").agg(F.max("high").alias("high"), F.max("t").alias("t")).collect()  # one row a partition
+    return known | {r["msg_partition"]: (r["high"] + 1, max(r["t"], known.get(r["msg_partition"], (0, START))[1])) for r in far}
+
+
+def ordered_to(table: str, state: str, time_col: str, size: str, order: Sequence[str], partitions: int) -> Step:
+    """Write a topic's records to ``table`` as windows close, ordered by window and ``order``, with a running position.
+
+    ``partitions`` is how many partitions the topic has, each with offsets from
+    0 and times that never fall.  Where offsets are missing for good, windows
+    stay open, and their records wait.
+    """
     at, length = F.unix_micros(time_col), micros(size)
     end = at - F.pmod(at, F.lit(length)) + length
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(RELEASED, F.lit(None).cast("long"))
-        waiting = _waiting(batch.sparkSession, state, batch_id, batch.schema)
-        passed = _watermark(waiting, time_col, delay)
-        released = waiting.agg(F.max(RELEASED)).first()[0] or 0
-        rows = waiting.unionByName(batch.where(end > passed))
-        upto = _watermark(rows, time_col, delay)
+        spark = batch.sparkSession
+        known, released = _progress(spark, state, batch_id - 1)
+        waiting = _waiting(spark, state + "/rows", batch_id, batch.schema)
+        rows = waiting.unionByName(batch)
+        read = read_without_gap(rows, time_col, known)
+        upto = min(t for _, t in read.values()) if len(read) >= partitions else START
         closed = rows.where(end <= upto)
         log_updates(table)(_in_order(closed, time_col, size, order, released), batch_id)
-        left = rows.where(end > upto).withColumn(RELEASED, F.lit(released + closed.count()).cast("long"))
-        left.write.mode("overwrite").parquet(f"{state}/{HORIZON}={batch_id}")
+        rows.where(end > upto).write.mode("overwrite").parquet(f"{state}/rows/{HORIZON}={batch_id}")
+        progress = [(None, None, None, released + closed.count()), *((p, *x, 0) for p, x in read.items())]
+        spark.createDataFrame(progress, PROGRESS).coalesce(1).write.mode("overwrite").parquet(f"{state}/progress/{HORIZON}={batch_id}")
 
     return step
 
 
 def waiting_in_order(spark: SparkSession, state: str, time_col: str, size: str, order: Sequence[str]) -> DataFrame | None:
-    """The rows of windows still open, in order, for an input that has ended."""
-    rows, _ = latest_snapshot(spark, state)
+    """The records of windows still open, in order, for an input that has ended."""
+    rows, _ = latest_snapshot(spark, state + "/rows")
     if rows is None:
         return None
-    return _in_order(rows, time_col, size, order, rows.agg(F.max(RELEASED)).first()[0] or 0)
+    return _in_order(rows, time_col, size, order, _progress(spark, state)[1])

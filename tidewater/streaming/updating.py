@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.sources.sinks import fs_path
+from tidewater.sources.sinks import fs_path, path_exists
 
 BATCH = "batch_id"
 HORIZON = "horizon"
@@ -46,18 +46,13 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFr
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, place = fs_path(spark, path)
-    return fs.exists(place)
-
-
 def latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
     """The newest complete snapshot version and the last batch id folded into it."""
-    if not _exists(spark, snapshot):
+    if not path_exists(spark, snapshot):
         return None, None
     fs, place = fs_path(spark, snapshot)
     names = [f.getPath().getName() for f in fs.listStatus(place)]
-    done = [int(n.partition("=")[2]) for n in names if n.startswith(f"{HORIZON}=") and _exists(spark, f"{snapshot.rstrip('/')}/{n}/_SUCCESS")]
+    done = [int(n.partition("=")[2]) for n in names if n.startswith(f"{HORIZON}=") and path_exists(spark, f"{snapshot.rstrip('/')}/{n}/_SUCCESS")]
     if not done:
         return None, None
     return spark.read.parquet(f"{snapshot.rstrip('/')}/{HORIZON}={max(done)}"), max(done)
@@ -68,7 +63,7 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None)
     if schema is None:
         return spark.read.parquet(path)
     full = T.StructType([f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
@@ -117,7 +112,7 @@ def compact(
     if horizon is None:
         return
     target = f"{snapshot.rstrip('/')}/{HORIZON}={int(horizon)}"
-    if _exists(spark, f"{target}/_SUCCESS"):
+    if path_exists(spark, f"{target}/_SUCCESS"):
         return
     newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v")
     folded = merged.groupBy(*keys).agg(newest).select(
