@@ -3,11 +3,12 @@
 Every document becomes the set of its word shingles.  Documents with equal
 sets are one class from the start.  For the rest, one hash of each shingle
 fills ``BINS`` minima; five neighbouring minima form a band, and documents that
-share a band are candidates.  Minima of finer ranges are folded into a parity
-bitmap (an odd sketch): the number of ones in the exclusive-or of two bitmaps
-tells how many minima differ, most precisely when few do, so candidates below
-the threshold are dropped without their texts.  What remains is confirmed on
-the full shingle sets.
+share a band are candidates.  Samples of the set are folded into a parity bitmap
+(an odd sketch): the number of ones in the exclusive-or of two bitmaps tells how
+many samples differ, most precisely when few do, so candidates below the
+threshold are dropped without their texts.  The samples are all shingles where
+there are few enough, and the minima of finer ranges in longer texts.  What
+remains is confirmed on the full shingle sets.
 
 Candidates are never all pairs of a band.  First each document meets one
 randomly chosen member per band, then the member that most others were linked
@@ -35,9 +36,11 @@ SIMILARITY_PERCENT = 80
 BINS = 128
 BAND_ROWS = 5
 BANDS = BINS // BAND_ROWS
-SAMPLES = 1024  # ranges whose minima go into the odd sketch; a short text has hardly more shingles than that
+SAMPLES = 1024  # ranges whose minima a long text's sketch holds
+WHOLE_SETS = 4096  # shingles; up to here a sketch holds all of them
 SKETCH_BITS = 2048
-SKETCH_SLACK = 0.08  # a group of two has no other link, so hardly any pair at the threshold may fail the sketch test
+SKETCH_ROWS = 1024  # sketches made at a time
+SURE = 4  # standard errors by which a pair may look less alike than the threshold; a group of two has no other link
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,44 +92,70 @@ def _as_lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * width), pa.array(np.ascontiguousarray(values).view(np.int64).reshape(-1)))
 
 
+def _as_sketches(row: np.ndarray, samples: np.ndarray, has: np.ndarray) -> pa.Array:
+    """Parity bitmaps of the samples of each row; null for rows outside ``has``."""
+    out = []
+    for at in range(0, len(has), SKETCH_ROWS):
+        n = min(SKETCH_ROWS, len(has) - at)
+        a, b = np.searchsorted(row, (at, at + n))
+        bit = (mix(samples[a:b]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+        parity = np.bincount((row[a:b] - at) * SKETCH_BITS + bit, minlength=n * SKETCH_BITS) & 1
+        out.append(np.packbits(parity.astype(np.uint8).reshape(n, -1), axis=1).view(np.int64)[has[at : at + n]])
+    ends = np.concatenate(([0], np.cumsum(has))).astype(np.int32) * (SKETCH_BITS // 64)
+    return pa.ListArray.from_arrays(pa.array(ends, mask=np.append(~has, False)), pa.array(np.concatenate(out).reshape(-1)))
+
+
 def sketches(docs: DataFrame, size: int = WORDS) -> DataFrame:
-    """Shingle count, set fingerprint, band keys and odd sketch of every ``(doc_id, text)`` row."""
+    """Shingle count, set fingerprint, band keys and odd sketches of every ``(doc_id, text)`` row.
+
+    ``whole`` is the sketch of all shingles and ``sampled`` that of the minima.
+    Texts of medium length have both, so that any two texts of similar length
+    have one in common.
+    """
 
     def run(texts: Texts) -> dict:
         hashes, first = shingle_sets(texts, size)
         low = minima(hashes, first)
         bands = np.stack([ngram_hashes(low.reshape(-1), np.arange(len(texts)) * BINS + b * BAND_ROWS, BAND_ROWS) for b in range(BANDS)], axis=1)
-        head, place = smallest_per_range(hashes, first, SAMPLES)
-        bit = (mix(hashes[head]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-        parity = np.bincount(place[head] // SAMPLES * SKETCH_BITS + bit, minlength=len(texts) * SKETCH_BITS) & 1
+        n = np.diff(first)
+        row = np.repeat(np.arange(len(n)), n)
+        few, many = n <= WHOLE_SETS, 2 * n > WHOLE_SETS
+        least = smallest_per_range(hashes, first, SAMPLES)[0] & many[row]
         total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes)))), np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(~hashes))))
         return {
-            "n_shingles": np.diff(first).astype(np.int64),
-            "n_samples": np.bincount(place[head] // SAMPLES, minlength=len(texts)),
+            "n_shingles": n.astype(np.int64),
             "set1": (total[0][first[1:]] - total[0][first[:-1]]).view(np.int64),
             "set2": (total[1][first[1:]] - total[1][first[:-1]]).view(np.int64),
             "bands": _as_lists(bands),
-            "sketch": _as_lists(np.packbits(parity.astype(np.uint8).reshape(len(texts), -1), axis=1).view(np.uint64)),
+            "whole": _as_sketches(row[few[row]], hashes[few[row]], few),
+            "sampled": _as_sketches(row[least], hashes[least], many),
         }
 
-    return map_texts(docs.select("doc_id", "text"), run, "n_shingles long, n_samples long, set1 long, set2 long, bands array<long>, sketch array<long>")
+    return map_texts(docs.select("doc_id", "text"), run, "n_shingles long, set1 long, set2 long, bands array<long>, whole array<long>, sampled array<long>")
 
 
 def differing_bits() -> Column:
-    """Ones in the exclusive-or of the odd sketches of rows ``a`` and ``b``."""
-    return sum((F.bit_count(F.col("a.sketch")[k].bitwiseXOR(F.col("b.sketch")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    """Ones in the exclusive-or of the odd sketches of rows ``a`` and ``b``: of the whole sets where both have one."""
+
+    def ones(sketch: str) -> Column:
+        return sum((F.bit_count(F.col(f"a.{sketch}")[k].bitwiseXOR(F.col(f"b.{sketch}")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+
+    return F.coalesce(ones("whole"), ones("sampled"))
 
 
 def may_match(percent: int) -> Column:
     """Whether rows ``a`` and ``b`` may reach the similarity, by sizes and odd sketches."""
-    threshold = percent / 100
-    # each minimum that only one side has flips one bit; flips that meet cancel out
-    differing = -SKETCH_BITS / 2 * F.log(F.greatest(1 - 2 * differing_bits() / SKETCH_BITS, F.lit(1e-3)))
-    shared = (F.col("a.n_samples") + F.col("b.n_samples") - differing) / 2
-    union = (F.col("a.n_shingles") + F.col("b.n_shingles")) / (1 + threshold)  # at the threshold
-    ranges = SAMPLES * (1 - F.exp(-union / SAMPLES))
+    t = percent / 100
     sizes = 100 * F.least("a.n_shingles", "b.n_shingles") >= percent * F.greatest("a.n_shingles", "b.n_shingles")
-    return sizes & (shared + 1 >= (threshold - SKETCH_SLACK) * ranges)
+    # samples that only one side has, for a pair at the threshold, and their variance
+    whole = F.col("a.whole").isNotNull() & F.col("b.whole").isNotNull()
+    differing = F.when(whole, (F.col("a.n_shingles") + F.col("b.n_shingles")) * ((1 - t) / (1 + t))).otherwise(2 * SAMPLES * (1 - t))
+    spread = F.when(whole, 0.0).otherwise(4 * SAMPLES * t * (1 - t))
+    # each of them flips one bit; flips that meet cancel out
+    left = F.exp(-2 * differing / SKETCH_BITS)
+    ones = SKETCH_BITS / 2 * (1 - left)
+    variance = F.greatest(SKETCH_BITS / 4 * (1 - left * left) - differing * left * left, F.lit(0.0)) + spread * left * left
+    return sizes & (differing_bits() <= ones + SURE * F.sqrt(variance) + 1)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -161,7 +190,7 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = SIMILARIT
     all_sketches = stored(sketches(docs, size), "sketches")
     full = all_sketches.where("doc_id is not null and n_shingles > 0")
     classes = full.groupBy("set1", "set2").agg(F.min("doc_id").alias("rep"))
-    one_each = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "n_shingles", "n_samples", "bands", "sketch")
+    one_each = full.join(classes.select(F.col("rep").alias("doc_id")), "doc_id").select("doc_id", "n_shingles", "bands", "whole", "sampled")
 
     members = one_each.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
