@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 2 << 20
 HASHES_AT_ONCE = 1 << 18
 
 _BYTES = np.arange(256, dtype=np.uint8)

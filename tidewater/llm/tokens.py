@@ -16,7 +16,7 @@ from functools import cache, lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000  # in each table; a worker keeps up to three for as long as it lives
 # letters that are the same in any Unicode version and normal form, and signs that always stand apart from them
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*#$%&]*)")
 
