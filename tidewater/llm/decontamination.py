@@ -12,9 +12,12 @@ So every text is read in two forms, with names as placeholders and with names
 as ordinary words, and either form may show the item.  A copy that has both
 other names and other letter case is not found.
 
+An item of fewer than five words could stand in any text.  It is one window as a
+whole, and only a document that has the same words and values, and no others,
+matches it.
+
 Everything is column expressions and joins.  A null or empty text has no
-windows.  An item of fewer than five words is too short to be told from
-ordinary text and matches nothing.  Rows without an id are never reported.
+windows.  Rows without an id are never reported.
 """
 
 from __future__ import annotations
@@ -73,14 +76,14 @@ def template_hash(word: Column) -> Column:
 
 
 def windows(form: Column, hashes: Column) -> Column:
-    """Hash of every run of ``WORDS`` template words; the forms share none."""
-    at = F.when(F.size(hashes) >= WORDS, F.sequence(F.lit(0), F.size(hashes) - WORDS)).otherwise(F.array().cast("array<int>"))
+    """Hash of every run of ``WORDS`` template words, or of all words where there are fewer; the forms share none."""
+    at = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), F.greatest(F.size(hashes) - WORDS, F.lit(0)))).otherwise(F.array().cast("array<int>"))
     return F.transform(at, lambda i: F.xxhash64(form, *[F.get(hashes, i + k) for k in range(WORDS)]))
 
 
 def template_windows(df: DataFrame, key: str) -> DataFrame:
-    """``(key, form, position, window)`` of every text."""
-    return forms(df, key, template_hash).select(key, "form", F.posexplode(windows(F.col("form"), F.col("words"))).alias("position", "window"))
+    """``(key, form, n_words, position, window)`` of every text."""
+    return forms(df, key, template_hash).select(key, "form", F.size("words").alias("n_words"), F.posexplode(windows(F.col("form"), F.col("words"))).alias("position", "window"))
 
 
 def _slots(df: DataFrame, key: str) -> DataFrame:
@@ -92,10 +95,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item it contains, with the evidence of the form that shows more of the item."""
     items = stored(template_windows(benchmark.select("item_id", "text"), "item_id").withColumnRenamed("position", "item_position"), "benchmark-windows")
     small = items.count() <= BROADCAST_WINDOWS
-    doc_windows = template_windows(docs.select("doc_id", "text"), "doc_id").drop("form")
+    doc_windows = template_windows(docs.select("doc_id", "text"), "doc_id").drop("form", "n_words")
     hits = stored(doc_windows.join(F.broadcast(items) if small else items, "window"), "benchmark-hits")
     pair = ["doc_id", "item_id", "form"]
-    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("item_windows"))
+    sizes = items.groupBy("item_id", "form").agg(F.count_distinct("window").alias("item_windows"), (F.max("n_words") < WORDS).alias("short"))
     found = hits.groupBy(*pair).agg(F.count_distinct("window").alias("matched_windows")).join(sizes, ["item_id", "form"])
     found = stored(found.where(F.col("matched_windows") >= CONTAINED * F.col("item_windows")), "benchmark-candidates")
 
@@ -107,10 +110,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = stored(places.distinct().join(item_slots, ["item_id", "form", "item_position"]), "benchmark-places")
     doc_slots = _slots(docs.select("doc_id", "text").join(places.select("doc_id").distinct(), "doc_id"), "doc_id")
     shift = (F.col("position") - F.col("item_position")).alias("shift")
-    values = places.join(doc_slots, ["doc_id", "form", "position"]).groupBy(*pair, shift, "item_value").agg(F.count_distinct("value").alias("n"))
-    slots = values.groupBy(*pair).agg(F.count("*").alias("n_slots"), F.sum((F.col("n") == 1).cast("long")).alias("n_consistent"))
+    values = places.join(doc_slots, ["doc_id", "form", "position"]).groupBy(*pair, shift, "item_value").agg(F.count_distinct("value").alias("n"), F.min("value").alias("value"))
+    slots = values.groupBy(*pair).agg(F.count("*").alias("n_slots"), F.sum((F.col("n") == 1).cast("long")).alias("n_consistent"), F.min((F.col("n") == 1) & (F.col("value") == F.col("item_value"))).alias("same"))
 
     out = found.join(slots, pair, "left").fillna(0, ["n_slots", "n_consistent"]).where(F.col("n_consistent") >= CONSISTENT * F.col("n_slots"))
+    out = out.where(~F.col("short") | F.coalesce("same", F.lit(True)))
     evidence = F.struct("matched_windows", "item_windows", "n_slots", "n_consistent")
     best = F.max_by(evidence, F.struct(F.col("matched_windows") / F.col("item_windows"), -F.col("form")))
     return out.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")

@@ -12,7 +12,7 @@ apache-2 | apache | you may not use this file except in compliance with the lice
 apache-1.1 | apache | this product includes software developed by the apache software foundation
 mit | permission | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
 mit | notice | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
-mit-0 | permission | permission is hereby granted free of charge to any person obtaining a copy of this software .{0,200}to do so the software is provided as is
+mit-0 | permission | permission is hereby granted free of charge to any person obtaining a copy of this software .{0,400}to do so the software is provided as is
 isc | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that
 0bsd | permission | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software
 bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met

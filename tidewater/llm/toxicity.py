@@ -9,9 +9,11 @@ marginals then give each word's probability; a document's score is its highest
 one, and neighbouring words above one half form an offending span.
 
 The model is fitted on at most ``LABELLED_ROWS`` labelled documents, chosen by
-a hash of their id; every document is scored over its whole text.  A null or
-empty text has no words and scores 0.  Without toxic examples all scores stay
-near 0.
+a hash of their id.  Equal texts count once, as toxic if at least half of their
+labels say so.  Every document is scored over its whole text.  A null or empty
+text has no words and scores 0.  Without toxic examples all scores stay near 0.
+Rows without an id and repeated rows are scored like any other; columns of the
+documents that have the names of the new ones give way to them.
 """
 
 from __future__ import annotations
@@ -153,7 +155,9 @@ def fit_toxicity(labelled: DataFrame) -> TokenField:
 
     One task fits it on about ``TRAINING_WORDS`` words and returns the weights.
     """
-    labelled = stored(labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)").dropDuplicates(["text"]), "toxicity-labelled")
+    known = labelled.select("doc_id", "text", F.col("toxic").cast("long").alias("toxic")).where("toxic in (0, 1)")
+    once = known.groupBy("text").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("long").alias("toxic"))
+    labelled = stored(once.select("doc_id", "text", "toxic"), "toxicity-labelled")
     strong = _toxic_features(labelled)
 
     def fit(batches):
