@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "product_updates", "brand_updates", "tax_updates", "cart_adds", "cart_removals",
-    "page_views", "feed_lines", "topic_messages", "wire_schemas",
+    "page_views", "feed_lines", "topic_messages", "wire_schemas", "producer_headers",
 ]
 
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import carts, catalog, frames, pageviews, products, streams
+from tidewater.plans import cart_prices, carts, catalog, frames, pageviews, payloads, products, streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -33,6 +33,9 @@ JOBS: dict[str, Job] = {
     "cart_hidden_lines": carts.cart_hidden_lines_job,
     "cart_abandonment": carts.cart_abandonment_job,
     "cart_adds_per_item_hourly": carts.cart_adds_per_item_hourly_job,
+    "cart_totals": cart_prices.cart_totals_job,
+    "cart_price_drops": cart_prices.cart_price_drops_job,
+    "duplicate_payloads": payloads.duplicate_payloads_job,
     "enrich_products": products.enrich_products_job,
     "enrich_products_stream": streams.enrich_products_stream_job,
     "product_brand_join": products.product_brand_join_job,
@@ -54,6 +57,7 @@ JOBS: dict[str, Job] = {
     "arrival_lag_quantiles": pageviews.arrival_lag_quantiles_job,
     "heavy_hitter_users_approx": pageviews.heavy_hitter_users_job,
     "late_row_rate_hourly": pageviews.late_row_rate_hourly_job,
+    "pageview_sessions": pageviews.pageview_sessions_job,
     "product_topic_ingest": streams.product_topic_ingest_job,
     "product_csv_load": catalog.product_csv_load_job,
     "product_csv_load_skip_header": catalog.product_csv_load_skip_header_job,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.time import epoch_micros, floor_time
-from tidewater.operators import lateness, patterns, summaries, windows
+from tidewater.operators import lateness, patterns, sessions, summaries, windows
 from tidewater.session import job_dir
 from tidewater.sources.sinks import write_table_once
 from tidewater.sources.topics import read_table
@@ -289,3 +289,34 @@ SELECT date_trunc('hour', ts) AS window_start, user_id, COUNT(*) AS switches,
        COUNT(DISTINCT (browser, browser2)) AS distinct_pairs
 FROM f WHERE m GROUP BY 1, 2
 """
+
+
+def pageview_sessions_job(spark: SparkSession, data_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits, separated by half an hour without a view, with length, views, and entry and exit pages."""
+    views = sessions.with_session_start(read_table(spark, data_dir, "page_views").select("user_id", "url", "ts", "arrival_ts"), "user_id", "ts", gap)
+    order = F.struct("ts", "arrival_ts", "url")  # nulls come first
+    return views.groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count("*").alias("views"),
+        F.count_distinct("url").alias("pages"),
+        F.min_by("url", order).alias("entry_url"),
+        F.max_by("url", order).alias("exit_url"),
+    )
+
+
+PAGEVIEW_SESSIONS_SQL = """
+WITH v AS (
+  SELECT *, LAG(ts) OVER (PARTITION BY user_id ORDER BY ts, arrival_ts, url NULLS FIRST) AS before
+  FROM page_views WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+s AS (
+  SELECT *, SUM(CASE WHEN before IS NULL OR ts - before >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY ts, arrival_ts, url NULLS FIRST ROWS UNBOUNDED PRECEDING) AS visit
+  FROM v),
+o AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id, visit ORDER BY ts, arrival_ts, url NULLS FIRST) AS n,
+         COUNT(*) OVER (PARTITION BY user_id, visit) AS last
+  FROM s)
+SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS views, COUNT(DISTINCT url) AS pages,
+       MAX(url) FILTER (n = 1) AS entry_url, MAX(url) FILTER (n = last) AS exit_url
+FROM o GROUP BY user_id, visit
+"""
