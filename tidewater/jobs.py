@@ -64,6 +64,8 @@ JOBS: dict[str, Job] = {
     "product_csv_backfill": catalog.product_csv_backfill_job,
     "filtered_product_copy": catalog.filtered_product_copy_job,
     "feed_parse_errors": catalog.feed_parse_errors_job,
+    "merged_actions_topic_stream": streams.merged_actions_topic_stream_job,
+    "product_catalog_stream": streams.product_catalog_stream_job,
     "pageview_stream_ingest": streams.pageview_stream_ingest_job,
     "pageview_floor_count": pageviews.floor_count_job,
     "pageview_tumble_count": streams.pageview_tumble_count_job,

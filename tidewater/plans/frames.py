@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,10 +74,8 @@ def latest_schema_id(registry: DataFrame, subject: str):
     return registry.where(F.col("subject") == subject).agg(F.max_by("schema_id", "version")).scalar()
 
 
-def encode_cart_actions(actions: DataFrame, registry: DataFrame) -> DataFrame:
-    """Frame merged cart actions: key {cart_id}, value {item_id, action}, newest registry ids."""
-    key_id = latest_schema_id(registry, f"{CARTS}-key")
-    value_id = latest_schema_id(registry, f"{CARTS}-value")
+def encode_cart_actions(actions: DataFrame, key_id: int | Column, value_id: int | Column) -> DataFrame:
+    """Frame merged cart actions: key {cart_id}, value {item_id, action}, under the given registry ids."""
     return actions.select(
         "cart_id",
         "item_id",
@@ -87,6 +85,11 @@ def encode_cart_actions(actions: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def cart_schema_ids(registry: DataFrame) -> list[Column]:
+    """The newest registry ids of the cart actions' key and value."""
+    return [latest_schema_id(registry, f"{CARTS}-{part}") for part in ("key", "value")]
+
+
 def encode_cart_frames_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged cart actions encoded as framed Avro keys and values, as the merged topic stores them."""
-    return encode_cart_actions(merged_actions(spark, data_dir), read_table(spark, data_dir, "wire_schemas"))
+    return encode_cart_actions(merged_actions(spark, data_dir), *cart_schema_ids(read_table(spark, data_dir, "wire_schemas")))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.operators import deltas
-from tidewater.plans import products
+from tidewater.plans import frames, products
 from tidewater.plans.carts import merged_actions
-from tidewater.session import job_dir
-from tidewater.sources.sinks import read_topic, topic_records, write_topic
+from tidewater.session import job_dir, reliable_checkpoint
+from tidewater.sources.frames import checked_frames, rejects, tombstone_keys
+from tidewater.sources.sinks import TOPIC_RECORD, read_topic, topic_records, topic_stream_writer, write_topic
 from tidewater.sources.topics import (
     CART_ACTION_VALUE,
     CART_KEY,
@@ -28,6 +29,7 @@ from tidewater.sources.topics import (
     table_path,
 )
 from tidewater.streaming import jobs
+from tidewater.streaming.runner import run_available
 
 POSITION_HEADERS = {"msg_partition": T.IntegerType(), "msg_offset": T.LongType()}
 ENRICHED_VALUE = T.StructType(
@@ -163,6 +165,34 @@ def enrich_products_stream_job(spark: SparkSession, data_dir: str, run: str | No
     return read_topic(spark, topic, PRODUCT_KEY, ENRICHED_VALUE, ENRICHED_HEADERS).drop("topic_partition")
 
 
+def merged_actions_topic_stream_job(spark: SparkSession, data_dir: str, run: str | None = None, partitions: int = 3, bootstrap_servers: str | None = None) -> DataFrame:
+    """Cart adds and removes published continuously as framed binary messages keyed by cart."""
+    topic = job_dir(spark, "merged_actions_topic_stream", run)
+    ids = spark.range(1).select(*frames.cart_schema_ids(read_table(spark, data_dir, "wire_schemas"))).first()
+    actions = deltas.tag_actions(_stream(spark, data_dir, "cart_adds"), _stream(spark, data_dir, "cart_removals"))
+    framed = frames.encode_cart_actions(actions, *ids)
+    records = topic_records(framed, ["cart_id"], [], partitions, key=F.col("msg_key"), value=F.col("msg_value"))
+    run_available(topic_stream_writer(records, frames.CARTS, bootstrap_servers), topic + "-checkpoint", "merged_actions_topic", None if bootstrap_servers else topic)
+    return spark.read.schema(f"topic string, {TOPIC_RECORD}").parquet(topic).select("topic", "key", "value")
+
+
+def product_catalog_stream_job(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """The current product catalog, kept from the live topic of framed product records and tombstones."""
+    registry = read_table(spark, data_dir, "wire_schemas")
+    version = F.struct("arrival_ts", "msg_partition", "msg_offset").alias("version")
+    fields = [f.name for f in PRODUCT_VALUE.fields]
+
+    def changes(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        checked = reliable_checkpoint(checked_frames(batch, registry, PRODUCT_KEY, PRODUCT_VALUE))
+        rows = checked.where("reason is null").select("key.id", version, F.struct(*(F.col(f"value.{c}").alias(c) for c in fields)).alias("record"))
+        gone = tombstone_keys(batch, registry, PRODUCT_KEY).select("key.id", version, F.lit(None).cast(rows.schema["record"].dataType).alias("record"))
+        return rows.unionByName(gone).where("id is not null"), rejects(checked)
+
+    messages = _stream(spark, data_dir, "topic_messages").where(F.col("topic") == frames.ITEMS)
+    catalog = jobs.maintain_latest(spark, messages, changes, ["id"], job_dir(spark, "product_catalog_stream", run), "product_catalog")
+    return catalog.select("id", "record.*", "version.msg_partition", "version.msg_offset")
+
+
 def keyed_topic_round_trip_job(spark: SparkSession, data_dir: str, partitions: int = 3, run: str | None = None) -> DataFrame:
     """Merged cart actions written to a topic keyed by cart_id and read back into declared columns."""
     topic = job_dir(spark, "keyed_topic_round_trip", run)

@@ -66,6 +66,12 @@ def checked_frames(messages: DataFrame, registry: DataFrame, key_type: T.StructT
     return decoded.withColumn("failed_part", failed_part).withColumn("reason", reason)
 
 
+def tombstone_keys(messages: DataFrame, registry: DataFrame, key_type: T.StructType) -> DataFrame:
+    """Messages without a value whose key decodes, with the ``key`` struct."""
+    staged = _check(messages.where(F.col("msg_value").isNull() & F.col("msg_key").isNotNull()), registry, "key", "msg_key").where("key_reason is null")
+    return staged.withColumn("key", body_decoder(key_type)(frame_body(F.col("msg_key")), F.col("key_schema_text"))).where("key._ok")
+
+
 def decoded_rows(checked: DataFrame, key_fields: list[str], value_fields: list[str], extra: list[Column] = ()) -> DataFrame:
     """Rows of the records that decoded; key fields are null for a null key."""
     ok = checked.where(F.col("reason").isNull())

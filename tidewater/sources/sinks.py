@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter
 
 LOAD_COLUMN = "load_id"
 
@@ -166,6 +167,14 @@ def write_topic(
         records.write.mode(mode).parquet(path)
 
 
+def topic_stream_writer(records: DataFrame, topic: str, bootstrap_servers: str | None = None) -> DataStreamWriter:
+    """A writer that keeps appending topic records to Kafka, or to a Parquet folder where no broker is given."""
+    named = records.withColumn("topic", F.lit(topic))
+    if bootstrap_servers:
+        return named.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option("includeHeaders", "true")
+    return named.writeStream.format("parquet").outputMode("append")
+
+
 def read_topic(
     spark: SparkSession,
     path: str,

@@ -22,7 +22,7 @@ from tidewater.operators.windows import assign_tumble
 from tidewater.sources.sinks import topic_records
 from tidewater.streaming import closed_windows, delta_join, stateful
 from tidewater.streaming.runner import run_available
-from tidewater.streaming.updating import BATCH, compact, current, log_updates, read_log
+from tidewater.streaming.updating import BATCH, compact, current, latest, log_updates, read_log
 
 
 def append_to_table(stream: DataFrame, table: str, checkpoint: str, name: str | None = None) -> DataFrame:
@@ -164,3 +164,25 @@ def join_in_any_order(sides: dict[str, tuple[DataFrame, str]], join: delta_join.
     """
     step = delta_join.join_to(join, list(sides), root + "/records", delta_join.write_matches(table, shape))
     run_available(delta_join.tagged_sides(sides).writeStream.foreachBatch(step), root + "/checkpoint", name)
+
+
+def maintain_latest(spark: SparkSession, messages: DataFrame, changes: Callable[[DataFrame], tuple[DataFrame, DataFrame]], keys: Sequence[str], root: str, name: str) -> DataFrame:
+    """Keep the newest record of every key, whatever the order in which records are read.
+
+    ``changes`` turns a micro-batch into rows with the ``keys``, a ``version``
+    that rises with newer records and a ``record`` struct, null where the record
+    deletes its key; and into rejected messages, which go to a table of their
+    own.  Deletions are kept with their version, so an older record that is read
+    later does not bring a key back.
+    """
+    log, snapshot, values = root + "/changes", root + "/snapshot", ["version", "record"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows, rejected = changes(batch)
+        log_updates(log)(latest(rows, keys, values, "version"), batch_id)
+        log_updates(root + "/rejects")(rejected, batch_id)
+
+    run_available(messages.writeStream.foreachBatch(step), root + "/checkpoint", name)
+    schema = changes(empty_like(spark, messages))[0].select(*keys, *values).schema
+    compact(spark, log, snapshot, keys, values, schema, "version")
+    return current(spark, log, keys, values, F.col("record").isNotNull(), snapshot, schema, version="version")

@@ -40,9 +40,9 @@ def log_updates(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The newest row per key (by batch id) of an update log."""
-    newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
+def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str], version: str = BATCH) -> DataFrame:
+    """The newest row per key of an update log, by batch id or by a ``version`` that the rows carry."""
+    newest = F.max_by(F.struct(*values), F.col(version)).alias("_v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
@@ -89,17 +89,19 @@ def current(
     snapshot: str | None = None,
     schema: T.StructType | None = None,
     before: int | None = None,
+    version: str = BATCH,
 ) -> DataFrame:
     """Current contents of an updating result: newest snapshot plus later log rows.
 
-    ``before`` leaves out the micro-batch of that id and later ones.
+    ``before`` leaves out the micro-batch of that id and later ones.  With a
+    ``version`` among the values, a row that was read late changes nothing.
     """
-    out = latest(_merged_log(spark, path, snapshot, schema, before), keys, values)
+    out = latest(_merged_log(spark, path, snapshot, schema, before), keys, values, version)
     return out.where(visible) if visible is not None else out
 
 
 def compact(
-    spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType | None = None
+    spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType | None = None, version: str = BATCH
 ) -> None:
     """Fold the log into a new snapshot version (one row per key and its batch id).
 
@@ -114,7 +116,7 @@ def compact(
     target = f"{snapshot.rstrip('/')}/{HORIZON}={int(horizon)}"
     if path_exists(spark, f"{target}/_SUCCESS"):
         return
-    newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(BATCH)).alias("_v")
+    newest = F.max_by(F.struct(*values, F.col(BATCH)), F.col(version)).alias("_v")
     folded = merged.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH)
     )
