@@ -1,14 +1,19 @@
+import json
 import os
+import random
 import struct
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro import body_decoder, decode_record, frame, record_body
+from tidewater.functions.avro import frame, record_body
+from tidewater.functions.avro_bodies import body_decoder, decode_bodies
 from tidewater.plans import frames as fr
 from tidewater.sources.topics import read_table
+from tests.avro_rows import BodyError, decode_record
 
 
 def zz(n):
@@ -135,3 +140,57 @@ def test_numbers_outside_their_type_are_rejected(spark, kind, number, good):
     decode = body_decoder(T.StructType([T.StructField("n", T.LongType())]))
     row = spark.createDataFrame([(bytearray(body), schema)], "b binary, s string").select(decode("b", "s").alias("d")).first()["d"]
     assert (row["_ok"], row["n"]) == (good, number if good else None)
+
+
+def test_random_and_damaged_bodies_decode_as_row_by_row():
+    """Bodies made up for the test: whole, cut off, with changed bytes, and plain noise."""
+    rng = random.Random(5)
+    decimal = {"type": "bytes", "logicalType": "decimal", "precision": 10, "scale": 2}
+    kinds = {"n": "long", "i": "int", "s": "string", "b": "bytes", "t": "boolean", "d": "double", "p": decimal}
+    columns = {"n": T.LongType(), "i": T.IntegerType(), "s": T.StringType(), "b": T.BinaryType(), "t": T.BooleanType(), "d": T.DoubleType(), "p": T.DecimalType(10, 2)}
+    every = [{"name": name, "type": ["null", kind]} for name, kind in kinds.items()]
+    schemas = [every, every[:3], [{"name": name, "type": kind} for name, kind in kinds.items()], [{"name": "s", "type": ["string", "null", "string"]}]]
+    schemas = [json.dumps({"type": "record", "name": "r", "fields": fields}) for fields in schemas] + ["{}", "no schema"]
+
+    def value(name):
+        text = rng.choice(["", "word", "äöü €", "x" * 200]).encode()
+        number = rng.choice([0, -1, 5, rng.getrandbits(31), -rng.getrandbits(33), 10**10 - 1, 10**10])
+        amount = number.to_bytes(rng.choice([6, 8, 16, 20]), "big", signed=True)
+        return {
+            "n": zz(rng.choice([number, 2**63 - 1, -(2**63)])), "i": zz(number), "s": zz(len(text)) + text, "b": zz(len(text)) + text,
+            "t": bytes([rng.choice([0, 1, 1, 2])]), "d": struct.pack("<d", rng.random()), "p": zz(len(amount)) + amount,
+        }[name]
+
+    bodies, texts = [None, b"", b""], [schemas[0], None, schemas[0]]
+    for _ in range(6000):
+        text = rng.choice(schemas)
+        fields = json.loads(text).get("fields", []) if text.startswith("{") else []
+        body = bytearray()
+        for f in fields:
+            present = rng.random() < 0.8
+            if isinstance(f["type"], list):
+                body += zz(f["type"].index("null") ^ 1) if present else zz(f["type"].index("null"))
+            body += value(f["name"]) if present or not isinstance(f["type"], list) else b""
+        damage = rng.random()
+        if damage < 0.15:
+            body = body[: rng.randrange(len(body) + 1)]
+        elif damage < 0.4 and body:
+            body[rng.randrange(len(body))] = rng.randrange(256)
+        elif damage < 0.5:
+            body = rng.randbytes(rng.randrange(30))
+        bodies.append(bytes(body))
+        texts.append(text)
+    target = T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+    nothing = dict.fromkeys(columns)
+    want = []
+    for body, text in zip(bodies, texts):
+        try:
+            if body is None or text is None:
+                raise BodyError
+            want.append({"_ok": True} | nothing | decode_record(body, text))
+        except (ValueError, KeyError):
+            want.append({"_ok": False} | nothing)
+    got = decode_bodies(pa.array(bodies, pa.binary())[1:], pa.array(texts)[1:], target).to_pylist()
+    assert 1000 < sum(r["_ok"] for r in want) < 5000
+    assert [repr(r) for r in got] == [repr(r) for r in want[1:]]
+    assert decode_bodies(pa.array([], pa.binary()), pa.array([], pa.string()), target).to_pylist() == []

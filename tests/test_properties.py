@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro import decode_record, frame, record_body
+from tidewater.functions.avro import frame, record_body
 from tidewater.operators import deltas, windows
+from tests.avro_rows import decode_record
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 T0 = dt.datetime(2026, 6, 1)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.functions.avro import body_decoder, frame_body, frame_length, frame_magic_ok, frame_schema_id
+from tidewater.functions.avro import frame_body, frame_length, frame_magic_ok, frame_schema_id
+from tidewater.functions.avro_bodies import body_decoder
 
 PARTS = ("value", "key")
 
