@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater.operators import deltas
 from tidewater.operators.patterns import adjacent_change
 from tidewater.plans import carts, products, streams
 from tidewater.plans import pageviews as pv
@@ -79,27 +80,52 @@ def test_current_contents_retracts_across_restarts(spark):
     assert sorted(tuple(r) for r in run().collect()) == [(1, 10, 2), (3, 30, 1)]
 
 
-def _land_in_time_order(spark, source, folder, time_col, parts):
-    """Land a table as files that follow one another in time."""
-    rows = source.orderBy(time_col).toPandas()
-    cut = -(-len(rows) // parts)
-    for k in range(parts):
-        part = spark.createDataFrame(rows.iloc[k * cut : (k + 1) * cut].astype(object).where(lambda x: x.notna(), None), source.schema)
-        part.coalesce(1).write.mode("append").parquet(folder)
-        yield k
-
-
-def test_pattern_stream_equals_batch_over_batches_and_restarts(spark, sf001, tmp_path):
+@pytest.mark.parametrize("part", ["-floor(hour(ts) / 2)", "pmod(hash(ts, url), 3)"], ids=["newest first", "mixed"])
+def test_pattern_stream_equals_batch_in_any_file_order(spark, sf001, tmp_path, part):
     views = read_table(spark, sf001, "page_views").where("ts < timestamp'2026-06-01 06:00:00'")
     land, root = str(tmp_path / "views"), str(tmp_path / "job")
-    for _ in _land_in_time_order(spark, views, land, "ts", 4):
+    for value in sorted(r[0] for r in views.selectExpr(part).distinct().collect()):
+        views.where(F.expr(part) == value).coalesce(1).write.mode("append").parquet(land)
         got = jobs.find_switches(spark, stream_table(spark, land, "page_views", max_files_per_trigger=1), root, ended=True)
     want = adjacent_change(views)
     assert want.count() > 0
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
-    # only the newest seconds wait on
-    rows, _ = updating.latest_snapshot(spark, root + "/waiting")
-    assert 0 < rows.count() < views.count() / 100
+
+
+def test_late_view_takes_back_the_match_it_splits(spark, tmp_path):
+    land, root = str(tmp_path / "views"), str(tmp_path / "job")
+
+    def run(*views, ended=True):
+        rows = [{"user_id": user, "browser": browser, "url": "/", "ts": _at(sec), "arrival_ts": _at(sec)} for user, browser, sec in views]
+        _land(spark, land, "page_views", [tuple(r.get(f.name) for f in SCHEMAS["page_views"].fields) for r in rows])
+        got = jobs.find_switches(spark, stream_table(spark, land, "page_views"), root, ended=ended)
+        return sorted((r.user_id or "", r.browser1, r.browser2, (r.ts1 - T0).total_seconds(), (r.ts2 - T0).total_seconds()) for r in got.collect())
+
+    edge = 3600  # the rows lie on both sides of an hour
+    first = ("7", "a", "b", edge - 0.4, edge + 0.4)
+    assert run(("7", "a", edge - 0.4), ("7", "b", edge + 0.4), (None, "a", 10)) == [first]
+    assert run(("7", "b", edge - 0.2), (None, "b", 10.5)) == [("", "a", "b", 10, 10.5), ("7", "a", "b", edge - 0.4, edge - 0.2)]
+    assert run(("7", "c", edge + 0.1), ended=False) == [("", "a", "b", 10, 10.5)]  # the watermark is at 5 seconds before the newest view
+    log = spark.read.parquet(root + "/matches")
+    assert log.where("change < 0 and user_id = '7'").count() == 1
+
+
+def test_changelog_reads_only_the_buckets_it_touches(spark, tmp_path):
+    adds, removes, root = (str(tmp_path / name) for name in ("adds", "removes", "job"))
+    _land(spark, removes, "cart_removals", [])
+
+    _land(spark, adds, "cart_adds", [(cart, 1, 0, cart, _at(cart)) for cart in range(20)])
+    jobs.maintain_changelog(spark, stream_table(spark, adds, "cart_adds"), stream_table(spark, removes, "cart_removals"), root)
+    snapshot, _ = updating.latest_snapshot(spark, root + "/snapshot")
+    mine = snapshot.where("cart_id = 3").first()["key_bucket"]
+    others = [f for f in (tmp_path / "job" / "snapshot").rglob("*.parquet") if f"key_bucket={mine}/" not in str(f)]
+    assert others
+    for file in others:
+        file.write_bytes(b"damaged for the test")
+    _land(spark, adds + "-more", "cart_adds", [(3, 1, 0, 30, _at(30))])
+    more = deltas.events(spark.read.parquet(adds + "-more"), spark.read.parquet(removes))
+    stateful.log_changes_to(root + "/changes", root + "/totals", root + "/snapshot")(more, 1)
+    assert [r.asDict() for r in spark.read.parquet(root + "/totals").where("batch_id = 1").select("cart_id", "quantity").collect()] == [{"cart_id": 3, "quantity": 2}]
 
 
 def test_tumble_count_stream_matches_batch(spark, sf001):
@@ -214,8 +240,6 @@ def test_named_stream_jobs_resume_without_duplicates(spark, sf001, tmp_path):
 
 
 def test_changelog_stream_across_restarts_folds_to_state(spark, sf001):
-    from tidewater.operators import deltas
-
     root = tempfile.mkdtemp(prefix="run-")
     adds_dir, rem_dir, out = (os.path.join(root, p) for p in ("adds", "removes", "log"))
     adds = read_table(spark, sf001, "cart_adds")
@@ -238,7 +262,6 @@ def test_changelog_stream_across_restarts_folds_to_state(spark, sf001):
 
 
 def test_update_log_survives_a_failed_batch(spark):
-    from tidewater.operators import deltas
     from tidewater.streaming.runner import run_available
     from tidewater.streaming.updating import current, log_updates
 

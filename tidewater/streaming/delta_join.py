@@ -13,7 +13,7 @@ of such an hour can be archived or deleted while the stream runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,16 @@ def matches_of_new(join: Join, old: list[DataFrame], new: list[DataFrame]) -> Da
     return reduce(DataFrame.unionByName, [join(*old[:k], new[k], *both[k + 1 :]) for k in range(len(new))])
 
 
+def stored_hours(spark: SparkSession, state: str, folder: str, hours: Iterable[int], schema: T.StructType) -> DataFrame:
+    """The stored records of some hours under ``folder``, with the id of the micro-batch that brought them."""
+    folders = [f"{folder}/hour={h}" for h in hours]
+    folders = [f for f in folders if path_exists(spark, f)]
+    schema = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", state).parquet(*folders)
+
+
 def join_to(join: Join, names: list[str], state: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function over :func:`tagged_sides` that hands the new matches of each micro-batch to ``write``.
 
@@ -54,21 +64,13 @@ def join_to(join: Join, names: list[str], state: str, write: Callable[[DataFrame
     match records at most an hour apart.
     """
 
-    def stored(spark: SparkSession, batch: DataFrame, name: str, hours: list[int]) -> DataFrame:
-        folders = [f"{state}/side={name}/hour={h}" for h in hours]
-        folders = [f for f in folders if path_exists(spark, f)]
-        schema = T.StructType([*batch.schema.fields, T.StructField(BATCH, T.LongType())])
-        if not folders:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).option("basePath", state).parquet(*folders)
-
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # a repeated micro-batch replaces its own files
         batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("side", "hour", BATCH).parquet(state)
         touched = {r["hour"] for r in batch.select("hour").distinct().collect()}
         near = sorted({h + d for h in touched for d in (-1, 0, 1)})
-        rows = {n: stored(spark, batch, n, near) for n in names}
+        rows = {n: stored_hours(spark, state, f"{state}/side={n}", near, batch.schema) for n in names}
         old = [rows[n].where(F.col(BATCH) < batch_id).select(f"{n}.*") for n in names]
         new = [rows[n].where(F.col(BATCH) == batch_id).select(f"{n}.*") for n in names]
         write(matches_of_new(join, old, new), batch_id)

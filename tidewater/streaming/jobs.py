@@ -91,22 +91,25 @@ def maintain_changelog(spark: SparkSession, adds: DataFrame, removes: DataFrame,
     table, totals, snapshot = root + "/changes", root + "/totals", root + "/snapshot"
     events = deltas.events(adds, removes)
     run_available(events.writeStream.foreachBatch(stateful.log_changes_to(table, totals, snapshot)), root + "/checkpoint", "cart_changelog")
-    compact(spark, totals, snapshot, deltas.CART_KEYS, ["quantity"], deltas.totals(events).schema)
+    stateful.fold_totals(spark, totals, snapshot, deltas.totals(events).schema)
     return read_log(spark, table, deltas.log_changes(empty_like(spark, events)).schema).drop(BATCH)
 
 
 def find_switches(spark: SparkSession, views: DataFrame, root: str, within: str = "1 second", delay: str = "5 seconds", ended: bool = False) -> DataFrame:
-    """Each user's quick browser changes, as far as the watermark has come.
+    """Each user's quick browser changes, as far as the watermark (newest event time minus ``delay``) has come.
 
-    With ``ended`` the result also covers the rows still waiting for it.  They
-    keep waiting, so a later run with more input finds the right partners.
+    Rows behind the watermark still count: they revise the matches around them.
+    With ``ended`` the result also covers the time after the watermark.
     """
-    table, state = root + "/matches", root + "/waiting"
+    table, state = root + "/matches", root + "/views"
     rows = views.select("user_id", "browser", "url", "ts", "arrival_ts")
-    run_available(rows.writeStream.foreachBatch(stateful.switches_to(table, state, within, delay)), root + "/checkpoint", "browser_switch")
-    found = read_log(spark, table, adjacent_change(empty_like(spark, rows)).schema).drop(BATCH)
-    rest = stateful.waiting_switches(spark, state, within, delay) if ended else None
-    return found if rest is None else found.unionByName(rest)
+    run_available(rows.writeStream.foreachBatch(stateful.switches_to(table, state, within)), root + "/checkpoint", "browser_switch")
+    schema = adjacent_change(empty_like(spark, rows)).schema
+    found = stateful.standing_matches(read_log(spark, table, T.StructType([*schema.fields, T.StructField("change", T.LongType())])))
+    if ended:
+        return found
+    newest = read_log(spark, state + "/newest", T.StructType([T.StructField("newest", T.TimestampType())])).agg(F.max("newest")).first()[0]
+    return found.where(F.col("ts2") <= F.lit(newest) - F.expr(f"interval {delay}"))
 
 
 def empty_like(spark: SparkSession, stream: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Stream operators that need more than an aggregate, run on each micro-batch.
 
 * :func:`log_changes_to` emits the insert / update / delete changelog of cart
-  contents.  The total of every line is kept as an update log, and the lines
-  that a micro-batch touches start from there.
+  contents.  The total of every line is kept as an update log in buckets of
+  its key; a micro-batch reads the buckets of the lines it touches.
 * :func:`switches_to` finds consecutive events per key whose value changes
-  within a bound.  Rows wait until the watermark (newest event time minus a
-  delay) has passed them; rows that arrive behind it are too late and dropped.
+  within a bound.  A row that is read late takes back the match it comes
+  between and may add new ones, so files may be read in any order.
 * :func:`ordered_to` releases a topic's records in the order of closed windows.
   A window closes when every partition has been read without a gap past its
   end, so files may be read in any order and no record is dropped.
@@ -30,29 +30,44 @@ from tidewater.operators.ordering import with_position
 from tidewater.operators.patterns import adjacent_change
 from tidewater.operators.scan import null_safe_join_condition
 from tidewater.operators.windows import assign_tumble
-from tidewater.streaming.updating import HORIZON, current, latest_snapshot, log_updates
+from tidewater.streaming.delta_join import HOUR, stored_hours
+from tidewater.streaming.updating import BATCH, HORIZON, compact, current, latest_snapshot, log_updates
 
 Step = Callable[[DataFrame, int], None]
 START = -(1 << 62)  # before any event time
 BLOCK = 1024  # offsets checked for gaps together
+KEY_BUCKET, KEY_BUCKETS = "key_bucket", 64  # folders of line totals
+FOLD_EVERY = 50  # micro-batches between snapshots of the line totals
 PROGRESS = "partition int, next_offset long, read_to long, released long"
 
 
 def log_changes_to(table: str, totals: str, snapshot: str, keys: Sequence[str] = deltas.CART_KEYS) -> Step:
     """Write the changelog of a stream of :func:`tidewater.operators.deltas.events` to ``table``."""
+    bucket = F.pmod(F.hash(*keys), F.lit(KEY_BUCKETS))
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         touched = batch.select(*keys).distinct()
-        schema = deltas.totals(batch, keys).schema
-        known = current(batch.sparkSession, totals, keys, ["quantity"], snapshot=snapshot, schema=schema, before=batch_id)
+        buckets = [r[0] for r in touched.select(bucket).distinct().collect()]  # at most ``KEY_BUCKETS``
+        schema = deltas.totals(batch, keys).withColumn(KEY_BUCKET, bucket).schema
+        if batch_id % FOLD_EVERY == 0:
+            fold_totals(spark, totals, snapshot, schema, keys, before=batch_id)
+        known = current(spark, totals, [*keys, KEY_BUCKET], ["quantity"], F.col(KEY_BUCKET).isin(buckets), snapshot, schema, before=batch_id).drop(KEY_BUCKET)
         opening = known.join(touched, null_safe_join_condition(known, touched, keys), "left_semi")
         log_updates(table)(deltas.log_changes(batch, keys, opening=opening), batch_id)
         both = opening.withColumnRenamed("quantity", "delta").unionByName(batch.select(*keys, "delta"))
-        log_updates(totals)(deltas.totals(both, keys), batch_id)
+        log_updates(totals, [KEY_BUCKET])(deltas.totals(both, keys).withColumn(KEY_BUCKET, bucket).repartition(KEY_BUCKET), batch_id)
 
     return step
 
 
+def fold_totals(spark: SparkSession, totals: str, snapshot: str, schema: T.StructType, keys: Sequence[str] = deltas.CART_KEYS, before: int | None = None) -> None:
+    """Fold the logged totals into a snapshot with one folder per bucket of keys."""
+    if KEY_BUCKET not in schema.names:
+        schema = T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())])
+    compact(spark, totals, snapshot, [*keys, KEY_BUCKET], ["quantity"], schema, by=[KEY_BUCKET], before=before)
+
+
 def _waiting(spark: SparkSession, state: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows that the micro-batch before ``batch_id`` left."""
     if batch_id == 0:
@@ -60,35 +75,39 @@ def _waiting(spark: SparkSession, state: str, batch_id: int, schema: T.StructTyp
     return spark.read.schema(schema).parquet(f"{state}/{HORIZON}={batch_id - 1}")
 
 
-def _watermark(rows: DataFrame, time_col: str, delay: str) -> int:
-    """Newest event time minus the delay; the newest row always waits, so the state alone tells it."""
-    newest = rows.agg(F.max(F.unix_micros(time_col))).first()[0]
-    return START if newest is None else newest - micros(delay)
-
+def switches_to(table: str, state: str, within: str = "1 second", time_col: str = "ts", key: str = "user_id") -> Step:
+    """Log how each micro-batch changes the keys' quick value changes: ``change`` is +1 for a new match, -1 for one taken back.
 
-def switches_to(table: str, state: str, within: str = "1 second", delay: str = "5 seconds", time_col: str = "ts") -> Step:
-    """Write each key's quick value changes to ``table`` once the watermark has passed both events."""
-    at = F.unix_micros(time_col)
+    Rows are kept by hour.  A new row can only alter matches whose rows lie
+    within the bound of it, so those places are matched without and with the
+    new rows, and the difference is logged.
+    """
+    at, width = F.unix_micros(time_col), micros(within)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        waiting = _waiting(batch.sparkSession, state, batch_id, batch.schema)
-        passed = _watermark(waiting, time_col, delay)
-        rows = waiting.unionByName(batch.where(at > passed))
-        upto = _watermark(rows, time_col, delay)
-        found = adjacent_change(rows.where(at <= upto), time_col=time_col, within=within)
-        log_updates(table)(found.where(F.unix_micros("ts2") > passed), batch_id)
-        # rows that may still be the first of a pair wait on
-        rows.where(at > upto - micros(within)).write.mode("overwrite").parquet(f"{state}/{HORIZON}={batch_id}")
+        spark = batch.sparkSession
+        new = batch.where(F.col(time_col).isNotNull()).withColumn("hour", F.floor(at / HOUR))
+        log_updates(state + "/newest")(new.agg(F.max(time_col).alias("newest")), batch_id)
+        kept = new.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        kept.partitionBy("hour", BATCH).parquet(state + "/rows")
+        near = F.sequence(*(F.floor((at + side * 2 * width) / HOUR) for side in (-1, 1)))
+        hours = [r[0] for r in new.select(F.explode(near)).distinct().collect()]
+        rows = stored_hours(spark, state + "/rows", state + "/rows", hours, new.schema).withColumn("place", F.floor(at / width))
+        places = F.explode(F.array(*(F.col("place") + d for d in (-1, 0, 1)))).alias("place")
+        touched = rows.where(F.col(BATCH) == batch_id).select(key, places).distinct()
+        around = rows.join(touched, null_safe_join_condition(rows, touched, [key, "place"]), "left_semi")
+        before, after = (adjacent_change(part, key, time_col, within=within) for part in (around.where(F.col(BATCH) < batch_id), around))
+        changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
+        log_updates(table)(changes.groupBy(*after.columns).agg(F.sum("change").alias("change")).where("change != 0"), batch_id)
 
     return step
 
 
-def waiting_switches(spark: SparkSession, state: str, within: str = "1 second", delay: str = "5 seconds", time_col: str = "ts") -> DataFrame | None:
-    """The changes among the rows still waiting, for an input that has ended."""
-    rows, _ = latest_snapshot(spark, state)
-    if rows is None:
-        return None
-    return adjacent_change(rows, time_col=time_col, within=within).where(F.unix_micros("ts2") > _watermark(rows, time_col, delay))
+def standing_matches(log: DataFrame) -> DataFrame:
+    """The matches that a log of changes leaves, each as often as it was found."""
+    matches = [c for c in log.columns if c not in ("change", BATCH)]
+    times = log.groupBy(*matches).agg(F.sum("change").cast("int").alias("times")).where("times > 0")
+    return times.select(*matches, F.explode(F.array_repeat(F.lit(0), F.col("times")))).select(*matches)
 
 
 def _in_order(rows: DataFrame, time_col: str, size: str, order: Sequence[str], released: int) -> DataFrame:

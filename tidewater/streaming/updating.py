@@ -25,15 +25,15 @@ BATCH = "batch_id"
 HORIZON = "horizon"
 
 
-def log_updates(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending each batch's rows to the log at ``path``."""
+def log_updates(path: str, by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each batch's rows to the log at ``path``, in a folder per value of ``by``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
+            .partitionBy(BATCH, *by)
             .parquet(path)
         )
 
@@ -46,7 +46,7 @@ def latest(log: DataFrame, keys: Sequence[str], values: Sequence[str], version:
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | None, int | None]:
+def latest_snapshot(spark: SparkSession, snapshot: str, schema: T.StructType | None = None) -> tuple[DataFrame | None, int | None]:
     """The newest complete snapshot version and the last batch id folded into it."""
     if not path_exists(spark, snapshot):
         return None, None
@@ -55,14 +55,20 @@ def latest_snapshot(spark: SparkSession, snapshot: str) -> tuple[DataFrame | Non
     done = [int(n.partition("=")[2]) for n in names if n.startswith(f"{HORIZON}=") and path_exists(spark, f"{snapshot.rstrip('/')}/{n}/_SUCCESS")]
     if not done:
         return None, None
-    return spark.read.parquet(f"{snapshot.rstrip('/')}/{HORIZON}={max(done)}"), max(done)
+    reader = spark.read if schema is None else spark.read.schema(logged(schema))
+    return reader.parquet(f"{snapshot.rstrip('/')}/{HORIZON}={max(done)}"), max(done)
+
+
+def logged(schema: T.StructType) -> T.StructType:
+    """A result's columns and the id of the micro-batch."""
+    return T.StructType([f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())])
 
 
 def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """The update log; with the result's ``schema``, a log with no rows yet reads as empty."""
     if schema is None:
         return spark.read.parquet(path)
-    full = T.StructType([f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())])
+    full = logged(schema)
     if not path_exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
@@ -74,7 +80,7 @@ def _merged_log(spark: SparkSession, path: str, snapshot: str | None, schema: T.
         log = log.where(F.col(BATCH) < F.lit(before))
     if snapshot is None:
         return log
-    snap, horizon = latest_snapshot(spark, snapshot)
+    snap, horizon = latest_snapshot(spark, snapshot, schema)
     if snap is None:
         return log
     return snap.unionByName(log.where(F.col(BATCH) > F.lit(horizon)))
@@ -101,16 +107,27 @@ def current(
 
 
 def compact(
-    spark: SparkSession, path: str, snapshot: str, keys: Sequence[str], values: Sequence[str], schema: T.StructType | None = None, version: str = BATCH
+    spark: SparkSession,
+    path: str,
+    snapshot: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: T.StructType | None = None,
+    version: str = BATCH,
+    by: Sequence[str] = (),
+    before: int | None = None,
 ) -> None:
     """Fold the log into a new snapshot version (one row per key and its batch id).
 
     Each version is written to its own folder ``horizon=<last batch folded>``
     from the previous version plus the newer log rows; readers take the
-    newest version, and a version in use is never rewritten.
+    newest version, and a version in use is never rewritten.  Keys in ``by``
+    get a folder per value.  ``before`` leaves out the micro-batch of that id
+    and later ones.
     """
-    merged = _merged_log(spark, path, snapshot, schema)
-    horizon = read_log(spark, path, schema).agg(F.max(BATCH)).first()[0]
+    merged = _merged_log(spark, path, snapshot, schema, before)
+    log = read_log(spark, path, schema)
+    horizon = (log if before is None else log.where(F.col(BATCH) < before)).agg(F.max(BATCH)).first()[0]
     if horizon is None:
         return
     target = f"{snapshot.rstrip('/')}/{HORIZON}={int(horizon)}"
@@ -120,4 +137,4 @@ def compact(
     folded = merged.groupBy(*keys).agg(newest).select(
         *keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.col(f"_v.{BATCH}").alias(BATCH)
     )
-    folded.write.mode("overwrite").parquet(target)
+    (folded.repartition(*by) if by else folded).write.mode("overwrite").partitionBy(*by).parquet(target)
