@@ -19,6 +19,7 @@ the micro-batch: a repeated one reads the same state and replaces its own files.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ from tidewater.streaming.updating import BATCH, HORIZON, compact, current, lates
 Step = Callable[[DataFrame, int], None]
 START = -(1 << 62)  # before any event time
 BLOCK = 1024  # offsets checked for gaps together
-KEY_BUCKET, KEY_BUCKETS = "key_bucket", 64  # folders of line totals
+KEY_BUCKET, KEY_BUCKETS = "key_bucket", 16  # folders of line totals
 FOLD_EVERY = 50  # micro-batches between snapshots of the line totals
 PROGRESS = "partition int, next_offset long, read_to long, released long"
 
@@ -93,12 +94,17 @@ def switches_to(table: str, state: str, within: str = "1 second", time_col: str
         near = F.sequence(*(F.floor((at + side * 2 * width) / HOUR) for side in (-1, 1)))
         hours = [r[0] for r in new.select(F.explode(near)).distinct().collect()]
         rows = stored_hours(spark, state + "/rows", state + "/rows", hours, new.schema).withColumn("place", F.floor(at / width))
+        find = partial(adjacent_change, key=key, time_col=time_col, within=within)
+        if rows.where(F.col(BATCH) < batch_id).isEmpty():  # nothing to revise
+            log_updates(table)(find(rows).withColumn("change", F.lit(1).cast("long")), batch_id)
+            return
         places = F.explode(F.array(*(F.col("place") + d for d in (-1, 0, 1)))).alias("place")
         touched = rows.where(F.col(BATCH) == batch_id).select(key, places).distinct()
         around = rows.join(touched, null_safe_join_condition(rows, touched, [key, "place"]), "left_semi")
-        before, after = (adjacent_change(part, key, time_col, within=within) for part in (around.where(F.col(BATCH) < batch_id), around))
-        changes = after.withColumn("change", F.lit(1)).unionByName(before.withColumn("change", F.lit(-1)))
-        log_updates(table)(changes.groupBy(*after.columns).agg(F.sum("change").alias("change")).where("change != 0"), batch_id)
+        after = find(around).withColumn("change", F.lit(1))
+        changes = after.unionByName(find(around.where(F.col(BATCH) < batch_id)).withColumn("change", F.lit(-1)))
+        matches = [c for c in after.columns if c != "change"]
+        log_updates(table)(changes.groupBy(*matches).agg(F.sum("change").alias("change")).where("change != 0"), batch_id)
 
     return step
 
