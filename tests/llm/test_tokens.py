@@ -1,14 +1,18 @@
 """Token ids, token files and packing: exact round trips."""
 
 import os
+import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from tidewater.llm import tokens
 from tidewater.llm.packing import pack_documents, padded_size, plan_patterns
 from tidewater.llm.token_files import decode_ids, encode_ids, read_token_files, write_token_files
+from tidewater.llm.texts import text_slices
 from tidewater.llm.tokens import TextEncoder, tokenizer_definition
 
 TEXTS = ["x  y", "x   y ", " a\n\n b\tc", "it's I'LL 'S", "é É́ ß", "a<|endoftext|> b", "\n", "x  y", "A\nB c.", "12 345", "\x1cq \x1c", "x\r\ny", "Œuf 你好,世界 ..."]
@@ -25,6 +29,21 @@ def test_ids_are_the_tokenizers_own(name, odd_texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text[:50]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_frequent_words_are_looked_up_once(name, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 400)  # far fewer than there are
+    encoder, plain, pick, asked = TextEncoder(tokenizer_definition(path(name))), Tokenizer.from_file(path(name)), random.Random(5), []
+    look_up = encoder.words._encode
+    monkeypatch.setattr(encoder.words, "_encode", lambda word: asked.append(word) or look_up(word))
+    signs = [*"ab'. \n\t5é<|", "  ", "'s", "\xa0", "\u0301", "<|endoftext|>", "İ", "你"]  # made up for the test
+    for part in range(20):
+        texts = [f"the common words, part{part}x{i} " + "".join(pick.choices(signs, k=8)) for i in range(50)]
+        ids, ends = encoder.encode_all(next(text_slices(pa.array(texts))), 7)
+        for i, text in enumerate(texts):
+            assert ids[ends[i] : ends[i + 1]].tolist() == [*plain.encode(text, add_special_tokens=False).ids, 7], text
+    assert asked.count(b" common") == 1
+
+
 def test_codes_of_all_widths():
     ids = np.concatenate((np.arange(70_000), np.zeros(9, int), [1 << 20])).astype(np.uint32)
     assert decode_ids(*encode_ids(ids), len(ids)).tolist() == ids.tolist()

@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import read
-from tidewater.llm.tokens import text_encoder, tokenizer_definition
+from tidewater.llm.texts import slices
+from tidewater.llm.tokens import SLICE_BYTES, text_encoder, tokenizer_definition
 from tidewater.session import shared_dir
 
 END_ID = 2
@@ -65,26 +66,28 @@ def decode_ids(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> str:
     """Write the ids of ``(doc_id, text)`` rows to token files at ``path``, in ascending id order."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         encoder, part, block = text_encoder(shared.value), TaskContext.get().partitionId(), 0
-        held, names, size = [], [], 0
+        held, names, lengths, size = [], [], [], 0
 
         def row():
-            ids = np.frombuffer(b"".join(held), "<u4")
-            values = [part, block, len(ids), names, [len(x) // 4 for x in held], *encode_ids(ids)]
+            values = [part, block, size, names, lengths, *encode_ids(np.concatenate(held))]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(values, kinds)], names=["part", "block", "n_ids", "doc_ids", "lengths", "ranked_ids", "control", "data"])
 
-        for batch in batches:
-            for name, text in zip(batch.column(0), batch.column(1)):
-                held.append(encoder.encode(text.as_py() or "") + end)
-                names.append(name.as_py())
-                size += len(held[-1]) // 4
+        for batch, texts in slices(batches, limit=SLICE_BYTES):
+            (ids, ends), at = encoder.encode_all(texts, end_id), 0
+            while at < len(texts):
+                # up to the document that fills the block
+                to = min(len(texts), int(np.searchsorted(ends, ends[at] + block_ids - size)))
+                held.append(ids[ends[at] : ends[to]])
+                names += batch.column(0).slice(at, to - at).to_pylist()
+                lengths += np.diff(ends[at : to + 1]).tolist()
+                size, at = size + len(held[-1]), to
                 if size >= block_ids:
                     yield row()
-                    held, names, size, block = [], [], 0, block + 1
+                    held, names, lengths, size, block = [], [], [], 0, block + 1
         if held:
             yield row()
 
