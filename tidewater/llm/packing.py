@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import read, stored
-from tidewater.llm.tokens import text_encoder, tokenizer_definition
+from tidewater.llm.texts import slices
+from tidewater.llm.tokens import SLICE_BYTES, text_encoder, tokenizer_definition
 
 SIZE = 1024
 END_ID = 0
@@ -155,18 +156,19 @@ def plan_patterns(demand: dict[int, int], size: int = SIZE) -> list[tuple[Patter
 def cut_pieces(docs: DataFrame, tokenizer: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
     """Full pieces and the rest of every document, with a checksum of each piece's ids."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer))
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches):
         encoder = text_encoder(shared.value)
-        for batch in batches:
-            rows = []
-            for name, text in zip(batch.column(0), batch.column(1)):
-                ids, name = encoder.encode(text.as_py() or "") + end, name.as_py()
-                n = len(ids) // 4
-                rows += [(name, at, min(size, n - at), zlib.crc32(ids[4 * at : 4 * (at + size)]), n) for at in range(0, n, size)]
-            columns = zip(*rows) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
+        for batch, texts in slices(batches, limit=SLICE_BYTES):
+            ids, ends = encoder.encode_all(texts, end_id)
+            n = np.diff(ends)
+            pieces = -(-n // size)
+            row = np.repeat(np.arange(len(n)), pieces)
+            start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * size
+            length, at = np.minimum(size, n[row] - start), ends[row] + start
+            crc = [zlib.crc32(ids[a:b]) for a, b in zip(at.tolist(), (at + length).tolist())]
+            columns = [pa.array(c, pa.int64()) for c in (start, length, crc, n[row])]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *columns], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
