@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_shared_lines
+from corpus_pipeline import STAGES, drop_shared_lines
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.near_duplicates import near_duplicates
 
@@ -35,7 +35,14 @@ def test_a_passage_stays_in_one_document(spark, documents):
     alone = [" ".join(f"{w}{i}" for i in range(40)) for w in "abc"]
     texts = [f"{alone[0]}\n{passage}", f"{alone[1]}\n{passage}", f"{other}\n{other} more\nthe end", f"{other}\n{other} more\nanother end", f"{alone[2]}\nthe end"]
     got = {r.doc_id: r.text for r in drop_shared_lines(spark, documents(texts), "").collect()}
-    assert got == {1: texts[0], 2: alone[1], 3: texts[2], 5: texts[4]}  # nothing is left of the near copy
+    assert got == {1: texts[0], 2: alone[1], 3: texts[2], 4: "another end", 5: texts[4]}
+    docs, kept = documents(texts), []
+    for name, stage in STAGES:
+        if name in ("near duplicates", "line dedup"):
+            docs = stage(spark, docs, "")
+            kept.append({r.doc_id: r.text for r in docs.collect()})
+    assert kept[0] == {i: t for i, t in enumerate(texts, 1) if i != 4}  # the near copy goes as a whole
+    assert kept[1] == {1: texts[0], 2: alone[1], 3: texts[2], 5: texts[4]}
 
 
 def components(texts, size):
