@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from corpus_pipeline import STAGES, drop_shared_lines
-from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.line_dedup import FILTER_BITS, drop_repeated_lines, filter_bits, repeated_filter
 from tidewater.llm.near_duplicates import near_duplicates
 
 
@@ -25,6 +25,23 @@ def test_repeated_lines(documents, odd_texts, bits):
     assert all(r.n_lines - r.n_dropped == len(want[i]) for i, r in got.items())
 
 
+def test_the_driver_holds_a_small_filter(spark, documents):
+    docs, group = documents(["shared\na", "shared\nb", "c"]), "line filter"
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        segments = repeated_filter(docs)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(map(len, segments.values())) < 10_000  # the whole filter has 32 MB
+    assert 1 <= int((filter_bits(segments, FILTER_BITS) != 0).sum()) <= 2  # both probes of the one shared line
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) < 20  # not one for each shuffle partition
+
+
 def test_first_document_keeps_a_shared_line(documents):
     got = {r.doc_id: r.text for r in drop_repeated_lines(documents(["x\nshared\nshared", "shared\ny", "shared"]), min_docs=3, keep_first=True).collect()}
     assert got == {1: "x\nshared", 2: "y", 3: ""}

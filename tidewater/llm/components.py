@@ -35,4 +35,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         step = move.select(F.col("node").alias("to"), F.col("to").alias("next"))
         out = out.join(step, "to", "left").select("node", F.coalesce("next", "to").alias("to"))
     smallest = out.groupBy("to").agg(F.min("node").alias("component"))
-    return out.join(smallest, "to").select("node", "component")
+    return stored(out.join(smallest, "to").select("node", "component"), "components")

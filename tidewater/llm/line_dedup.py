@@ -7,7 +7,8 @@ lines that the second filter lets through can be repeats, so only they are
 shuffled, as 128-bit digests, to count their documents exactly and to pick the
 first one.
 
-The filters have a fixed size, so the broadcast is bounded.  If a corpus
+The filters have a fixed size, so the broadcast is bounded.  The second one
+travels compressed, segment by segment, because it is mostly zeros.  If a corpus
 overfills them, more lines are shuffled; the result is the same.
 
 A line's key is the line without white space at its ends, A-Z lower-cased.  A
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,7 @@ from tidewater.llm.texts import NOT_NEWLINE, NOT_SPACE, Texts, slices
 FILTER_BITS = 1 << 28
 SEGMENT_BITS = 1 << 20
 PROBES = 2
+READ_IN = 8  # parts in which the driver fetches the second filter
 FLUSH_AT = 4_000_000  # hashes a task holds before it hands on its filters
 WHITE = b" \t\n\r\x0b\x0c"
 
@@ -66,8 +69,8 @@ def _keys(texts: Texts, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return start[first], end[first], row[first], h[first], n_words[first]
 
 
-def repeated_filter(docs: DataFrame, min_chars: int = 1, bits: int = FILTER_BITS) -> np.ndarray:
-    """Packed bits of the filter of keys that may stand in two or more documents."""
+def repeated_filter(docs: DataFrame, min_chars: int = 1, bits: int = FILTER_BITS) -> dict[int, bytes]:
+    """Compressed segments of the filter of keys that may stand in two or more documents."""
     segment = min(bits, SEGMENT_BITS)
 
     def build(batches):
@@ -108,9 +111,16 @@ def repeated_filter(docs: DataFrame, min_chars: int = 1, bits: int = FILTER_BITS
 
     parts = docs.where("doc_id is not null").select("text").mapInArrow(build, "segment long, once binary, twice binary")
     merged = parts.repartition("segment").sortWithinPartitions("segment").mapInArrow(merge, "segment long, bits binary")
+    # read from the written rows: each part is a job of its own, and the merge has as many as there are shuffle partitions
+    return {number: bytes(packed) for number, packed in stored(merged, "line-filter").coalesce(READ_IN).toLocalIterator()}
+
+
+def filter_bits(segments: dict[int, bytes], bits: int) -> np.ndarray:
+    """The whole filter, eight bits a byte."""
     out = np.zeros(bits // 8, np.uint8)
-    for number, packed in merged.toLocalIterator():
-        out[number * segment // 8 : (number + 1) * segment // 8] = np.frombuffer(packed, np.uint8)
+    size = min(bits, SEGMENT_BITS) // 8
+    for number, packed in segments.items():
+        out[number * size : (number + 1) * size] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return out
 
 
@@ -120,7 +130,7 @@ def _cuts(positions: np.ndarray, ids: np.ndarray, segment: int) -> np.ndarray:
 
 
 def _packed(number: int, bits: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["segment", "bits"])
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([zlib.compress(np.packbits(bits, bitorder="little"), 1)])], names=["segment", "bits"])
 
 
 def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, bits: int = FILTER_BITS, passage_words: int | None = None) -> DataFrame:
@@ -132,11 +142,12 @@ def repeated_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, bits
     shared = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, min_chars, bits))
 
     def suspects(batches):
+        repeated = filter_bits(shared.value, bits)
         for batch, texts in slices(batches):
             start, end, row, h, n_words = _keys(texts, min_chars)
             hit = np.ones(len(h), bool)
             for p in _probes(h, bits):
-                hit &= (shared.value[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                hit &= (repeated[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 == 1
             low = texts.lower().data.tobytes()
             found = [digest(low[a:b]) for a, b in zip(start[hit].tolist(), end[hit].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row[hit])), pa.array(found, pa.binary()), pa.array(n_words[hit] > passage_words if passage_words is not None else np.zeros(len(found), bool))], names=["doc_id", "line", "passage"])

@@ -138,7 +138,8 @@ def differing_bits() -> Column:
     """Ones in the exclusive-or of the odd sketches of rows ``a`` and ``b``: of the whole sets where both have one."""
 
     def ones(sketch: str) -> Column:
-        return sum((F.bit_count(F.col(f"a.{sketch}")[k].bitwiseXOR(F.col(f"b.{sketch}")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+        per_word = F.zip_with(f"a.{sketch}", f"b.{sketch}", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(per_word, F.lit(0), lambda total, n: total + n)
 
     return F.coalesce(ones("whole"), ones("sampled"))
 
@@ -159,7 +160,8 @@ def may_match(percent: int) -> Column:
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough; other columns pass through."""
+    names = pairs.columns
 
     def run(batches):
         for batch in batches:
@@ -174,10 +176,10 @@ def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
                         p, q = x[i[k] : i[k + 1]], y[j[k] : j[k + 1]]
                         shared = len(np.intersect1d(p, q, assume_unique=True))
                         keep.append(100 * shared >= percent * (len(p) + len(q) - shared))
-                    yield rows.select(["a", "b"]).filter(pa.array(keep))
+                    yield rows.select(names).filter(pa.array(keep))
 
     a, b = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    return pairs.select("a", "b").join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select(*names, "text_a", "text_b").mapInArrow(run, pairs.schema)
 
 
 def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -221,10 +223,12 @@ def near_duplicates(docs: DataFrame, size: int = WORDS, percent: int = SIMILARIT
     earlier = F.exists(F.sequence(F.lit(0), F.col("a.band")), lambda k: (k < F.col("a.band")) & (F.get("a.bands", k) == F.get("b.bands", k)))
     same_band = (F.col("a.band") == F.col("b.band")) & (F.col("a.key") == F.col("b.key"))
     across = apart.alias("a").join(apart.alias("b"), same_band & (F.col("a.component") > F.col("b.component")) & may_match(percent) & ~earlier)
-    more = confirm(across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")), texts, size, percent)
-    groups = connected_components(links.union(more))
+    across = across.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.col("a.component").alias("group_a"), F.col("b.component").alias("group_b"))
+    more = confirm(across, texts, size, percent).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    joined = connected_components(more).select(F.col("node").alias("group"), F.col("component").alias("whole"))
 
-    placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").select("set1", "set2", F.coalesce("component", "rep").alias("component"))
+    placed = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").withColumn("group", F.coalesce("component", "rep"))
+    placed = placed.join(joined, "group", "left").select("set1", "set2", F.coalesce("whole", "group").alias("component"))
     known = F.col("n_shingles") > 0
     out = all_sketches.select("doc_id", "n_shingles", "set1", "set2").join(placed, ["set1", "set2"], "left")
     component = F.when(known & F.col("doc_id").isNotNull(), F.col("component")).otherwise(F.col("doc_id"))
